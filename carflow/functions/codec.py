@@ -41,46 +41,50 @@ def _path(name: str) -> str:
     return f"$.{name}"
 
 
+def _field_status(v: Column, name: str, kind: str, nullable: bool) -> Column:
+    """One word per field: missing, nullreq (null in a required field), badtype or ok."""
+    vtype = F.schema_of_variant(F.variant_get(v, _path(name), "variant"))
+    if kind == "int":
+        good = (vtype == "BIGINT") & F.try_variant_get(v, _path(name), "int").isNotNull()
+    else:
+        good = vtype == "STRING"
+    return (F.when(vtype.isNull(), F.lit("missing"))
+            .when(vtype == "VOID", F.lit("ok" if nullable else "nullreq"))
+            .when(good, F.lit("ok"))
+            .otherwise(F.lit("badtype")))
+
+
 def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason``, ``field`` and the 21 typed fields to a frame of binary messages.
 
     ``reason`` is null for a good record.  For a bad record the typed fields
-    are null.  The JSON text is parsed once; the per-field checks read the
-    parsed value.
+    are null.  The JSON text is parsed once into a VARIANT; each field gets a
+    status word, and the first offending field in schema order is found with
+    ``array_position`` over the statuses.
     """
     text = F.col(value_col).cast("string")
-    parsed = df.withColumn("_text", text).withColumn(
-        "_v", F.when(F.expr(f"is_valid_utf8(_text)"), F.try_parse_json("_text")))
+    parsed = df.withColumn(
+        "_v", F.when(F.expr(f"is_valid_utf8(CAST(`{value_col}` AS STRING))"), F.try_parse_json(text)))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    statuses = F.array(*[_field_status(v, name, kind, nullable) for name, kind, nullable in LISTING_FIELDS])
+    checked = parsed.withColumn("_obj", is_object).withColumn(
+        "_st", F.when(F.col("_obj"), statuses))
+    names = F.array(*[F.lit(name) for name in FIELD_NAMES])
 
-    missing, null_required, wrong_type = [], [], []
-    for name, kind, nullable in LISTING_FIELDS:
-        item = F.variant_get(v, _path(name), "variant")
-        present = item.isNotNull()
-        is_null = F.is_variant_null(item)
-        vtype = F.schema_of_variant(item)
-        if kind == "int":
-            type_ok = is_null | ((vtype == "BIGINT") & F.try_variant_get(v, _path(name), "int").isNotNull())
-        else:
-            type_ok = is_null | (vtype == "STRING")
-        missing.append((name, ~present))
-        if not nullable:
-            null_required.append((name, present & is_null))
-        wrong_type.append((name, present & ~type_ok))
-
-    def first(flags):
-        return F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in flags])
+    def first(word: str) -> Column:
+        return F.array_position(F.col("_st"), F.lit(word))
 
     reason = (F.when(F.col(value_col).isNull(), F.lit("null_value"))
-              .when(~is_object, F.lit("not_json"))
-              .when(first(missing).isNotNull(), F.lit("missing_field"))
-              .when(first(null_required).isNotNull(), F.lit("null_required"))
-              .when(first(wrong_type).isNotNull(), F.lit("wrong_type")))
-    field = (F.when(F.col(value_col).isNull() | ~is_object, F.lit(None).cast("string"))
-             .otherwise(F.coalesce(first(missing), first(null_required), first(wrong_type))))
-
-    out = parsed.withColumn("reason", reason).withColumn("field", field)
+              .when(~F.col("_obj"), F.lit("not_json"))
+              .when(first("missing") > 0, F.lit("missing_field"))
+              .when(first("nullreq") > 0, F.lit("null_required"))
+              .when(first("badtype") > 0, F.lit("wrong_type")))
+    position = (F.when(first("missing") > 0, first("missing"))
+                .when(first("nullreq") > 0, first("nullreq"))
+                .when(first("badtype") > 0, first("badtype")))
+    out = (checked.withColumn("reason", reason)
+           .withColumn("field", F.when(position.isNotNull(), F.element_at(names, position.cast("int")))))
     typed = [F.when(F.col("reason").isNull(), F.variant_get(v, _path(name), kind)).alias(name)
              for name, kind, _ in LISTING_FIELDS]
     return out.select(*[c for c in df.columns], "reason", "field", *typed)
