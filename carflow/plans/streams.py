@@ -9,7 +9,7 @@ checkpoint; each job returns a batch DataFrame over what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carflow.operators.analytics import current_versions
@@ -102,34 +102,60 @@ def min_max_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
-def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: int | None = None) -> DataFrame:
+def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: int = 16,
+                          state_partitions: int = 4) -> DataFrame:
     """Run the total cost query once per arriving export file on one checkpoint.
 
-    Files land in the query's input folder in arrival order (smallest seq);
-    each file is its own micro-batch, so the updates of a micro-batch are the
-    keys that file changed.  The query stops after ``files_per_run`` files
-    (default: after each file) and restarts on the same checkpoint.  A final
-    run without new files emits nothing.
+    Messages are staged once per file (in arrival order, smallest seq first).
+    Then, run after run, the next ``files_per_run`` files land in the query's
+    input folder; the query takes one file per micro-batch, so a micro-batch's
+    updates are exactly the keys that file changed, runs until idle and stops;
+    the next run restarts on the same checkpoint.  A final run without new
+    files emits nothing.  ``files_per_run=1`` stops after every file.  The query's
+    state holds one row per brand:year key, so it is given
+    ``state_partitions`` state partitions, fixed by the first start.
     """
     work = new_work_dir(spark, "restart-totals")
     listings = _listings(spark, tables_dir)
-    order = (listings.groupBy("source_file").agg(F.min("seq").alias("first_seq"))
-             .orderBy("first_seq").select("source_file"))
-    files = [r.source_file for r in order.collect()]
-    inbox, out, ckpt = f"{work}/inbox", f"{work}/out", f"{work}/checkpoint"
-    per_run = files_per_run or 1
-    chunk_of_batch = []
-    for start in range(0, len(files) + 1, per_run):
-        batch_files = files[start:start + per_run]
-        for i, name in enumerate(batch_files):
-            msgs = service.listing_messages(listings.filter(F.col("source_file") == name))
-            msgs.coalesce(1).write.mode("overwrite").parquet(f"{inbox}/chunk={start + i:06d}")
-            chunk_of_batch.append(name)
-        q = service.start_total_cost(spark, f"{inbox}/*", out, ckpt, max_files_per_trigger=1)
+    first = listings.groupBy("source_file").agg(F.min("seq").alias("first_seq"))
+    w = Window.orderBy("first_seq")
+    order = first.withColumn("chunk", (F.row_number().over(w) - 1).cast("int"))
+    files = [(r.chunk, r.source_file) for r in order.select("chunk", "source_file").orderBy("chunk").collect()]
+    stage, inbox, out, ckpt = (f"{work}/stage", f"{work}/inbox", f"{work}/out", f"{work}/checkpoint")
+    msgs = service.listing_messages(listings).join(
+        listings.select("seq", "source_file"), on="seq").join(F.broadcast(order.select("source_file", "chunk")),
+                                                               on="source_file")
+    msgs.drop("source_file").repartition("chunk").write.partitionBy("chunk").parquet(stage)
+
+    def land(chunk: int) -> None:
+        (spark.read.schema(service.LISTING_LOG_SCHEMA).parquet(f"{stage}/chunk={chunk}")
+         .coalesce(1).write.mode("overwrite").parquet(f"{inbox}/chunk={chunk:06d}"))
+
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    batch_chunks: list[str] = []
+    position = 0
+    while True:
+        group = files[position:position + files_per_run]
+        # Files land one after another, so each is newer than the last and the
+        # source takes them in arrival order, one file per micro-batch.
+        for chunk, name in group:
+            land(chunk)
+            batch_chunks.append(name)
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            q = service.start_total_cost(spark, f"{inbox}/*", out, ckpt, max_files_per_trigger=1)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", saved)
         service.await_all([q])
+        if not group:
+            break
+        position += files_per_run
     updates = read_batches(spark, out, "key string, value string")
-    names = spark.createDataFrame(list(enumerate(chunk_of_batch)), "batch_id int, chunk string")
-    return updates.join(F.broadcast(names), on="batch_id").select("chunk", "key", "value")
+    progress = spark.createDataFrame(list(enumerate(batch_chunks)), "n int, chunk string")
+    # Batch ids count only micro-batches that ran; they follow the landing order one to one.
+    ids = updates.select("batch_id").distinct().withColumn("n", F.dense_rank().over(Window.orderBy("batch_id")) - 1)
+    return (updates.join(ids, on="batch_id").join(F.broadcast(progress), on="n")
+            .select("chunk", "key", "value"))
 
 
 def full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,3 +352,30 @@ def incremental_model_year_stats(spark: SparkSession, tables_dir: str) -> DataFr
     if groups:
         merges.merge_files(table, listings, "files-0", groups[0])
     return merges.stats_view(table)
+
+
+# Learned models.
+
+def price_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the fair-price model, save it, and write a prediction per listing."""
+    from carflow.operators.ml import PriceModel, predict_prices
+
+    work = new_work_dir(spark, "price-model")
+    listings = _listings(spark, tables_dir)
+    PriceModel.fit(listings).save(f"{work}/model")
+    model = PriceModel.load(spark, f"{work}/model")
+    predict_prices(listings, model).write.mode("overwrite").parquet(f"{work}/predictions")
+    return spark.read.parquet(f"{work}/predictions")
+
+
+def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carflow.operators.ml import PriceModel, anomaly_scores
+
+    listings = _listings(spark, tables_dir)
+    return anomaly_scores(listings, PriceModel.fit(listings))
+
+
+def listing_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carflow.operators.ml import price_segments
+
+    return price_segments(_listings(spark, tables_dir))
