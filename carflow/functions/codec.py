@@ -41,11 +41,10 @@ def _path(name: str) -> str:
     return f"$.{name}"
 
 
-def _field_status(v: Column, name: str, kind: str, nullable: bool) -> Column:
+def _field_status(item: Column, vtype: Column, kind: str, nullable: bool) -> Column:
     """One word per field: missing, nullreq (null in a required field), badtype or ok."""
-    vtype = F.schema_of_variant(F.variant_get(v, _path(name), "variant"))
     if kind == "int":
-        good = (vtype == "BIGINT") & F.try_variant_get(v, _path(name), "int").isNotNull()
+        good = (vtype == "BIGINT") & F.try_variant_get(item, "$", "int").isNotNull()
     else:
         good = vtype == "STRING"
     return (F.when(vtype.isNull(), F.lit("missing"))
@@ -61,15 +60,26 @@ def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     are null.  The JSON text is parsed once into a VARIANT; each field gets a
     status word, and the first offending field in schema order is found with
     ``array_position`` over the statuses.
+
+    The classification is emitted through a one-row ``inline`` generator:
+    filters on ``reason`` then stay above it instead of being pushed down
+    and re-evaluating the per-field checks inside the filter.
     """
     text = F.col(value_col).cast("string")
     parsed = df.withColumn(
         "_v", F.when(F.expr(f"is_valid_utf8(CAST(`{value_col}` AS STRING))"), F.try_parse_json(text)))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    statuses = F.array(*[_field_status(v, name, kind, nullable) for name, kind, nullable in LISTING_FIELDS])
-    checked = parsed.withColumn("_obj", is_object).withColumn(
-        "_st", F.when(F.col("_obj"), statuses))
+    # Each field's value and JSON type are computed once, in their own projections.
+    items = parsed.select(*df.columns, F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+                          .alias("_obj"),
+                          *[F.variant_get(v, _path(name), "variant").alias("_i_" + name) for name in FIELD_NAMES])
+    typed = items.select(*df.columns, "_obj",
+                         *[F.col("_i_" + name) for name in FIELD_NAMES],
+                         *[F.schema_of_variant(F.col("_i_" + name)).alias("_t_" + name) for name in FIELD_NAMES])
+    statuses = F.array(*[_field_status(F.col("_i_" + name), F.col("_t_" + name), kind, nullable)
+                         for name, kind, nullable in LISTING_FIELDS])
+    values = [F.try_variant_get(F.col("_i_" + name), "$", kind).alias(name) for name, kind, _ in LISTING_FIELDS]
+    checked = typed.select(*df.columns, "_obj", F.when(F.col("_obj"), statuses).alias("_st"), *values)
     names = F.array(*[F.lit(name) for name in FIELD_NAMES])
 
     def first(word: str) -> Column:
@@ -83,8 +93,9 @@ def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     position = (F.when(first("missing") > 0, first("missing"))
                 .when(first("nullreq") > 0, first("nullreq"))
                 .when(first("badtype") > 0, first("badtype")))
-    out = (checked.withColumn("reason", reason)
-           .withColumn("field", F.when(position.isNotNull(), F.element_at(names, position.cast("int")))))
-    typed = [F.when(F.col("reason").isNull(), F.variant_get(v, _path(name), kind)).alias(name)
-             for name, kind, _ in LISTING_FIELDS]
-    return out.select(*[c for c in df.columns], "reason", "field", *typed)
+    field = F.when(position.isNotNull(), F.element_at(names, position.cast("int")))
+    good = F.col("_obj") & (F.coalesce(first("missing"), F.lit(0)) + F.coalesce(first("nullreq"), F.lit(0))
+                            + F.coalesce(first("badtype"), F.lit(0)) == 0)
+    verdict = F.struct(reason.alias("reason"), field.alias("field"),
+                       *[F.when(good, F.col(name)).alias(name) for name in FIELD_NAMES])
+    return checked.select(*df.columns, F.inline(F.array(verdict)))
