@@ -39,6 +39,40 @@ def changelog_records(cost_records: DataFrame) -> DataFrame:
     return distinct_records(cost_records.filter(F.col("topic").isin(CHANGELOG_TOPICS)))
 
 
+LATEST_COST_SCHEMA = "topic string, partition int, key string, value string, offset bigint"
+POSITION_SCHEMA = ("group_id string, topic string, partition int, committed_offset bigint, "
+                   "committed_at timestamp, n_commits bigint, moved_back boolean")
+
+
+def latest_cost_records(records: DataFrame) -> DataFrame:
+    """Per (topic, partition, key): the record with the largest offset, deletions kept."""
+    rec = records.select("topic", "partition", utf8("key").alias("key"), utf8("value").alias("value"), "offset")
+    latest = (rec.groupBy("topic", "partition", "key")
+              .agg(F.max_by(F.struct("value", "offset"), F.col("offset")).alias("_c")))
+    return latest.select("topic", "partition", "key", "_c.value", "_c.offset")
+
+
+def combine_latest_cost(current: DataFrame, increment: DataFrame) -> DataFrame:
+    """Upsert: the larger offset wins, so a re-merge or an older increment changes nothing."""
+    return latest_cost_records_typed(current.unionByName(increment))
+
+
+def latest_cost_records_typed(rows: DataFrame) -> DataFrame:
+    latest = (rows.groupBy("topic", "partition", "key")
+              .agg(F.max_by(F.struct("value", "offset"), F.col("offset")).alias("_c")))
+    return latest.select("topic", "partition", "key", "_c.value", "_c.offset")
+
+
+def combine_positions(current: DataFrame, increment: DataFrame) -> DataFrame:
+    """Upsert positions: per reader partition the row of the newest commit wins."""
+    both = current.unionByName(increment)
+    key = ["group_id", "topic", "partition"]
+    cols = ["committed_offset", "committed_at", "n_commits", "moved_back"]
+    latest = both.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct("committed_at", "committed_offset"))
+                                    .alias("_r"))
+    return latest.select(*key, *[F.col("_r." + c).alias(c) for c in cols])
+
+
 def latest_cost_per_key(cost_records: DataFrame) -> DataFrame:
     """Current value of every changelog key; a null current value deletes the key."""
     rec = changelog_records(cost_records).select(

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carflow.operators import analytics, graph, logs, messages, pairs, prices, quality, sketches
 from carflow.sources.exports import drift_report, scan_listings
+from carflow.session import new_work_dir
 from carflow.sources.tables import read_table
+from carflow.streaming.keyed import KeyedTable
 
 LISTINGS = "car_listings"
 EXPORT_B = "listings_export_b"
@@ -211,10 +213,13 @@ def read_drifted_export(spark, tables_dir):
 
 
 def merged_exports(spark, tables_dir):
+    """Both exports in the listing schema; the drift of each is written next to the result."""
     from carflow.sources.exports import conform_to_listing
 
     a = read_table(spark, tables_dir, LISTINGS)
     b = read_table(spark, tables_dir, EXPORT_B)
+    work = new_work_dir(spark, "merged-exports")
+    drift_report(spark, {LISTINGS: a.schema, EXPORT_B: b.schema}).write.mode("overwrite").parquet(f"{work}/drift")
     return conform_to_listing(a, LISTINGS).unionByName(conform_to_listing(b, EXPORT_B, seq_col=None))
 
 
@@ -243,7 +248,18 @@ def _cost_log(spark, tables_dir):
 
 
 def latest_cost_per_key(spark, tables_dir):
-    return logs.latest_cost_per_key(_cost_log(spark, tables_dir))
+    """Upsert the changelog records into a table keyed by (topic, partition, key).
+
+    The table keeps the record with the largest offset per key, deletions
+    (null values) included as tombstones, so merging the same records again
+    changes nothing; reading it drops the deleted keys.
+    """
+    records = logs.changelog_records(_cost_log(spark, tables_dir))
+    work = new_work_dir(spark, "latest-cost")
+    table = KeyedTable(spark, f"{work}/table", logs.LATEST_COST_SCHEMA, ["topic", "partition", "key"])
+    table.merge("records", logs.latest_cost_records(records), logs.combine_latest_cost)
+    table.merge("records", logs.latest_cost_records(records), logs.combine_latest_cost)
+    return table.read().filter("value IS NOT NULL").select("topic", "partition", "key", "value", "offset")
 
 
 def parse_cost_values(spark, tables_dir):
@@ -259,7 +275,12 @@ def log_integrity_report(spark, tables_dir):
 
 
 def reader_positions(spark, tables_dir):
-    return logs.reader_positions(read_table(spark, tables_dir, COMMITS))
+    """Upsert each reader's current position into a table keyed by (group_id, topic, partition)."""
+    work = new_work_dir(spark, "reader-positions")
+    table = KeyedTable(spark, f"{work}/table", logs.POSITION_SCHEMA, ["group_id", "topic", "partition"])
+    positions = logs.reader_positions(read_table(spark, tables_dir, COMMITS))
+    table.merge("commits", positions, logs.combine_positions)
+    return table.read()
 
 
 def reader_lag(spark, tables_dir):
