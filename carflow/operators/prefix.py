@@ -51,7 +51,8 @@ def chunk_bounds(df: DataFrame, order: str, chunks: int) -> list[float]:
     if chunks <= 1:
         return []
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = df.approxQuantile(order, probs, 1.0 / (4 * chunks))
+    # Cut points only balance the chunks; correctness does not depend on them.
+    cuts = df.approxQuantile(order, probs, max(1e-5, 1.0 / (2 * chunks)))
     return sorted(set(cuts))
 
 
@@ -72,7 +73,11 @@ def _frame(w, inclusive: bool):
 def running_aggregates(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
                        inclusive: bool = True, chunks: int | None = None) -> DataFrame:
     """``df`` with one column per measure: the aggregate over rows of the same
-    ``keys`` whose ``order`` is lower (``inclusive``: or equal)."""
+    ``keys`` whose ``order`` is lower (``inclusive``: or equal).
+
+    ``chunks`` defaults to the session's shuffle partition count, which on a
+    cluster is sized to the data, so a hot key is spread over that many tasks.
+    """
     spark = df.sparkSession
     n_chunks = chunks or max(1, shuffle_partitions(spark))
     bounds = chunk_bounds(df, order, n_chunks)

@@ -62,11 +62,18 @@ def listing_messages(listings: DataFrame, limit: int | None = None) -> DataFrame
 
 
 def publish_listings(listings: DataFrame, log_path: str, limit: int | None = None,
-                     files: int | None = None) -> DataFrame:
-    """Append the listings to the listing log; the job commits all messages or none."""
+                     min_files: int | None = None) -> DataFrame:
+    """Append the listings to the listing log; the job commits all messages or none.
+
+    The log keeps the input's partitioning (one file per input split), so a
+    large export is written by as many tasks as it was read with.  Only an
+    input with fewer than ``min_files`` splits is range-partitioned by arrival
+    position into ``min_files`` files, so that a continuous query reading the
+    log still sees several micro-batches.
+    """
     messages = listing_messages(listings, limit)
-    if files:
-        messages = messages.repartitionByRange(files, "seq")
+    if min_files and messages.rdd.getNumPartitions() < min_files:
+        messages = messages.repartitionByRange(min_files, "seq")
     messages.write.mode("append").parquet(log_path)
     return messages
 
