@@ -159,9 +159,14 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: i
             .select("chunk", "key", "value"))
 
 
-def full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest, run the three queries to completion, then the four readers; return the result logs."""
-    work = new_work_dir(spark, "full-run")
+def full_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Ingest, run the three queries to completion, then the four readers; return the result logs.
+
+    Pass the ``work`` folder of an earlier run to run again on its logs and
+    checkpoints: the export is ingested again, so counts and totals grow
+    while minima and maxima stay, and each reader reads only what is new.
+    """
+    work = work or new_work_dir(spark, "full-run")
     log = _publish(spark, tables_dir, work)
     outs = {t: f"{work}/logs/{t}" for t in (YEAR_COST, TOTAL_COST, MIN_MAX_COST)}
     ckpts = {t: f"{work}/checkpoints/{service.QUERY_NAMES[t]}" for t in outs}

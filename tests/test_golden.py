@@ -59,9 +59,14 @@ def test_restart_per_file_emits_changed_keys_only(spark, tmp_path):
 
 
 def test_full_run_twice_doubles_counts_keeps_extremes(spark, tmp_path):
-    """Ingesting the same rows twice counts them twice; minima and maxima stay."""
-    rows = GOLDEN + [(100 + r[0], *r[1:]) for r in GOLDEN]
-    folder = write_tables(spark, tmp_path / "tables", rows)
-    out = {(r.topic, r.key): r.value for r in streams.full_run(spark, folder).collect() if r.topic != "YEAR_COST"}
+    """A second run on the same logs and checkpoints ingests again: counts double, extremes stay."""
+    folder = write_tables(spark, tmp_path / "tables")
+    work = str(tmp_path / "service")
+    first = {(r.topic, r.key): r.value for r in streams.full_run(spark, folder, work).collect()
+             if r.topic != "YEAR_COST"}
+    assert first[("TOTAL_COST", "Audi:2010")] == "4:43500.0"
+    second = streams.full_run(spark, folder, work).collect()
+    out = {(r.topic, r.key): r.value for r in second if r.topic != "YEAR_COST"}
     assert out[("TOTAL_COST", "Audi:2010")] == "8:87000.0"
     assert out[("MIN_MAX_COST", "Audi:A4:2010")] == "6:57000.0:8500.0:11000.0"
+    assert sum(1 for r in second if r.topic == "YEAR_COST") == 2 * len(GOLDEN)
