@@ -96,6 +96,6 @@ def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     field = F.when(position.isNotNull(), F.element_at(names, position.cast("int")))
     good = F.col("_obj") & (F.coalesce(first("missing"), F.lit(0)) + F.coalesce(first("nullreq"), F.lit(0))
                             + F.coalesce(first("badtype"), F.lit(0)) == 0)
-    verdict = F.struct(reason.alias("reason"), field.alias("field"),
+    classified = F.struct(reason.alias("reason"), field.alias("field"),
                        *[F.when(good, F.col(name)).alias(name) for name in FIELD_NAMES])
-    return checked.select(*df.columns, F.inline(F.array(verdict)))
+    return checked.select(*df.columns, F.inline(F.array(classified)))

@@ -8,6 +8,6 @@ fresh folder under the session's shared checkpoint folder per run.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB statement that states what job ``name`` returns (tables as views)."""
     return resources.files("carflow.plans").joinpath("sql", f"{name}.sql").read_text()

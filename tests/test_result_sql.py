@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from carflow.plans import batch, reference_sql, streams
+from carflow.plans import batch, result_sql, streams
 from tests.support import diff, duckdb_rows, spark_rows
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "carflow", "plans", "sql")
@@ -19,8 +19,8 @@ def job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_result_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     got = spark_rows(job(name)(spark, tables))
-    want = duckdb_rows(tables, reference_sql(name))
+    want = duckdb_rows(tables, result_sql(name))
     assert got == want, diff(got, want)
