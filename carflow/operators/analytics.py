@@ -98,16 +98,16 @@ def top_models_per_brand(listings: DataFrame, k: int = 5) -> DataFrame:
 def top_brand_years_by_total(listings: DataFrame, k: int = 10) -> DataFrame:
     """The k brand/year groups with the largest total price, ties kept.
 
-    The top k are found with a bounded per-partition top-k; only groups at or
-    above the k-th total are ranked, so no window spans all groups.
+    A ``rank() <= k`` filter is planned as a per-partition group limit before
+    the single-partition ranking, so only k groups (plus ties) per partition
+    leave their task.
     """
     per = (listings.groupBy("brand", "year")
            .agg(F.count(F.lit(1)).alias("n_listings"), _exact_sum().alias("_s")))
-    threshold = per.orderBy(F.desc("_s")).limit(k).agg(F.min("_s")).scalar()
-    kept = per.filter(F.col("_s") >= threshold)
     w = Window.orderBy(F.desc("_s"))
-    return kept.select("brand", "year", "n_listings", F.col("_s").cast("double").alias("total_cost"),
-                       F.rank().over(w).cast("int").alias("rank")).filter(F.col("rank") <= k)
+    return (per.select("brand", "year", "n_listings", F.col("_s").cast("double").alias("total_cost"),
+                       F.rank().over(w).cast("int").alias("rank"))
+            .filter(F.col("rank") <= k))
 
 
 def year_over_year_brand_price(listings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ partition, which holds a large share of all records, is not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carflow.functions.text import utf8
@@ -156,12 +156,19 @@ def log_integrity_report(*logs: DataFrame, chunks: int | None = None) -> DataFra
         "n_null_keys", "n_null_values", F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"))
 
 
-def reader_positions(commits: DataFrame) -> DataFrame:
-    """Each reader's current committed position per partition, from the commit history."""
+def reader_positions(commits: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each reader's current committed position per partition, from the commit history.
+
+    ``moved_back`` compares each commit with the one before it in
+    (committed_at, committed_offset) order, using the chunked prefix scan so a
+    long history of one reader partition is not one task.
+    """
     distinct = commits.select("group_id", "topic", "partition", "committed_offset", "committed_at").distinct()
     key = ["group_id", "topic", "partition"]
-    w = Window.partitionBy(*key).orderBy("committed_at", "committed_offset")
-    moved = distinct.withColumn("_back", F.col("committed_offset") < F.lag("committed_offset").over(w))
+    timed = distinct.withColumn("_at", F.unix_micros("committed_at"))
+    prev = running_aggregates(timed, key, "_at", [Measure("_prev", "last", "committed_offset")],
+                              inclusive=False, chunks=chunks, tiebreak=("committed_offset",))
+    moved = prev.withColumn("_back", F.col("committed_offset") < F.col("_prev"))
     return (moved.groupBy(*key)
             .agg(F.max_by(F.struct("committed_offset", "committed_at"),
                           F.struct("committed_at", "committed_offset")).alias("_cur"),

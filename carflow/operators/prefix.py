@@ -15,7 +15,8 @@ approximate quantiles, and the scan runs in two levels:
 A hot key is thus spread over ``chunks`` tasks.  The result does not depend
 on where the cuts fall, only on the chunk number growing with the order
 column, so approximate quantiles are enough.  The order column must be
-numeric and unique within a key; key columns must not be null.
+numeric, and unique within a key together with any tie-break columns; key
+columns must not be null.
 """
 
 from __future__ import annotations
@@ -71,12 +72,15 @@ def _frame(w, inclusive: bool):
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
-                       inclusive: bool = True, chunks: int | None = None) -> DataFrame:
+                       inclusive: bool = True, chunks: int | None = None,
+                       tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with one column per measure: the aggregate over rows of the same
     ``keys`` whose ``order`` is lower (``inclusive``: or equal).
 
     ``chunks`` defaults to the session's shuffle partition count, which on a
     cluster is sized to the data, so a hot key is spread over that many tasks.
+    ``tiebreak`` columns complete the order where ``order`` alone repeats;
+    chunks are cut on ``order`` only, so ties always share a chunk.
     """
     spark = df.sparkSession
     n_chunks = chunks or max(1, shuffle_partitions(spark))
@@ -101,7 +105,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, measures: lis
             totals.append(F.max(m.column).alias(m.name))
         else:
             col = F.col(m.column)
-            totals.append(F.max_by(col, F.when(col.isNotNull(), F.col(order))).alias(m.name))
+            rank = F.struct(F.col(order), *[F.col(t) for t in tiebreak])
+            totals.append(F.max_by(col, F.when(col.isNotNull(), rank)).alias(m.name))
     per_chunk = base.groupBy(*part).agg(*totals)
     wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -118,7 +123,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, measures: lis
     carry = per_chunk.select(*part, *carry_cols)
 
     # Level 2: running window inside each (chunk, key), plus the carried-in part.
-    wl = Window.partitionBy(*part).orderBy(order)
+    wl = Window.partitionBy(*part).orderBy(order, *tiebreak)
     frame = _frame(wl, inclusive)
     local = base
     for m in measures:
