@@ -281,11 +281,21 @@ def archive_listing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, bad records and distinct keys per hour, from two continuous queries."""
     work = new_work_dir(spark, "hourly-counts")
-    out = f"{work}/out"
-    service.await_all([log_streams.start_changelog(
-        log_streams.hourly_counts(_log_stream(spark, tables_dir)), out, f"{work}/checkpoint")])
-    return _latest_rows(read_batches(spark, out), ["window_start"])
+    counts, keys = f"{work}/counts", f"{work}/keys"
+    service.await_all([
+        log_streams.start_changelog(log_streams.hourly_counts(_log_stream(spark, tables_dir)), counts,
+                                    f"{work}/checkpoints/counts"),
+        log_streams.start_changelog(log_streams.hourly_distinct_keys(_log_stream(spark, tables_dir)), keys,
+                                    f"{work}/checkpoints/keys"),
+    ])
+    per_hour = _latest_rows(read_batches(spark, counts), ["window_start"])
+    distinct = _latest_rows(read_batches(spark, keys, "window_start timestamp, n_distinct_keys bigint"),
+                            ["window_start"])
+    return (per_hour.join(distinct, on="window_start", how="left")
+            .select("window_start", "window_end", "n_records", "n_bad",
+                    F.coalesce("n_distinct_keys", F.lit(0)).cast("bigint").alias("n_distinct_keys")))
 
 
 def approx_hourly_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
