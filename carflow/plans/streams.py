@@ -70,7 +70,10 @@ def listings_by_year_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write typed listings partitioned by model year (overwriting) and read them back."""
     path = f"{new_work_dir(spark, 'by-year')}/listings"
     typed = scan_listings(_listings(spark, tables_dir))
-    typed.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    # Range-partitioning on (year, seq) gives each task a contiguous slice of one
+    # year, so a year holding much of the data is written by many tasks while
+    # each task still writes few folders.
+    typed.repartitionByRange("year", "seq").write.mode("overwrite").partitionBy("year").parquet(path)
     back = spark.read.parquet(path)
     return back.select("seq", *[F.col(n).cast("int") if n == "year" else F.col(n) for n in FIELD_NAMES])
 
@@ -126,7 +129,7 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: i
     msgs = service.listing_messages(listings).join(
         listings.select("seq", "source_file"), on="seq").join(F.broadcast(order.select("source_file", "chunk")),
                                                                on="source_file")
-    msgs.drop("source_file").repartition("chunk").write.partitionBy("chunk").parquet(stage)
+    msgs.drop("source_file").repartitionByRange("chunk", "seq").write.partitionBy("chunk").parquet(stage)
 
     def land(chunk: int) -> None:
         (spark.read.schema(service.LISTING_LOG_SCHEMA).parquet(f"{stage}/chunk={chunk}")

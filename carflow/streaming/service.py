@@ -27,6 +27,7 @@ from carflow.functions.codec import decode_trusted, listing_json
 from carflow.functions.text import (
     brand_model_year_key, brand_year_key, int_text, min_max_value, report_line, total_value)
 from carflow.sources.exports import scan_listings
+from carflow.sources.logs import kafka_options
 from carflow.sources.schema import FIELD_NAMES
 from carflow.streaming.sinks import BatchFolderSink
 
@@ -78,6 +79,27 @@ def publish_listings(listings: DataFrame, log_path: str, limit: int | None = Non
     return messages
 
 
+def read_kafka_log(spark: SparkSession, bootstrap_servers: str, topic: str,
+                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The listing log from a Kafka topic, from its earliest record, in the log folder's layout.
+
+    Needs the spark-sql-kafka package on the classpath.  The record offset
+    stands in for the arrival position.
+    """
+    reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(F.col("offset").alias("seq"), F.col("key").cast("string").alias("key"),
+                                F.col("value").cast("string").alias("value"))
+
+
+def publish_listings_to_kafka(listings: DataFrame, bootstrap_servers: str, topic: str,
+                              limit: int | None = None) -> None:
+    """Append the listings to a Kafka topic as ``key`` = id, ``value`` = JSON (at-least-once)."""
+    (listing_messages(listings, limit).select("key", "value")
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
 def read_log(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The listing log as a stream, from its earliest record."""
     reader = spark.readStream.schema(LISTING_LOG_SCHEMA)
