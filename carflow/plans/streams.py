@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carflow.operators.analytics import current_versions
 from carflow.sources.exports import scan_listings
 from carflow.sources.schema import FIELD_NAMES, FIELD_TYPES, MIN_MAX_COST, TOTAL_COST, YEAR_COST
 from carflow.sources.tables import read_table, stream_table
