@@ -241,6 +241,10 @@ def clean_listing_messages(spark, tables_dir):
     return messages.clean_listing_messages(_listing_log(spark, tables_dir))
 
 
+def quarantine_summary(spark, tables_dir):
+    return messages.quarantine_summary(_listing_log(spark, tables_dir))
+
+
 # The result logs and their readers.
 
 def _cost_log(spark, tables_dir):

@@ -26,7 +26,7 @@ COST_LOG = "cost_topic_records"
 
 # Files per micro-batch when a stream replays a whole log, and the fewest files a
 # published log is split into, so the continuous queries run several triggers.
-FILES_PER_TRIGGER = 2
+FILES_PER_TRIGGER = 4
 LOG_FILES = 8
 
 

@@ -72,9 +72,11 @@ def publish_listings(listings: DataFrame, log_path: str, limit: int | None = Non
     position into ``min_files`` files, so that a continuous query reading the
     log still sees several micro-batches.
     """
+    if min_files and listings.rdd.getNumPartitions() < min_files:
+        # Range-partition the typed rows, before encoding, so the sampling pass
+        # that finds the ranges does not encode every listing a second time.
+        listings = listings.repartitionByRange(min_files, "seq")
     messages = listing_messages(listings, limit)
-    if min_files and messages.rdd.getNumPartitions() < min_files:
-        messages = messages.repartitionByRange(min_files, "seq")
     messages.write.mode("append").parquet(log_path)
     return messages
 
