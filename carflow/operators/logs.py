@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carflow.functions.text import utf8
+from carflow.operators.joins import broadcast_if_small
 from carflow.operators.prefix import Measure, running_aggregates
 from carflow.sources.logs import distinct_records
 from carflow.sources.schema import MIN_MAX_COST, TOTAL_COST
@@ -25,16 +26,6 @@ CHANGELOG_TOPICS = [TOTAL_COST, MIN_MAX_COST]
 COUNT_PATTERN = r"^0*[1-9][0-9]*$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Broadcast a side of a join only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count proves it small; else leave the join to Spark."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def changelog_records(cost_records: DataFrame) -> DataFrame:
     return distinct_records(cost_records.filter(F.col("topic").isin(CHANGELOG_TOPICS)))
 
