@@ -242,9 +242,18 @@ def _log_stream(spark, tables_dir):
     return stream_table(spark, tables_dir, LISTING_LOG)
 
 
+def _validated(spark, tables_dir, work):
+    """Validate the raw listing log once; start the quarantine on the validated log."""
+    path = f"{work}/logs/VALIDATED"
+    service.await_all([log_streams.start_validation(_log_stream(spark, tables_dir), path,
+                                                    f"{work}/checkpoints/validation")])
+    return path
+
+
 def _with_quarantine(spark, tables_dir, work, start_main):
-    q_main = start_main(_log_stream(spark, tables_dir))
-    q_bad = log_streams.start_quarantine(_log_stream(spark, tables_dir), f"{work}/quarantine",
+    validated = _validated(spark, tables_dir, work)
+    q_main = start_main(log_streams.read_validated(spark, validated))
+    q_bad = log_streams.start_quarantine(log_streams.read_validated(spark, validated), f"{work}/quarantine",
                                          f"{work}/checkpoints/quarantine")
     service.await_all([q_main, q_bad])
 
@@ -283,14 +292,15 @@ def archive_listing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records, bad records and distinct keys per hour, from two continuous queries."""
+    """Records, bad records and distinct keys per hour, from two continuous queries on the validated log."""
     work = new_work_dir(spark, "hourly-counts")
+    validated = _validated(spark, tables_dir, work)
     counts, keys = f"{work}/counts", f"{work}/keys"
     service.await_all([
-        log_streams.start_changelog(log_streams.hourly_counts(_log_stream(spark, tables_dir)), counts,
-                                    f"{work}/checkpoints/counts"),
-        log_streams.start_changelog(log_streams.hourly_distinct_keys(_log_stream(spark, tables_dir)), keys,
-                                    f"{work}/checkpoints/keys"),
+        log_streams.start_changelog(log_streams.hourly_counts(log_streams.read_validated(spark, validated)),
+                                    counts, f"{work}/checkpoints/counts"),
+        log_streams.start_changelog(log_streams.hourly_distinct_keys(log_streams.read_validated(spark, validated)),
+                                    keys, f"{work}/checkpoints/keys"),
     ])
     per_hour = _latest_rows(read_batches(spark, counts), ["window_start"])
     distinct = _latest_rows(read_batches(spark, keys, "window_start timestamp, n_distinct_keys bigint"),
