@@ -68,3 +68,16 @@ def test_json_round_trip_for_any_text(spark, texts):
     df = spark.createDataFrame(data, listings_frame(spark).schema).select("seq", *FIELD_NAMES)
     back = df.select("seq", decode_trusted(listing_json()).alias("l")).select("seq", "l.*")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_year_cost_restart_neither_repeats_nor_loses(spark, tmp_path):
+    rows = listings_frame(spark)
+    log, out, ckpt = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    service.publish_listings(rows.filter(F.col("seq") < 6), log)
+    service.await_all([service.start_year_cost(spark, log, out, ckpt)])
+    service.publish_listings(rows.filter(F.col("seq") >= 6), log)
+    service.await_all([service.start_year_cost(spark, log, out, ckpt)])
+    service.await_all([service.start_year_cost(spark, log, out, ckpt)])
+    got = sorted((r.seq, r.key, r.value) for r in spark.read.parquet(out).collect())
+    want = sorted((r.seq, str(r.year), str(r.priceUsd)) for r in rows.collect())
+    assert got == want
