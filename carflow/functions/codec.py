@@ -94,8 +94,10 @@ def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
                 .when(first("nullreq") > 0, first("nullreq"))
                 .when(first("badtype") > 0, first("badtype")))
     field = F.when(position.isNotNull(), F.element_at(names, position.cast("int")))
-    good = F.col("_obj") & (F.coalesce(first("missing"), F.lit(0)) + F.coalesce(first("nullreq"), F.lit(0))
-                            + F.coalesce(first("badtype"), F.lit(0)) == 0)
-    classified = F.struct(reason.alias("reason"), field.alias("field"),
-                       *[F.when(good, F.col(name)).alias(name) for name in FIELD_NAMES])
-    return checked.select(*df.columns, F.inline(F.array(classified)))
+    # Reason and field are computed in a projection, where repeated parts are
+    # evaluated once; the generator below only wraps plain columns.
+    judged = checked.select(*df.columns, reason.alias("_reason"), field.alias("_field"), *FIELD_NAMES)
+    good = F.col("_reason").isNull()
+    classified = F.struct(F.col("_reason").alias("reason"), F.col("_field").alias("field"),
+                          *[F.when(good, F.col(name)).alias(name) for name in FIELD_NAMES])
+    return judged.select(*df.columns, F.inline(F.array(classified)))
