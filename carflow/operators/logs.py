@@ -125,7 +125,10 @@ def log_integrity_report(*logs: DataFrame, chunks: int | None = None) -> DataFra
     """Per (topic, partition): rows, records, copies, offset range and holes, nulls, late records."""
     rows = None
     for log in logs:
-        part = log.select("topic", "partition", "offset", "key", "value", "timestamp")
+        # Copies are identical, so null flags stand in for the key and value bytes
+        # and the de-duplication shuffles a few bytes per record.
+        part = log.select("topic", "partition", "offset", F.col("key").isNull().alias("_key_null"),
+                          F.col("value").isNull().alias("_value_null"), "timestamp")
         rows = part if rows is None else rows.unionByName(part)
     counts = rows.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_rows"))
     rec = distinct_records(rows)
@@ -137,8 +140,8 @@ def log_integrity_report(*logs: DataFrame, chunks: int | None = None) -> DataFra
     per = rec.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.sum(F.when(F.col("key").isNull(), 1).otherwise(0)).cast("bigint").alias("n_null_keys"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint").alias("n_null_values"))
+        F.sum(F.col("_key_null").cast("int")).cast("bigint").alias("n_null_keys"),
+        F.sum(F.col("_value_null").cast("int")).cast("bigint").alias("n_null_values"))
     out = per.join(counts, ["topic", "partition"]).join(late_counts, ["topic", "partition"], "left")
     return out.select(
         "topic", "partition", "n_rows", "n_records", (F.col("n_rows") - F.col("n_records")).alias("n_copies"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carflow.functions.codec import listing_json
 from carflow.functions.dates import add_date_format, parse_add_date, trimmed
 from carflow.functions.text import brand_model_year_key
 from carflow.operators.prefix import Measure, running_aggregates
@@ -41,13 +42,19 @@ def parse_add_dates(listings: DataFrame) -> DataFrame:
 
 
 def duplicate_listing_ids(listings: DataFrame) -> DataFrame:
-    """Ids held by two or more rows, with their number of distinct versions and prices."""
-    version = F.struct(*[F.col(c) for c in FIELD_NAMES])
+    """Ids held by two or more rows, with their number of distinct versions and prices.
+
+    A version is identified by the SHA-256 digest of the listing's JSON form
+    (all 21 fields, nulls written out), so the shuffle carries 32 bytes per row
+    instead of the whole listing with its long texts.
+    """
+    version = F.sha2(listing_json(), 256)
     per_version = (listings.groupBy("id", version.alias("_v"))
-                   .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")))
+                   .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"),
+                        F.first("priceUsd").alias("_p")))
     per_id = (per_version.groupBy("id")
               .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
-                   F.count_distinct(F.col("_v.priceUsd")).alias("n_prices"),
+                   F.count_distinct("_p").alias("n_prices"),
                    F.min("_lo").alias("first_seq"), F.max("_hi").alias("last_seq")))
     return per_id.filter(F.col("n_rows") >= 2).select(
         "id", F.col("n_rows").cast("bigint"), "n_versions", "n_prices", "first_seq", "last_seq")

@@ -120,14 +120,12 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: i
     """
     work = new_work_dir(spark, "restart-totals")
     listings = _listings(spark, tables_dir)
-    first = listings.groupBy("source_file").agg(F.min("seq").alias("first_seq"))
-    w = Window.orderBy("first_seq")
-    order = first.withColumn("chunk", (F.row_number().over(w) - 1).cast("int"))
-    files = [(r.chunk, r.source_file) for r in order.select("chunk", "source_file").orderBy("chunk").collect()]
+    files = list(enumerate(_file_order(listings)))
+    # One row per export file, held on the driver already, so its size is known.
+    order = spark.createDataFrame(files, "chunk int, source_file string")
     stage, inbox, out, ckpt = (f"{work}/stage", f"{work}/inbox", f"{work}/out", f"{work}/checkpoint")
     msgs = service.listing_messages(listings).join(
-        listings.select("seq", "source_file"), on="seq").join(F.broadcast(order.select("source_file", "chunk")),
-                                                               on="source_file")
+        listings.select("seq", "source_file"), on="seq").join(F.broadcast(order), on="source_file")
     msgs.drop("source_file").repartitionByRange("chunk", "seq").write.partitionBy("chunk").parquet(stage)
 
     def land(chunk: int) -> None:
