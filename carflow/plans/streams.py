@@ -248,12 +248,20 @@ def _validated(spark, tables_dir, work):
     return path
 
 
-def _with_quarantine(spark, tables_dir, work, start_main):
-    validated = _validated(spark, tables_dir, work)
-    q_main = start_main(log_streams.read_validated(spark, validated))
-    q_bad = log_streams.start_quarantine(log_streams.read_validated(spark, validated), f"{work}/quarantine",
-                                         f"{work}/checkpoints/quarantine")
-    service.await_all([q_main, q_bad])
+def _with_quarantine(spark, tables_dir, work, start_main, runs: int = 2):
+    """Validate the log, then run the consumer and the quarantine on the validated log.
+
+    Every query is started ``runs`` times on the same checkpoints; a restart
+    resumes where the previous run stopped, so later runs find nothing new.
+    """
+    for run in range(runs):
+        validated = _validated(spark, tables_dir, work)
+        q_main = start_main(log_streams.read_validated(spark, validated))
+        q_bad = log_streams.start_quarantine(log_streams.read_validated(spark, validated), f"{work}/quarantine",
+                                             f"{work}/checkpoints/quarantine")
+        service.await_all([q_main, q_bad])
+        if run and any(p.get("numInputRows", 0) for q in (q_main, q_bad) for p in q.recentProgress):
+            raise RuntimeError("a resumed query read records it had already processed")
 
 
 def stream_year_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,14 +300,17 @@ def archive_listing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, bad records and distinct keys per hour, from two continuous queries on the validated log."""
     work = new_work_dir(spark, "hourly-counts")
-    validated = _validated(spark, tables_dir, work)
     counts, keys = f"{work}/counts", f"{work}/keys"
-    service.await_all([
-        log_streams.start_changelog(log_streams.hourly_counts(log_streams.read_validated(spark, validated)),
-                                    counts, f"{work}/checkpoints/counts"),
-        log_streams.start_changelog(log_streams.hourly_distinct_keys(log_streams.read_validated(spark, validated)),
-                                    keys, f"{work}/checkpoints/keys"),
-    ])
+    for _ in range(2):
+        # The second start resumes from the checkpoints and finds nothing new.
+        validated = _validated(spark, tables_dir, work)
+        service.await_all([
+            log_streams.start_changelog(log_streams.hourly_counts(log_streams.read_validated(spark, validated)),
+                                        counts, f"{work}/checkpoints/counts"),
+            log_streams.start_changelog(
+                log_streams.hourly_distinct_keys(log_streams.read_validated(spark, validated)),
+                keys, f"{work}/checkpoints/keys"),
+        ])
     per_hour = _latest_rows(read_batches(spark, counts), ["window_start"])
     distinct = _latest_rows(read_batches(spark, keys, "window_start timestamp, n_distinct_keys bigint"),
                             ["window_start"])
@@ -311,8 +322,10 @@ def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hourly_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "approx-hourly")
     out = f"{work}/out"
-    service.await_all([log_streams.start_changelog(
-        log_streams.approx_hourly_keys(_log_stream(spark, tables_dir)), out, f"{work}/checkpoint")])
+    for _ in range(2):
+        # The second start resumes from the checkpoint and finds nothing new.
+        service.await_all([log_streams.start_changelog(
+            log_streams.approx_hourly_keys(_log_stream(spark, tables_dir)), out, f"{work}/checkpoint")])
     return _latest_rows(read_batches(spark, out), ["window_start"])
 
 
