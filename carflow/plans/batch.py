@@ -24,34 +24,42 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The service's own queries, in batch form.
 
 def brand_model_year_stats(spark, tables_dir):
+    """Count, exact total, minimum and maximum price per brand, model and year."""
     return prices.brand_model_year_stats(_listings(spark, tables_dir))
 
 
 def brand_year_totals(spark, tables_dir):
+    """Count and exact total price per brand and year."""
     return prices.brand_year_totals(_listings(spark, tables_dir))
 
 
 def year_prices(spark, tables_dir):
+    """Every listing projected to its model year and price."""
     return prices.year_prices(_listings(spark, tables_dir))
 
 
 def year_cost_messages(spark, tables_dir):
+    """Every listing as a year -> price message, as the year cost log holds them."""
     return prices.year_cost_messages(_listings(spark, tables_dir))
 
 
 def total_cost_messages(spark, tables_dir):
+    """Final brand:year -> count:total messages of the total cost log."""
     return prices.total_cost_messages(_listings(spark, tables_dir))
 
 
 def min_max_cost_messages(spark, tables_dir):
+    """Final brand:model:year -> count:total:min:max messages, grouped on the joined text."""
     return prices.min_max_cost_messages(_listings(spark, tables_dir))
 
 
 def total_cost_changelog(spark, tables_dir):
+    """Per listing in arrival order, its brand:year running count:total just after it."""
     return prices.total_cost_changelog(_listings(spark, tables_dir))
 
 
 def min_max_cost_changelog(spark, tables_dir):
+    """Per listing in arrival order, its joined key's running count:total:min:max."""
     return prices.min_max_cost_changelog(_listings(spark, tables_dir))
 
 
@@ -63,144 +71,178 @@ def listing_scan(spark, tables_dir):
 # Price analytics.
 
 def avg_price_by_brand_year(spark, tables_dir):
+    """Average price per brand and year from the exact sum."""
     return prices.avg_price_by_brand_year(_listings(spark, tables_dir))
 
 
 def price_stats_by_year(spark, tables_dir):
+    """Count, total, min, max, mean and population deviation of price per model year."""
     return prices.price_stats_by_year(_listings(spark, tables_dir))
 
 
 def brand_year_rollup(spark, tables_dir):
+    """Counts and totals per brand and year, per brand, and overall."""
     return analytics.brand_year_rollup(_listings(spark, tables_dir))
 
 
 def brand_share(spark, tables_dir):
+    """Each brand's share of all listings and of the total price."""
     return analytics.brand_share(_listings(spark, tables_dir))
 
 
 def price_band_counts(spark, tables_dir):
+    """Listings per brand and price band, with the band's share of the brand."""
     return analytics.price_band_counts(_listings(spark, tables_dir))
 
 
 def region_price_stats(spark, tables_dir):
+    """Listing counts, price statistics and brand counts per region and city."""
     return analytics.region_price_stats(_listings(spark, tables_dir))
 
 
 def fuel_gearbox_mix(spark, tables_dir):
+    """Listings, average price and mileage per fuel and gearbox."""
     return analytics.fuel_gearbox_mix(_listings(spark, tables_dir))
 
 
 def distinct_ids_by_brand_year(spark, tables_dir):
+    """Rows and exact distinct listing ids per brand and year."""
     return analytics.distinct_ids_by_brand_year(_listings(spark, tables_dir))
 
 
 def top_models_per_brand(spark, tables_dir):
+    """The five most listed models of each brand, ties kept."""
     return analytics.top_models_per_brand(_listings(spark, tables_dir))
 
 
 def top_brand_years_by_total(spark, tables_dir):
+    """The ten brand/year groups with the largest total price, ties kept."""
     return analytics.top_brand_years_by_total(_listings(spark, tables_dir))
 
 
 def year_over_year_brand_price(spark, tables_dir):
+    """Each brand's average price per year against its previous listed year."""
     return analytics.year_over_year_brand_price(_listings(spark, tables_dir))
 
 
 def daily_posting_counts(spark, tables_dir):
+    """Listings, ids and average price per posting day and brand."""
     return analytics.daily_posting_counts(_listings(spark, tables_dir))
 
 
 def median_price_by_brand_model_year(spark, tables_dir):
+    """Exact quartiles of price per brand, model and year."""
     return analytics.median_price_by_brand_model_year(_listings(spark, tables_dir))
 
 
 def price_outliers(spark, tables_dir):
+    """Listings priced beyond three interquartile ranges of their group."""
     return analytics.price_outliers(_listings(spark, tables_dir))
 
 
 def price_percentile_in_group(spark, tables_dir):
+    """Percent rank of each listing's price within its group."""
     return analytics.price_percentile_in_group(_listings(spark, tables_dir))
 
 
 def current_brand_year_totals(spark, tables_dir):
+    """Counts and totals per brand and year over the latest version of each id."""
     return analytics.current_brand_year_totals(_listings(spark, tables_dir))
 
 
 # Approximate summaries.
 
 def approx_distinct_ids_by_brand(spark, tables_dir):
+    """Distinct listing ids per brand estimated with HyperLogLog."""
     return sketches.approx_distinct_ids_by_brand(_listings(spark, tables_dir))
 
 
 def approx_median_price_by_brand_model_year(spark, tables_dir):
+    """Approximate median price per group from quantile summaries."""
     return sketches.approx_median_price_by_brand_model_year(_listings(spark, tables_dir))
 
 
 def heavy_hitter_brand_years(spark, tables_dir):
+    """brand:year keys holding at least one percent of all listings."""
     return sketches.heavy_hitter_brand_years(_listings(spark, tables_dir))
 
 
 def stratified_listing_sample(spark, tables_dir):
+    """A reproducible one-percent sample in every brand."""
     return sketches.stratified_listing_sample(_listings(spark, tables_dir))
 
 
 # Data quality.
 
 def parse_add_dates(spark, tables_dir):
+    """Posting dates parsed as UTC times, with the shape each used."""
     return quality.parse_add_dates(_listings(spark, tables_dir))
 
 
 def duplicate_listing_ids(spark, tables_dir):
+    """Ids sent more than once, with versions, prices and arrival range."""
     return quality.duplicate_listing_ids(_listings(spark, tables_dir))
 
 
 def reprice_events(spark, tables_dir):
+    """Re-sends of a listing with another price: old, new and change."""
     return quality.reprice_events(_listings(spark, tables_dir))
 
 
 def brand_name_variants(spark, tables_dir):
+    """Brand spellings that differ only in case or surrounding blanks."""
     return quality.brand_name_variants(_listings(spark, tables_dir))
 
 
 def group_key_collisions(spark, tables_dir):
+    """Joined brand:model:year texts made by more than one brand/model pair."""
     return quality.group_key_collisions(_listings(spark, tables_dir))
 
 
 def code_name_conflicts(spark, tables_dir):
+    """Coded attributes whose id and name are not one to one."""
     return quality.code_name_conflicts(_listings(spark, tables_dir))
 
 
 def model_catalog(spark, tables_dir):
+    """Brand and model codes with names as seen, use counts and arrival range."""
     return quality.model_catalog(_listings(spark, tables_dir))
 
 
 def mileage_mismatches(spark, tables_dir):
+    """Listings whose mileage text and number disagree or where one is missing."""
     return quality.mileage_mismatches(_listings(spark, tables_dir))
 
 
 def late_listings(spark, tables_dir):
+    """Listings posted more than a day before the latest earlier posting time."""
     return quality.late_listings(_listings(spark, tables_dir))
 
 
 def listing_counts_by_arrival_file(spark, tables_dir):
+    """Per export file: rows, ids, ids seen before and unparseable dates."""
     return quality.listing_counts_by_arrival_file(_listings(spark, tables_dir))
 
 
 def required_field_violations(spark, tables_dir):
+    """Second-export records with null required fields, named in schema order."""
     return quality.required_field_violations(read_table(spark, tables_dir, EXPORT_B))
 
 
 def brand_identity_components(spark, tables_dir):
+    """Brand spellings and codes grouped into makers by connected components."""
     return graph.brand_identity_components(_listings(spark, tables_dir))
 
 
 def similar_listing_pairs(spark, tables_dir):
+    """Likely reposts: different ids of the same car priced within one percent."""
     return pairs.similar_listing_pairs(_listings(spark, tables_dir))
 
 
 # Exports and schema drift.
 
 def schema_drift_report(spark, tables_dir):
+    """Fields missing, extra or of another type in each export's file schema."""
     return drift_report(spark, {
         LISTINGS: read_table(spark, tables_dir, LISTINGS).schema,
         EXPORT_B: read_table(spark, tables_dir, EXPORT_B).schema,
@@ -230,18 +272,22 @@ def _listing_log(spark, tables_dir):
 
 
 def decode_listing_messages(spark, tables_dir):
+    """Every listing message decoded; fails on the first bad message."""
     return messages.decode_listing_messages(_listing_log(spark, tables_dir))
 
 
 def quarantine_bad_messages(spark, tables_dir):
+    """Listing messages that do not decode into a listing, with the reason."""
     return messages.quarantine_bad_messages(_listing_log(spark, tables_dir))
 
 
 def clean_listing_messages(spark, tables_dir):
+    """Good listing messages decoded into typed listings."""
     return messages.clean_listing_messages(_listing_log(spark, tables_dir))
 
 
 def quarantine_summary(spark, tables_dir):
+    """Bad listing messages per day, reason and field."""
     return messages.quarantine_summary(_listing_log(spark, tables_dir))
 
 
@@ -267,14 +313,17 @@ def latest_cost_per_key(spark, tables_dir):
 
 
 def parse_cost_values(spark, tables_dir):
+    """Total and min/max changelog values parsed into numbers, invalid ones flagged."""
     return logs.parse_cost_values(_cost_log(spark, tables_dir))
 
 
 def changelog_audit(spark, tables_dir):
+    """Changelog records that delete, do not parse, contradict themselves or drop the count."""
     return logs.changelog_audit(_cost_log(spark, tables_dir))
 
 
 def log_integrity_report(spark, tables_dir):
+    """Per log partition: rows, records, copies, offset holes, nulls and late records."""
     return logs.log_integrity_report(_listing_log(spark, tables_dir), _cost_log(spark, tables_dir))
 
 
@@ -288,10 +337,12 @@ def reader_positions(spark, tables_dir):
 
 
 def reader_lag(spark, tables_dir):
+    """How far each reader is behind the end of each partition of its topic."""
     return logs.reader_lag(read_table(spark, tables_dir, COMMITS),
                            _listing_log(spark, tables_dir), _cost_log(spark, tables_dir))
 
 
 def resume_readers(spark, tables_dir):
+    """The records each reader reads next, from its committed position."""
     return logs.resume_readers(read_table(spark, tables_dir, COMMITS),
                                _listing_log(spark, tables_dir), _cost_log(spark, tables_dir))
