@@ -91,16 +91,19 @@ def _run_price_query(spark, tables_dir, start, restart: bool = True):
 
 
 def year_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year cost query run continuously on the listing log."""
     out = _run_price_query(spark, tables_dir, service.start_year_cost)
     return spark.read.parquet(out).select("seq", "key", "value")
 
 
 def total_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total cost query run continuously on the listing log; last value per key."""
     out = _run_price_query(spark, tables_dir, service.start_total_cost)
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
 def min_max_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The min/max cost query run continuously on the listing log; last value per key."""
     out = _run_price_query(spark, tables_dir, service.start_min_max_cost)
     return latest_values(read_batches(spark, out, "key string, value string"))
 
@@ -223,14 +226,17 @@ def _cost_report(spark, tables_dir, topic: str, prefix: str) -> DataFrame:
 
 
 def year_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader yearCostConsumer: a report line per year cost record."""
     return _cost_report(spark, tables_dir, YEAR_COST, service.YEAR_COST_REPORT_PREFIX)
 
 
 def total_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader brandTotalCostConsumer: a report line per total changelog record."""
     return _cost_report(spark, tables_dir, TOTAL_COST, service.COST_REPORT_PREFIX)
 
 
 def min_max_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader minMaxConsumer: a report line per min/max changelog record."""
     return _cost_report(spark, tables_dir, MIN_MAX_COST, service.COST_REPORT_PREFIX)
 
 
@@ -265,6 +271,7 @@ def _with_quarantine(spark, tables_dir, work, start_main, runs: int = 2):
 
 
 def stream_year_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year cost query on the raw listing log, bad messages quarantined."""
     work = new_work_dir(spark, "year-cost-from-log")
     out = f"{work}/logs/YEAR_COST"
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_year_cost_from_log(
@@ -273,6 +280,7 @@ def stream_year_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_total_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total cost query on the raw listing log, bad messages quarantined."""
     work = new_work_dir(spark, "total-cost-from-log")
     out = f"{work}/logs/TOTAL_COST"
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_total_cost_from_log(
@@ -281,6 +289,7 @@ def stream_total_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_min_max_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The min/max cost query on the raw listing log, bad messages quarantined."""
     work = new_work_dir(spark, "min-max-from-log")
     out = f"{work}/logs/MIN_MAX_COST"
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_min_max_cost_from_log(
@@ -289,6 +298,7 @@ def stream_min_max_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def archive_listing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy every distinct listing-log record once into a folder partitioned by UTC day."""
     work = new_work_dir(spark, "archive")
     out, ckpt = f"{work}/archive", f"{work}/checkpoints/archive"
     service.await_all([log_streams.start_archive(_log_stream(spark, tables_dir), out, ckpt)])
@@ -320,6 +330,7 @@ def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_hourly_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of producer time: exact records and a HyperLogLog estimate of distinct keys, continuously."""
     work = new_work_dir(spark, "approx-hourly")
     out = f"{work}/out"
     for _ in range(2):
@@ -330,6 +341,7 @@ def approx_hourly_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def late_message_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-hour message counts under a watermark: state is bounded, records later than it are dropped."""
     work = new_work_dir(spark, "watermarked-hourly")
     out = f"{work}/out"
     service.await_all([log_streams.start_changelog(
@@ -345,6 +357,7 @@ def _latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def stream_current_listings_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the good messages of the raw log into a table of the latest version per id."""
     work = new_work_dir(spark, "current-from-log")
     table = KeyedTable(spark, f"{work}/current", log_streams.CURRENT_LISTING_SCHEMA, ["id"])
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_current_listings(
@@ -408,6 +421,7 @@ def price_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each listing's price is against the learned fair price."""
     from carflow.operators.ml import PriceModel, anomaly_scores
 
     listings = _listings(spark, tables_dir)
@@ -415,6 +429,7 @@ def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market segments of listings by k-means over age, price and mileage."""
     from carflow.operators.ml import price_segments
 
     return price_segments(_listings(spark, tables_dir))
