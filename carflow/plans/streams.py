@@ -108,7 +108,7 @@ def min_max_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
-def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: int = 16,
+def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: int = 1,
                           state_partitions: int = 4) -> DataFrame:
     """Run the total cost query once per arriving export file on one checkpoint.
 
@@ -117,7 +117,9 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: i
     input folder; the query takes one file per micro-batch, so a micro-batch's
     updates are exactly the keys that file changed, runs until idle and stops;
     the next run restarts on the same checkpoint.  A final run without new
-    files emits nothing.  ``files_per_run=1`` stops after every file.  The query's
+    files emits nothing.  By default the query stops after every file;
+    ``files_per_run`` above 1 lands several files per start for the same rows
+    at a lower cost (each file is still its own micro-batch).  The query's
     state holds one row per brand:year key, so it is given
     ``state_partitions`` state partitions, fixed by the first start.
     """
