@@ -134,8 +134,9 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: i
     msgs.drop("source_file").repartitionByRange("chunk", "seq").write.partitionBy("chunk").parquet(stage)
 
     def land(chunk: int) -> None:
+        # Files arrive in one flat folder, so each run lists a single directory.
         (spark.read.schema(service.LISTING_LOG_SCHEMA).parquet(f"{stage}/chunk={chunk}")
-         .coalesce(1).write.mode("overwrite").parquet(f"{inbox}/chunk={chunk:06d}"))
+         .coalesce(1).write.mode("append").parquet(inbox))
 
     saved = spark.conf.get("spark.sql.shuffle.partitions")
     batch_chunks: list[str] = []
@@ -149,7 +150,7 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, files_per_run: i
             batch_chunks.append(name)
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
         try:
-            q = service.start_total_cost(spark, f"{inbox}/*", out, ckpt, max_files_per_trigger=1)
+            q = service.start_total_cost(spark, inbox, out, ckpt, max_files_per_trigger=1)
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", saved)
         service.await_all([q])
