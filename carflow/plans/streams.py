@@ -397,15 +397,20 @@ def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_model_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge arriving export files into stored brand/model/year statistics."""
+    """Merge arriving export files into stored brand/model/year statistics.
+
+    Files arrive in order of their smallest seq and are merged as they come
+    (here in three arrivals); the ledger remembers every merged file, so
+    merging the first arrival again changes nothing.
+    """
     listings = _listings(spark, tables_dir)
     work = new_work_dir(spark, "model-year-stats")
     table = KeyedTable(spark, f"{work}/stats", merges.MODEL_YEAR_STATS_SCHEMA, merges.GROUP)
-    groups = _arrivals(_file_order(listings))
-    for i, group in enumerate(groups):
-        merges.merge_files(table, listings, f"files-{i}", group)
-    if groups:
-        merges.merge_files(table, listings, "files-0", groups[0])
+    arrivals = _arrivals(_file_order(listings))
+    for files in arrivals:
+        merges.merge_files(table, listings, files)
+    if arrivals and merges.merge_files(table, listings, arrivals[0]):
+        raise RuntimeError("files merged before were merged again")
     return merges.stats_view(table)
 
 

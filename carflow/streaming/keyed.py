@@ -57,19 +57,22 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return (self.spark.read.parquet(f"{self.path}/table").filter(F.col("snap") == snap).drop("snap"))
 
-    def merge(self, name: str, increment: DataFrame,
+    def merge(self, name: str | list[str], increment: DataFrame,
               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
         """Merge ``increment`` (already reduced to one row per key) under ``name``.
 
-        ``combine(current, increment)`` returns the new table.  Returns False
-        and changes nothing when ``name`` was merged before.
+        ``name`` may list several names (for example the files an increment
+        holds); all are recorded.  ``combine(current, increment)`` returns the
+        new table.  Returns False and changes nothing when any of the names
+        was merged before.
         """
+        names = [name] if isinstance(name, str) else list(name)
         ledger = self._ledger()
-        if ledger is not None and ledger.filter(F.col("name") == name).limit(1).count():
+        if ledger is not None and ledger.filter(F.col("name").isin(names)).limit(1).count():
             return False
         snap = self.current_snapshot() + 1
         merged = combine(self.read(), increment)
         merged.write.mode("overwrite").parquet(f"{self.path}/table/snap={snap}")
-        (self.spark.createDataFrame([(name,)], "name string").withColumn("snap", F.lit(snap))
+        (self.spark.createDataFrame([(n,) for n in names], "name string").withColumn("snap", F.lit(snap))
          .write.mode("append").parquet(f"{self.path}/ledger"))
         return True

@@ -37,11 +37,18 @@ def combine_stats(current: DataFrame, increment: DataFrame) -> DataFrame:
         F.sum("n_files").cast("bigint").alias("n_files"))
 
 
-def merge_files(table: KeyedTable, rows: DataFrame, name: str, files: list[str] | None = None) -> bool:
-    """Merge the rows of not-yet-merged files; ``name`` identifies the increment in the ledger."""
-    if files is not None:
-        rows = rows.filter(F.col("source_file").isin(files))
-    return table.merge(name, stats_increment(rows), combine_stats)
+def merge_files(table: KeyedTable, rows: DataFrame, files: list[str]) -> list[str]:
+    """Merge the rows of those ``files`` not merged before; returns the files merged now.
+
+    The ledger holds one row per merged file (a list the size of the number
+    of files), so a re-run over the same files changes nothing.
+    """
+    done = {r.name for r in table.merged_names().select("name").collect()}
+    new = [f for f in files if f not in done]
+    if not new:
+        return []
+    table.merge(new, stats_increment(rows.filter(F.col("source_file").isin(new))), combine_stats)
+    return new
 
 
 def stats_view(table: KeyedTable) -> DataFrame:
