@@ -118,5 +118,14 @@ def read_avro_listings(spark: SparkSession, path: str) -> DataFrame:
             .load(path))
 
 
+def stream_avro_listings(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Avro listing files arriving in a folder, as a stream, with the same strict reader schema."""
+    reader = (spark.readStream.format(AVRO_FORMAT).schema(LISTING_SCHEMA)
+              .option("avroSchema", avro_reader_schema()))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
+
+
 def write_avro_listings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.select(*FIELD_NAMES).write.format(AVRO_FORMAT).mode(mode).save(path)

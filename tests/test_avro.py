@@ -28,3 +28,19 @@ def test_missing_nullable_field_is_an_error(spark, tmp_path):
     listings_frame(spark).select(*[n for n in FIELD_NAMES if n != "raceInt"]).write.format(AVRO_FORMAT).save(path)
     with pytest.raises(Exception):
         read_avro_listings(spark, path).collect()
+
+
+def test_avro_files_as_a_stream(spark, tmp_path):
+    from carflow.sources.exports import stream_avro_listings
+    from carflow.streaming.service import await_all
+
+    df = listings_frame(spark).select(*FIELD_NAMES)
+    inbox = str(tmp_path / "inbox")
+    write_avro_listings(df.filter("year >= 2010"), inbox, mode="append")
+    write_avro_listings(df.filter("year < 2010"), inbox, mode="append")
+    out = str(tmp_path / "out")
+    q = (stream_avro_listings(spark, inbox, max_files_per_trigger=1).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    await_all([q])
+    assert sorted(spark.read.parquet(out).select(*FIELD_NAMES).collect()) == sorted(df.collect())
