@@ -428,6 +428,13 @@ def price_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/predictions")
 
 
+def price_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the fair-price model on later-arriving listings, against a group-median baseline."""
+    from carflow.operators.ml import holdout_report
+
+    return holdout_report(_listings(spark, tables_dir))
+
+
 def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each listing's price is against the learned fair price."""
     from carflow.operators.ml import PriceModel, anomaly_scores

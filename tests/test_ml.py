@@ -23,3 +23,9 @@ def test_segments_cover_every_row(spark, data_root):
     out = streams.listing_price_clusters(spark, tables)
     assert out.count() == spark.read.parquet(os.path.join(tables, "car_listings.parquet")).count()
     assert out.filter("segment IS NOT NULL").select("segment").distinct().count() > 1
+
+
+def test_model_beats_baseline_on_later_listings(spark, data_root):
+    row = streams.price_model_holdout(spark, os.path.join(data_root, "sf0.01")).first()
+    assert row.n_train > 0 and row.n_test > 0
+    assert row.model_median_abs_log_error < row.baseline_median_abs_log_error
