@@ -42,6 +42,11 @@ def brand_year_totals(listings: DataFrame) -> DataFrame:
     return listings.groupBy("brand", "year").agg(*_count_total())
 
 
+def brand_year_totals_by_region(listings: DataFrame) -> DataFrame:
+    """The total cost aggregate split by region: count and exact total per region, brand and year."""
+    return listings.groupBy("region", "brand", "year").agg(*_count_total())
+
+
 def brand_model_year_stats(listings: DataFrame) -> DataFrame:
     return listings.groupBy("brand", "model", "year").agg(*_count_total(), *_min_max())
 

@@ -33,6 +33,11 @@ def brand_year_totals(spark, tables_dir):
     return prices.brand_year_totals(_listings(spark, tables_dir))
 
 
+def brand_year_totals_by_region(spark, tables_dir):
+    """Count and exact total price per region, brand and year."""
+    return prices.brand_year_totals_by_region(_listings(spark, tables_dir))
+
+
 def year_prices(spark, tables_dir):
     """Every listing projected to its model year and price."""
     return prices.year_prices(_listings(spark, tables_dir))
