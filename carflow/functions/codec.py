@@ -96,8 +96,8 @@ def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     field = F.when(position.isNotNull(), F.element_at(names, position.cast("int")))
     # Reason and field are computed in a projection, where repeated parts are
     # evaluated once; the generator below only wraps plain columns.
-    judged = checked.select(*df.columns, reason.alias("_reason"), field.alias("_field"), *FIELD_NAMES)
+    decided = checked.select(*df.columns, reason.alias("_reason"), field.alias("_field"), *FIELD_NAMES)
     good = F.col("_reason").isNull()
     classified = F.struct(F.col("_reason").alias("reason"), F.col("_field").alias("field"),
                           *[F.when(good, F.col(name)).alias(name) for name in FIELD_NAMES])
-    return judged.select(*df.columns, F.inline(F.array(classified)))
+    return decided.select(*df.columns, F.inline(F.array(classified)))
