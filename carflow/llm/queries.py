@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carflow.llm.bpe import decode_ids, encode_texts
+from carflow.llm.language import LanguageModel, fit_languages, identify_languages
 from carflow.llm.packing import pack_documents
+from carflow.llm.quality import QualityModel, fit_quality, sample_labels, score_quality
 from carflow.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -30,3 +32,34 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def held_out() -> Column:
+    """A third of the documents, which no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:
+    """Learned from labelled documents that aren't held out."""
+    labels = read(spark, tables_dir, "labels").select("doc_id", "quality").dropna().filter(~held_out())
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    return fit_quality(docs.join(F.broadcast(sample_labels(labels)), "doc_id"), metadata=("n_chars",))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document, from a model that held-out documents didn't teach."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    scored = score_quality(docs, quality_model(spark, tables_dir), metadata=("n_chars",))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> LanguageModel:
+    """Learned from documents of known language that aren't held out."""
+    return fit_languages(read(spark, tables_dir, "documents").filter(~held_out()))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, from a model that held-out documents didn't teach."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = identify_languages(docs, language_model(spark, tables_dir))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

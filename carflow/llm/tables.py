@@ -23,7 +23,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, func: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-                max_bytes: int = 16 << 20) -> DataFrame:
+                max_bytes: int = 4 << 20) -> DataFrame:
     """``func`` over Arrow batches of at most about ``max_bytes``, so that memory doesn't follow text length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
