@@ -31,7 +31,7 @@ DECAY = 1e-5
 # Byte classes whose shares are statistics: upper case, digits, white space, line ends, other ASCII symbols, non-ASCII.
 CLASSES = [range(65, 91), range(48, 58), (32, 9, 11, 12, 13), (10,),
            (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)), range(128, 256)]
-N_STATISTICS = len(CLASSES) + 5
+N_STATISTICS = len(CLASSES) + 6
 
 
 class QualityModel(NamedTuple):
@@ -59,7 +59,8 @@ def features(texts: pa.Array, metadata: list[np.ndarray]) -> tuple[np.ndarray, n
         table[list(members)] = 1
         shares.append(np.sqrt(sums(table[data], at) / np.maximum(n_bytes, 1)))  # small shares differ most
     some = np.maximum(n_words, 1)
-    statistics = [*shares, distinct / some, np.sqrt(most / some), n_bytes / some / 32, np.log1p(n_words) / 16,
+    again = np.concatenate([hashes[1:] == hashes[:-1], [False]])[:len(hashes)]  # the next word is the same
+    statistics = [*shares, np.sqrt(sums(again, offsets) / some), distinct / some, np.sqrt(most / some), n_bytes / some / 32, np.log1p(n_words) / 16,
                   np.log1p(n_bytes) / 20, *(np.where(np.isnan(x), 1, np.log1p(np.maximum(x, 0)) / 20) for x in metadata)]
     steps = np.stack([np.clip(np.nan_to_num(x) * STEPS, 0, STEPS - 1).astype(np.int64) for x in statistics], 1)
     steps += BUCKETS + STEPS * np.arange(len(statistics))
