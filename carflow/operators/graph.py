@@ -1,13 +1,7 @@
-"""Connected components of brand spellings and brand codes.
+"""Connected components of a graph, and of brand spellings and brand codes.
 
-Nodes are raw brand texts and brand codes.  A listing links its brand text to
-its code; two texts are linked when they fold to the same text (trimmed,
-Unicode full case folding).  Folding is applied once per distinct text, so
-the graph is built on (folded name, code) edges.  Components are found by
-min-label propagation: every node takes the smallest label among itself and
-its neighbours until no label changes.  Each round is a join and an
-aggregate; the label table is checkpointed to the shared checkpoint folder
-every round, so lineage stays short and a lost executor costs one round.
+The nodes of the brand graph are folded brand texts (trimmed, Unicode full case
+folding) and brand codes; a listing links its text to its code.
 """
 
 from __future__ import annotations
@@ -18,36 +12,39 @@ from pyspark.sql import functions as F
 from carflow.operators.quality import brand_norms
 from carflow.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for each node of the undirected graph ``src`` - ``dst``; a component is its smallest node.
 
-def label_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Min-label propagation over an undirected graph of ``src``/``dst`` string nodes.
-
-    Node labels are the smallest ``rank`` value (a sortable key per node, given
-    by ``edges.src_rank`` / ``edges.dst_rank``) in the node's component.
-    Returns (node, label).
+    Nodes may be of any type that has an order.  Each round ties the
+    neighbours of every node to the smallest among them, first those larger
+    than the node and then the smaller ones.  Both keep components whole, and
+    the rounds needed grow with the logarithm of the longest path, not with
+    its length.  A null end makes no edge.  The rounds end when no edge changes, with each node tied to
+    its component's smallest.  A checkpoint in the shared folder after each
+    round keeps lineage short.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
-            .union(edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr"))))
-    ranks = (edges.select(F.col("src").alias("node"), F.col("src_rank").alias("rank"))
-             .union(edges.select(F.col("dst").alias("node"), F.col("dst_rank").alias("rank")))
-             .groupBy("node").agg(F.min("rank").alias("label")))
-    labels = ranks.checkpoint()
-    both = both.checkpoint()
-    for i in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "nbr"), on="nbr")
-                   .groupBy("node").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, on="node", how="left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if not changed:
+    pairs = edges.select("src", "dst").dropna().select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    pairs = pairs.filter("a != b").distinct().checkpoint()
+    state = None
+    while True:
+        both = pairs.union(pairs.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        larger = (both.join(least, "a").filter("b > a")
+                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a")
+        pairs = (smaller.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .union(least.select("a", "m")).distinct().checkpoint())
+        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels
+        state = now
+    ties = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return (nodes.select("node", F.col("node").alias("component")).union(ties)
+            .groupBy("node").agg(F.min("component").alias("component")))
 
 
 def brand_identity_components(listings: DataFrame) -> DataFrame:
@@ -55,19 +52,14 @@ def brand_identity_components(listings: DataFrame) -> DataFrame:
     norms = brand_norms(listings)
     per_pair = listings.groupBy("brand", "brandId").agg(F.count(F.lit(1)).alias("_n"))
     named = per_pair.join(norms, on="brand")
-    # Bipartite graph: folded-name nodes and code nodes.  A code's rank is itself;
-    # a name's rank is larger than every code, so labels end at the smallest code.
-    big = F.lit(2**62)
-    edges = (named.select(F.concat(F.lit("n:"), F.col("norm")).alias("src"), big.alias("src_rank"),
-                          F.concat(F.lit("c:"), F.col("brandId").cast("string")).alias("dst"),
-                          F.col("brandId").cast("bigint").alias("dst_rank"))
-             .distinct())
-    labels = label_components(edges)
-    name_label = labels.filter(F.col("node").startswith("n:")).select(
-        F.substring(F.col("node"), 3, 1 << 30).alias("norm"), F.col("label").cast("int").alias("component"))
-    code_label = labels.filter(F.col("node").startswith("c:")).groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_brand_ids"))
+    # A code's node sorts by the code and a name's after every code, so a component is its smallest code.
+    name = F.struct(F.lit(2**62).alias("rank"), F.col("norm").alias("name"))
+    code = F.struct(F.col("brandId").cast("bigint").alias("rank"), F.lit("").alias("name"))
+    labels = connected_components(named.select(name.alias("src"), code.alias("dst")).distinct()).select(
+        "node.rank", "node.name", F.col("component.rank").cast("int").alias("component"))
+    name_label = labels.filter(F.col("rank") == 2**62).select(F.col("name").alias("norm"), "component")
+    code_label = labels.filter(F.col("rank") < 2**62).groupBy("component").agg(F.count(F.lit(1)).alias("n_brand_ids"))
     per_brand = per_pair.groupBy("brand").agg(F.sum("_n").cast("bigint").alias("n_listings"))
     return (per_brand.join(norms, on="brand").join(name_label, on="norm")
-            .join(code_label, F.col("component") == F.col("label"))
+            .join(code_label, on="component")
             .select("brand", "component", "n_brand_ids", "n_listings"))

@@ -1,7 +1,9 @@
 """Brand spellings and components against plain Python over the same rows."""
 
 import os
+import random
 
+from carflow.operators.graph import connected_components
 from carflow.plans import batch
 
 
@@ -55,3 +57,14 @@ def test_brand_name_variants(spark, data_root):
     got = {r.norm: (list(r.variants), r.n_listings, r.n_brand_ids)
            for r in batch.brand_name_variants(spark, os.path.join(data_root, "odd")).collect()}
     assert got == want
+
+
+def test_long_chains_and_hubs_converge(spark):
+    order = random.Random(3).sample(range(1000), 400)
+    chain = list(zip(order, order[1:], strict=False))
+    hub = [(5000, 5001 + k) for k in range(50)] + [(6000, 6000), (5001, 5000), (None, 3)]
+    found = {r.node: r.component for r in
+             connected_components(spark.createDataFrame(chain + hub, "src long, dst long")).collect()}
+    want = dict.fromkeys(order, min(order)) | dict.fromkeys(range(5000, 5051), 5000) | {6000: 6000}
+    assert found == want
+    assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
