@@ -13,6 +13,7 @@ the joined result.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 from itertools import chain
@@ -58,7 +59,9 @@ class Encoder:
         self.begins = np.cumsum(self.n_bytes) - self.n_bytes
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _encode(self, texts: list[str], parallel: bool = False) -> list[list[int]]:
+        """Spark's tasks keep all cores busy, and each thread takes memory, so threads serve long runs only."""
+        os.environ["TOKENIZERS_PARALLELISM"] = str(parallel).lower()
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def join(self, left: list[int], right: list[int], text: bytes, middle: int) -> list[int]:
@@ -84,7 +87,7 @@ class Encoder:
         count = 1 << max(0, (len(run) - 1) // LEAF).bit_length()
         cuts = [len(run) * k // count for k in range(count + 1)]
         leaves = [run[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-        parts = [(ids, leaf.encode()) for ids, leaf in zip(self._encode(leaves), leaves, strict=True)]
+        parts = [(ids, leaf.encode()) for ids, leaf in zip(self._encode(leaves, parallel=True), leaves, strict=True)]
         while len(parts) > 1:
             parts = [(self.join(a, b, x + y, len(x)), x + y)
                      for (a, x), (b, y) in zip(parts[::2], parts[1::2], strict=True)]
@@ -172,30 +175,34 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """Per row: ``id_col`` and ``ids``, its text's token ids as unsigned 32-bit little-endian numbers.
 
-    A null or empty text has no ids.  Repeated rows are each encoded; other columns are left out.
+    With ``decode`` also ``decoded``, the text that the ids give again.  A null
+    or empty text has no ids and decodes to an empty text.  Repeated rows are
+    each encoded; other columns are left out.
     """
     key = docs.schema[id_col].dataType.simpleString()
+    names = [id_col, "ids", *["decoded"] * decode]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder(tokenizer).encode(batch.column(1))
         packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows,
                                        [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids.astype("<u4"))])
-        return pa.RecordBatch.from_arrays([batch.column(0), packed.cast(pa.binary())], [id_col, "ids"])
+        texts = [encoder(tokenizer).decode(ids, offsets)] if decode else []
+        return pa.RecordBatch.from_arrays([batch.column(0), packed.cast(pa.binary()), *texts], names)
 
-    return map_batches(docs.select(id_col, text_col), run, f"`{id_col}` {key}, ids binary")
+    return map_batches(docs.select(id_col, text_col), run, f"`{id_col}` {key}, ids binary" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
-    """Add ``decoded``, the text of ``ids``, to rows of :func:`encode_texts`; null or empty ids give an empty text."""
+    """Per row of :func:`encode_texts`: ``id_col`` and ``decoded``, the text of its ids; null ids give an empty text."""
     key = encoded.schema[id_col].dataType.simpleString()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        packed = batch.column(1).fill_null(b"")
-        data, offsets = byte_buffer(packed)
+        data, offsets = byte_buffer(batch.column(1).fill_null(b""))
         texts = encoder(tokenizer).decode(data.view("<u4"), offsets // 4)
-        return pa.RecordBatch.from_arrays([batch.column(0), packed, texts], [id_col, "ids", "decoded"])
+        return pa.RecordBatch.from_arrays([batch.column(0), texts], [id_col, "decoded"])
 
-    return map_batches(encoded.select(id_col, "ids"), run, f"`{id_col}` {key}, ids binary, decoded string")
+    return map_batches(encoded.select(id_col, "ids"), run, f"`{id_col}` {key}, decoded string")

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carflow.llm.bpe import decode_ids, encode_texts
+from carflow.llm.bpe import encode_texts
 from carflow.llm.language import LanguageModel, fit_languages, identify_languages
+from carflow.llm.near_vectors import near_duplicate_vectors
+from carflow.llm.neighbours import nearest
 from carflow.llm.packing import pack_documents
 from carflow.llm.quality import QualityModel, fit_quality, sample_labels, score_quality
 from carflow.llm.tables import read
@@ -27,8 +29,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of its token ids and of the text decoded from them."""
-    path = tokenizer_file()
-    decoded = decode_ids(encode_texts(read(spark, tables_dir, "documents"), path), path)
+    decoded = encode_texts(read(spark, tables_dir, "documents"), tokenizer_file(), decode=True)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
@@ -63,3 +64,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     found = identify_languages(docs, language_model(spark, tables_dir))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth one."""
+    table = read(spark, tables_dir, "embeddings")
+    return nearest(table, table.filter("vec_id % 50 = 0"), k=5)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from carflow.session import new_work_dir
@@ -52,3 +53,23 @@ def slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the ranges ``starts[i] : starts[i] + lengths[i]``, one after the other."""
     before = np.cumsum(lengths) - lengths
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of each key as one batch, from batches that are sorted by ``keys`` and have no null there."""
+    left = None
+    for batch in batches:
+        if left is not None:
+            batch = pa.Table.from_batches([left, batch]).combine_chunks().to_batches()[0]
+        if not batch.num_rows:
+            continue
+        new = np.zeros(batch.num_rows - 1, bool)
+        for key in keys:
+            column = batch.column(key)
+            new |= pc.not_equal(column.slice(1), column.slice(0, len(column) - 1)).to_numpy(zero_copy_only=False)
+        starts = [0, *(np.flatnonzero(new) + 1).tolist()]
+        for a, b in zip(starts, starts[1:], strict=False):
+            yield batch.slice(a, b - a)
+        left = batch.slice(starts[-1])
+    if left is not None:
+        yield left

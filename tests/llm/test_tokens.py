@@ -56,8 +56,9 @@ def test_any_ids_decode_like_the_library(encoder):
 def test_round_trip_in_spark(spark):
     rows = [(1, "Some text\n here", 9), (1, "Some text\n here", 9), (2, None, 9), (3, "", 9), (None, "x" * 9000, 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
-    result = decode_ids(encode_texts(docs, PATH), PATH).collect()
-    assert sorted(x.decoded for x in result) == sorted(x[1] or "" for x in rows)
+    texts = sorted(x[1] or "" for x in rows)
+    assert sorted(x.decoded for x in encode_texts(docs, PATH, decode=True).collect()) == texts
+    assert sorted(x.decoded for x in decode_ids(encode_texts(docs, PATH), PATH).collect()) == texts
     assert decode_ids(encode_texts(docs.limit(0), PATH), PATH).count() == 0
 
 
@@ -83,7 +84,7 @@ def test_search_beats_best_fit():
 
 def test_packed_documents_have_no_gaps(spark, encoder):
     pick = random.Random(9)
-    texts = [" ".join(pick.choice(["one", "two", "three"]) for _ in range(pick.choice([0, 3, 50, 50, 300]))) for _ in range(80)]
+    texts = [" ".join(pick.choice(["one", "two", "three"]) for _ in range(pick.choice([0, 3, 20, 40, 300]))) for _ in range(80)]
     rows = [(k, x, 1) for k, x in enumerate(texts)] + [(7, texts[7], 1), (90, None, 1)]
     packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, offset int"), PATH, 128).collect()
     ids = {k: [*expected(encoder, x), 0] for k, x, _ in rows}
