@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carflow.llm.tables import groups, materialize
+from carflow.llm.tables import groups, materialize, pair_parts, smallest_linked
 from carflow.llm.vectors import matrix, usable
 from carflow.operators.graph import connected_components
 
@@ -76,16 +76,6 @@ def linked(vectors: np.ndarray, filters: pa.ListArray, own: int, part: np.ndarra
     return links
 
 
-def smallest_linked(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each vector reaches by ``links``."""
-    least = ids.copy()
-    while True:
-        offered = np.minimum(least, np.where(links, least[None, :], np.iinfo(np.int64).max).min(1))
-        if (offered == least).all():
-            return least
-        least = offered
-
-
 def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98, id_col: str = "vec_id",
                            vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Per row: ``id_col``, n_links, component_id and kept.
@@ -125,8 +115,7 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98, id_col: str =
     parts = posted.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"), F.count(F.lit(1)).alias("n"))
     posted = posted.join(parts.filter("n > 1").drop("n"), keys)  # a vector alone has nothing to be compared with
     posted = posted.withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")))
-    posted = posted.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    posted = posted.withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other"))
+    posted = pair_parts(posted.withColumn("meet_all", F.col("parts")))
     keys = [*keys, "a", "b"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from carflow.llm.near_vectors import near_duplicate_vectors
 from carflow.llm.neighbours import nearest
 from carflow.llm.packing import pack_documents
 from carflow.llm.quality import QualityModel, fit_quality, sample_labels, score_quality
+from carflow.llm.shingle_join import similar_documents
 from carflow.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -75,3 +76,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest embeddings of every fiftieth one."""
     table = read(spark, tables_dir, "embeddings")
     return nearest(table, table.filter("vec_id % 50 = 0"), k=5)
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by a Jaccard similarity of 0.85 or more of their sets of four neighbouring words."""
+    return similar_documents(read(spark, tables_dir, "documents"), percent=85, words=4)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carflow.session import new_work_dir
 
@@ -73,3 +74,24 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Re
         left = batch.slice(starts[-1])
     if left is not None:
         yield left
+
+
+def pair_parts(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of large groups so that each pair of their parts meets, in its own ``a`` and ``b``.
+
+    A row is in ``part`` of its group's ``parts``.  Each part meets itself, and
+    the first ``meet_all`` parts meet all others too.
+    """
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))
+    met = rows.withColumn("other", other).withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other"))
+    return met.filter("a = b or a < meet_all").drop("other")
+
+
+def smallest_linked(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches by ``links``."""
+    least = ids.copy()
+    while True:
+        offered = np.minimum(least, np.where(links, least[None, :], np.iinfo(np.int64).max).min(1))
+        if (offered == least).all():
+            return least
+        least = offered
