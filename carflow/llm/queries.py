@@ -13,6 +13,7 @@ from carflow.llm.near_vectors import near_duplicate_vectors
 from carflow.llm.neighbours import nearest
 from carflow.llm.packing import pack_documents
 from carflow.llm.quality import QualityModel, fit_quality, sample_labels, score_quality
+from carflow.llm.repeats import repeated_passages
 from carflow.llm.shingle_join import similar_documents
 from carflow.llm.tables import read
 
@@ -81,3 +82,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents connected by a Jaccard similarity of 0.85 or more of their sets of four neighbouring words."""
     return similar_documents(read(spark, tables_dir, "documents"), percent=85, words=4)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that stand in more than one document, with the document that keeps each."""
+    return repeated_passages(read(spark, tables_dir, "documents"))
