@@ -16,6 +16,7 @@ from carflow.llm.quality import QualityModel, fit_quality, sample_labels, score_
 from carflow.llm.repeats import repeated_passages
 from carflow.llm.shingle_join import similar_documents
 from carflow.llm.tables import read
+from carflow.llm.warc import archive, read_pages
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -87,3 +88,9 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that stand in more than one document, with the document that keeps each."""
     return repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages, written to web archives, found again by the archives' index and read back."""
+    pages = read(spark, tables_dir, "pages")
+    return read_pages(pages, archive(pages))
