@@ -87,7 +87,7 @@ def _create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}")
+    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}", compression=None)
 
 
 @lru_cache(maxsize=64)
