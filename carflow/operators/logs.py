@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carflow.functions.text import utf8
-from carflow.operators.joins import broadcast_if_small
 from carflow.operators.prefix import Measure, running_aggregates
 from carflow.sources.logs import distinct_records
 from carflow.sources.schema import MIN_MAX_COST, TOTAL_COST
@@ -23,8 +22,9 @@ from carflow.sources.schema import MIN_MAX_COST, TOTAL_COST
 CHANGELOG_TOPICS = [TOTAL_COST, MIN_MAX_COST]
 
 # A count: a decimal integer >= 1.  A measure: a finite decimal number, plain or in E notation.
-COUNT_PATTERN = r"^0*[1-9][0-9]*$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+COUNT_PATTERN = r"^0*[1-9][0-9]*\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def changelog_records(cost_records: DataFrame) -> DataFrame:
     return distinct_records(cost_records.filter(F.col("topic").isin(CHANGELOG_TOPICS)))
@@ -83,8 +83,8 @@ def parsed_cost_values(cost_records: DataFrame) -> DataFrame:
     nums = [F.try_element_at(parts, F.lit(i)) for i in (2, 3, 4)]
 
     def number_ok(c):
-        return F.coalesce(c.rlike(NUMBER_PATTERN) & ~F.isnan(c.cast("double"))
-                          & (F.abs(c.cast("double")) < F.lit(float("inf"))), F.lit(False))
+        return F.coalesce(c.rlike(NUMBER_PATTERN) & ~F.isnan(c.try_cast("double"))
+                          & (F.abs(c.try_cast("double")) < F.lit(float("inf"))), F.lit(False))
 
     count_ok = F.coalesce(F.element_at(parts, 1).rlike(COUNT_PATTERN)
                           & F.element_at(parts, 1).try_cast("bigint").isNotNull(), F.lit(False))
@@ -96,9 +96,9 @@ def parsed_cost_values(cost_records: DataFrame) -> DataFrame:
     return (rec.withColumn("valid", valid)
             .select("topic", "partition", "offset", "key", "_text", "valid",
                     F.when(F.col("valid"), F.element_at(parts, 1).try_cast("bigint")).alias("n_listings"),
-                    F.when(F.col("valid"), nums[0].cast("double")).alias("total_cost"),
-                    F.when(F.col("valid") & is_mm, nums[1].cast("double")).alias("min_cost"),
-                    F.when(F.col("valid") & is_mm, nums[2].cast("double")).alias("max_cost")))
+                    F.when(F.col("valid"), nums[0].try_cast("double")).alias("total_cost"),
+                    F.when(F.col("valid") & is_mm, nums[1].try_cast("double")).alias("min_cost"),
+                    F.when(F.col("valid") & is_mm, nums[2].try_cast("double")).alias("max_cost")))
 
 
 def parse_cost_values(cost_records: DataFrame) -> DataFrame:
@@ -203,7 +203,6 @@ def resume_readers(commits: DataFrame, *logs: DataFrame) -> DataFrame:
         records = r if records is None else records.unionByName(r)
     starts = reader_partitions(commits, partition_ends(*logs)).select(
         "group_id", "topic", "partition", F.col("committed_offset").alias("_from"))
-    starts = broadcast_if_small(starts)
     return (records.join(starts, on=["topic", "partition"])
             .filter(F.col("offset") >= F.col("_from"))
             .select("group_id", "topic", "partition", "offset"))

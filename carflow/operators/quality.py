@@ -60,12 +60,11 @@ def duplicate_listing_ids(listings: DataFrame) -> DataFrame:
         "id", F.col("n_rows").cast("bigint"), "n_versions", "n_prices", "first_seq", "last_seq")
 
 
-def reprice_events(listings: DataFrame, chunks: int | None = None) -> DataFrame:
+def reprice_events(listings: DataFrame) -> DataFrame:
     """Each re-send of an id whose price differs from the previous row of that id."""
-    base = listings.select("id", "seq", "priceUsd")
-    prev = running_aggregates(base, ["id"], "seq",
-                              [Measure("prev_seq", "last", "seq"), Measure("old_price", "last", "priceUsd")],
-                              inclusive=False, chunks=chunks)
+    arrivals = Window.partitionBy("id").orderBy("seq")
+    prev = (listings.select("id", "seq", "priceUsd").withColumn("prev_seq", F.lag("seq").over(arrivals))
+            .withColumn("old_price", F.lag("priceUsd").over(arrivals)))
     change = F.col("priceUsd").cast("bigint") - F.col("old_price").cast("bigint")
     return (prev.filter(F.col("prev_seq").isNotNull() & (F.col("priceUsd") != F.col("old_price")))
             .select("id", "seq", "prev_seq", "old_price", F.col("priceUsd").alias("new_price"),

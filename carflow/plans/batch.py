@@ -282,13 +282,13 @@ def decode_listing_messages(spark, tables_dir):
 
 
 def quarantine_bad_messages(spark, tables_dir):
-    """Listing messages that do not decode into a listing, with the reason."""
-    return messages.quarantine_bad_messages(_listing_log(spark, tables_dir))
+    """Listing messages that do not decode into a listing, from the quarantine table that they are written to."""
+    return messages.quarantine_bad_messages(_listing_log(spark, tables_dir), new_work_dir(spark, "messages"))
 
 
 def clean_listing_messages(spark, tables_dir):
-    """Good listing messages decoded into typed listings."""
-    return messages.clean_listing_messages(_listing_log(spark, tables_dir))
+    """Good listing messages decoded into typed listings; bad ones go to a quarantine table beside them."""
+    return messages.clean_listing_messages(_listing_log(spark, tables_dir), new_work_dir(spark, "messages"))
 
 
 def quarantine_summary(spark, tables_dir):

@@ -24,10 +24,8 @@ LISTINGS = "car_listings"
 LISTING_LOG = "listing_topic"
 COST_LOG = "cost_topic_records"
 
-# Files per micro-batch when a stream replays a whole log, and the fewest files a
-# published log is split into, so the continuous queries run several triggers.
+# Files per micro-batch when a stream replays a whole log.
 FILES_PER_TRIGGER = 4
-LOG_FILES = 8
 
 
 def _listings(spark, tables_dir):
@@ -36,7 +34,7 @@ def _listings(spark, tables_dir):
 
 def _publish(spark, tables_dir, work, limit=None):
     log = f"{work}/logs/MAIN_TOPIC"
-    service.publish_listings(_listings(spark, tables_dir), log, limit=limit, min_files=LOG_FILES)
+    service.publish_listings(_listings(spark, tables_dir), log, limit=limit)
     return log
 
 

@@ -53,19 +53,12 @@ def check_listing_schema(schema: T.StructType) -> None:
         raise SchemaMismatchError(f"file does not match the listing schema: {detail}")
 
 
-def required_guard(name: str) -> Column:
-    """The field's value, or a task failure naming the field when it is null."""
-    return (F.when(F.col(name).isNull(),
-                   F.raise_error(F.lit(f"null in required listing field {name}")))
-            .otherwise(F.col(name)).alias(name))
-
-
-def typed_listing_columns(strict: bool = True) -> list[Column]:
-    """The 21 fields in schema order; required ones fail on null when ``strict``."""
-    cols = []
-    for name, _, nullable in LISTING_FIELDS:
-        cols.append(required_guard(name) if strict and not nullable else F.col(name))
-    return cols
+def complete_listing(prefix: str = "", where: Column | None = None) -> Column:
+    """A filter condition: true, or a failure of the job that names the first required field that is null."""
+    missing = F.coalesce(*[F.when(F.col(prefix + name).isNull(), F.lit(name)) for name, _, nullable in LISTING_FIELDS
+                           if not nullable])
+    message = F.concat(F.lit("null in required listing field "), missing, where if where is not None else F.lit(""))
+    return F.when(missing.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
 def scan_listings(df: DataFrame, keep: tuple[str, ...] = ("seq",), strict: bool = True) -> DataFrame:
@@ -73,11 +66,11 @@ def scan_listings(df: DataFrame, keep: tuple[str, ...] = ("seq",), strict: bool
 
     Other file columns are dropped.  Raises at plan time when a schema field is
     missing or has another type; with ``strict`` a null required field fails
-    the job when it is read.
+    the job, whichever columns are read.
     """
     check_listing_schema(df.schema)
     kept = [F.col(c) for c in keep if c in df.columns]
-    return df.select(*kept, *typed_listing_columns(strict))
+    return (df.filter(complete_listing()) if strict else df).select(*kept, *FIELD_NAMES)
 
 
 def drift_report(spark: SparkSession, tables: dict[str, T.StructType]) -> DataFrame:

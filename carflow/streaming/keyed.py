@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carflow.sources.tables import read_if_written
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
@@ -26,30 +28,12 @@ class KeyedTable:
         self.schema = schema
         self.keys = keys
 
-    def _snapshots(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/table")
-        except Exception:
-            return None
-
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/ledger")
-        except Exception:
-            return None
+    def merged_names(self) -> DataFrame:
+        return read_if_written(self.spark, f"{self.path}/ledger", "name string, snap int")
 
     def current_snapshot(self) -> int:
-        ledger = self._ledger()
-        if ledger is None:
-            return -1
-        row = ledger.agg(F.max("snap")).first()
-        return -1 if row[0] is None else int(row[0])
-
-    def merged_names(self) -> DataFrame:
-        ledger = self._ledger()
-        if ledger is None:
-            return self.spark.createDataFrame([], "name string, snap int")
-        return ledger.select("name", "snap")
+        newest = self.merged_names().agg(F.max("snap")).first()[0]
+        return -1 if newest is None else int(newest)
 
     def read(self) -> DataFrame:
         snap = self.current_snapshot()
@@ -67,8 +51,7 @@ class KeyedTable:
         was merged before.
         """
         names = [name] if isinstance(name, str) else list(name)
-        ledger = self._ledger()
-        if ledger is not None and ledger.filter(F.col("name").isin(names)).limit(1).count():
+        if not self.merged_names().filter(F.col("name").isin(names)).isEmpty():
             return False
         snap = self.current_snapshot() + 1
         merged = combine(self.read(), increment)

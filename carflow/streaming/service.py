@@ -19,14 +19,14 @@ package on the classpath the same queries read and write topics through the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carflow.functions.codec import decode_trusted, listing_json
 from carflow.functions.text import (
     brand_model_year_key, brand_year_key, int_text, min_max_value, report_line, total_value)
-from carflow.sources.exports import scan_listings
+from carflow.sources.exports import complete_listing, scan_listings
 from carflow.sources.logs import kafka_options
 from carflow.sources.schema import FIELD_NAMES
 from carflow.streaming.sinks import BatchFolderSink
@@ -62,20 +62,12 @@ def listing_messages(listings: DataFrame, limit: int | None = None) -> DataFrame
     return typed.select("seq", F.col("id").alias("key"), listing_json().alias("value"))
 
 
-def publish_listings(listings: DataFrame, log_path: str, limit: int | None = None,
-                     min_files: int | None = None) -> DataFrame:
+def publish_listings(listings: DataFrame, log_path: str, limit: int | None = None) -> DataFrame:
     """Append the listings to the listing log; the job commits all messages or none.
 
-    The log keeps the input's partitioning (one file per input split), so a
-    large export is written by as many tasks as it was read with.  Only an
-    input with fewer than ``min_files`` splits is range-partitioned by arrival
-    position into ``min_files`` files, so that a continuous query reading the
-    log still sees several micro-batches.
+    The log keeps the input's partitioning (one file per input split), so an
+    export of any size is written by as many tasks as it is read with.
     """
-    if min_files and listings.rdd.getNumPartitions() < min_files:
-        # Range-partition the typed rows, before encoding, so the sampling pass
-        # that finds the ranges does not encode every listing a second time.
-        listings = listings.repartitionByRange(min_files, "seq")
     messages = listing_messages(listings, limit)
     messages.write.mode("append").parquet(log_path)
     return messages
@@ -111,16 +103,10 @@ def read_log(spark: SparkSession, log_path: str, max_files_per_trigger: int | No
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Messages decoded to listings; a corrupt message or a null group field stops the query."""
+    """Messages decoded to listings; a corrupt message or a null required field stops the query."""
     lst = messages.withColumn("_l", decode_trusted(F.col("value").cast("string")))
-
-    def guarded(name: str) -> Column:
-        c = F.col("_l." + name)
-        return F.when(c.isNull(), F.raise_error(F.concat(
-            F.lit(f"listing message without {name} at seq "), F.col("seq").cast("string")))).otherwise(c)
-
-    return lst.select("seq", *[guarded(n).alias(n) if n in ("brand", "model", "year", "priceUsd")
-                               else F.col("_l." + n).alias(n) for n in FIELD_NAMES])
+    at = F.concat(F.lit(" at seq "), F.coalesce(F.col("seq").cast("string"), F.lit("unknown")))
+    return lst.filter(complete_listing("_l.", at)).select("seq", *[F.col("_l." + n).alias(n) for n in FIELD_NAMES])
 
 
 def year_cost_updates(listings: DataFrame) -> DataFrame:

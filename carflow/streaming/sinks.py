@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carflow.sources.tables import read_if_written
+
 
 class BatchFolderSink:
     """``foreachBatch`` writer: one overwritten sub-folder per micro-batch."""
@@ -25,19 +27,19 @@ class BatchFolderSink:
         self.text_path = text_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        rows = f"{self.path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(rows)
         if self.text_column and self.text_path:
-            batch.select(self.text_column).write.mode("overwrite").text(f"{self.text_path}/batch_id={batch_id}")
+            # Read back what was written, so that the micro-batch, state included, runs once.
+            written = batch.sparkSession.read.schema(batch.schema).parquet(rows)
+            written.select(self.text_column).write.mode("overwrite").text(f"{self.text_path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Everything a ``BatchFolderSink`` wrote, with its ``batch_id``; empty if nothing was written."""
-    try:
+    if schema is None:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema + ", batch_id int")
+    return read_if_written(spark, path, schema + ", batch_id int")
 
 
 def latest_values(updates: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

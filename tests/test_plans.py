@@ -2,6 +2,7 @@
 
 import os
 
+from carflow.operators import messages
 from carflow.plans import batch
 
 
@@ -25,6 +26,6 @@ def test_projection_reads_only_needed_columns(spark, data_root):
 
 
 def test_message_checks_stay_in_the_jvm(spark, data_root):
-    df = batch.quarantine_bad_messages(spark, os.path.join(data_root, "sf0.001"))
+    df = messages.inspected_records(spark.read.parquet(os.path.join(data_root, "sf0.001", "listing_topic.parquet")))
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan

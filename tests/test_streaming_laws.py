@@ -29,7 +29,7 @@ def test_final_totals_do_not_depend_on_batching(spark, tmp_path):
     for files_per_trigger in (1, 3, 12):
         work = tmp_path / f"split{files_per_trigger}"
         log = str(work / "log")
-        service.publish_listings(listings_frame(spark), log, min_files=12)
+        service.publish_listings(listings_frame(spark).repartition(12), log)
         q = service.start_total_cost(spark, log, str(work / "out"), str(work / "ckpt"), files_per_trigger)
         service.await_all([q])
         out = {r.key: r.value for r in latest_values(read_batches(spark, str(work / "out"))).collect()}
