@@ -206,3 +206,30 @@ def resume_readers(commits: DataFrame, *logs: DataFrame) -> DataFrame:
     return (records.join(starts, on=["topic", "partition"])
             .filter(F.col("offset") >= F.col("_from"))
             .select("group_id", "topic", "partition", "offset"))
+
+
+def reader_catch_up_time(commits: DataFrame, *logs: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Per reader and partition: how long records waited for the reader's first commit beyond them.
+
+    Commits and records are put in order of falling offset; the earliest commit
+    so far is then the first that passed a record.
+    """
+    key = ["group_id", "topic", "partition"]
+    records = None
+    for log in logs:
+        r = distinct_records(log.select("topic", "partition", "offset", "timestamp"))
+        records = r if records is None else records.unionByName(r)
+    readers = commits.select("group_id", "topic").distinct()
+    waiting = records.join(readers, "topic").select(
+        *key, (-F.col("offset")).alias("_order"), F.lit(1).alias("_record"),
+        F.unix_micros("timestamp").alias("_sent"), F.lit(None).cast("bigint").alias("_committed"))
+    passing = commits.select(
+        *key, (1 - F.col("committed_offset")).alias("_order"), F.lit(0).alias("_record"),
+        F.lit(None).cast("bigint").alias("_sent"), F.unix_micros("committed_at").alias("_committed"))
+    run = running_aggregates(waiting.union(passing), key, "_order", [Measure("_passed", "min", "_committed")],
+                             inclusive=False, chunks=chunks, tiebreak=("_record",))
+    taken = F.col("_passed") - F.col("_sent")
+    return run.filter("_record = 1").groupBy(*key).agg(
+        F.count("_passed").alias("n_passed"), F.count_if(F.col("_passed").isNull()).alias("n_waiting"),
+        (F.min(taken) / 1e6).alias("min_seconds"), (F.avg(taken) / 1e6).alias("avg_seconds"),
+        (F.max(taken) / 1e6).alias("max_seconds"))

@@ -351,3 +351,9 @@ def resume_readers(spark, tables_dir):
     """The records each reader reads next, from its committed position."""
     return logs.resume_readers(read_table(spark, tables_dir, COMMITS),
                                _listing_log(spark, tables_dir), _cost_log(spark, tables_dir))
+
+
+def reader_catch_up_time(spark, tables_dir):
+    """How long records wait for each reader, from their timestamp to the commit that passed them."""
+    return logs.reader_catch_up_time(read_table(spark, tables_dir, COMMITS),
+                                     _listing_log(spark, tables_dir), _cost_log(spark, tables_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carflow.sources.exports import scan_listings
+from carflow.sources.exports import read_avro_listings, scan_listings
 from carflow.sources.schema import FIELD_NAMES, FIELD_TYPES, MIN_MAX_COST, TOTAL_COST, YEAR_COST
 from carflow.sources.tables import read_table, stream_table
 from carflow.session import new_work_dir
@@ -54,6 +54,19 @@ def ingest_first_n(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
     return spark.read.parquet(log).select("seq", "key", "value")
 
 
+def ingest_avro_listings(spark: SparkSession, avro_path: str) -> DataFrame:
+    """Publish every listing of the Avro files at ``avro_path`` to a fresh listing log; the messages, decoded again.
+
+    A file that lacks a listing field fails the job before anything is published.
+    """
+    log = f"{new_work_dir(spark, 'avro-ingest')}/logs/MAIN_TOPIC"
+    # Avro files carry no arrival position.
+    listings = read_avro_listings(spark, avro_path).withColumn("seq", F.lit(None).cast("bigint"))
+    service.publish_listings(listings, log)
+    return service.decoded(spark.read.schema(service.LISTING_LOG_SCHEMA).parquet(log)).select(
+        F.col("id").alias("key"), *FIELD_NAMES)
+
+
 def listing_messages_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every listing as a message and decode it back with the listing schema."""
     from carflow.functions.codec import decode_trusted

@@ -121,4 +121,6 @@ def stream_avro_listings(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def write_avro_listings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.select(*FIELD_NAMES).write.format(AVRO_FORMAT).mode(mode).save(path)
+    """Write listings with the listing schema's own types and nullability."""
+    (df.select(*FIELD_NAMES).write.format(AVRO_FORMAT).option("avroSchema", avro_reader_schema())
+     .mode(mode).save(path))

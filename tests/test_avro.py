@@ -44,3 +44,13 @@ def test_avro_files_as_a_stream(spark, tmp_path):
          .trigger(availableNow=True).start())
     await_all([q])
     assert sorted(spark.read.parquet(out).select(*FIELD_NAMES).collect()) == sorted(df.collect())
+
+
+def test_ingest_publishes_every_listing(spark, tmp_path):
+    from carflow.plans.streams import ingest_avro_listings
+
+    df = listings_frame(spark).select(*FIELD_NAMES)
+    write_avro_listings(df.union(df.limit(1)), str(tmp_path / "export"))
+    found = ingest_avro_listings(spark, str(tmp_path / "export"))
+    assert sorted(found.select(*FIELD_NAMES).collect()) == sorted(df.union(df.limit(1)).collect())
+    assert found.filter("key != id").count() == 0
