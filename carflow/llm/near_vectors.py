@@ -24,7 +24,7 @@ from carflow.llm.tables import groups, materialize, pair_parts, smallest_linked
 from carflow.llm.vectors import matrix, usable
 from carflow.operators.graph import connected_components
 
-FILTERS = 32  # that a vector belongs to on average
+FILTERS = 40  # that a vector belongs to on average
 PART = 1000  # vectors of a filter that are compared at once, on average
 
 
@@ -91,8 +91,8 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98, id_col: str =
                                F.col(vector_col).cast("array<double>")).alias("v"))
     distinct = (rows.dropna(subset=["v"]).groupBy("label", "v")
                 .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    # With the square of its words the code has about as many filters as there are vectors.
-    words = max(64, int(np.sqrt(table.count() * 4)))
+    # The code has the square of its words as filters; with many times the vectors, most of them hold one at most.
+    words = max(64, int(np.sqrt(table.count() * 16)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, ProductCode] = {}
@@ -109,12 +109,13 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98, id_col: str =
 
     label = table.schema[label_col].dataType.simpleString()
     coded = materialize(distinct.mapInArrow(
-        decode, f"label {label}, v array<double>, rep long, copies long, filters array<long>"), "caps")
+        decode, f"label {label}, v array<double>, rep long, copies long, filters array<long>")
+        .withColumn("node", F.monotonically_increasing_id()), "caps")
     keys = ["label", "size", "filter"]
-    posted = coded.withColumn("size", F.size("v")).withColumn("filter", F.explode("filters"))
+    posted = coded.select("node", "label", F.size("v").alias("size"), F.explode("filters").alias("filter"))
     parts = posted.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"), F.count(F.lit(1)).alias("n"))
     posted = posted.join(parts.filter("n > 1").drop("n"), keys)  # a vector alone has nothing to be compared with
-    posted = posted.withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")))
+    posted = posted.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     posted = pair_parts(posted.withColumn("meet_all", F.col("parts")))
     keys = [*keys, "a", "b"]
 
@@ -131,7 +132,8 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98, id_col: str =
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (
                     ids, links @ copies, smallest_linked(links, ids))], ["rep", "n", "least"])
 
-    found = materialize(posted.select(*keys, "part", "rep", "copies", "v", "filters").repartition(*keys)
+    vectors = coded.select("node", "rep", "copies", "v", "filters")
+    found = materialize(posted.select("node", *keys, "part").join(vectors, "node").drop("node").repartition(*keys)
                         .sortWithinPartitions(*keys).mapInArrow(verify, "rep long, n long, least long"), "links")
     components = connected_components(found.select(F.col("rep").alias("src"), F.col("least").alias("dst")))
     known = (distinct.join(found.groupBy("rep").agg(F.sum("n").alias("n")), "rep", "left")
