@@ -14,14 +14,15 @@ shingles are the same.  That is so with a chance equal to their similarity, so
 that a pair with a similarity of 0.85 misses all trees once in 10^10 cases.
 
 Surviving pairs are only connected at first.  Each connected group is then
-verified with whole shingle sets.  A large group is split into parts: each
-part is compared within itself and with the first one, and after that only
-documents outside the group's largest component are compared with all others.
+verified with whole shingle sets.  The documents of a large tree or group are
+split into parts: each part is compared within itself and with the first one,
+and after that only documents outside the largest component with all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ def _ties(ids: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(least[some])], ["src", "dst"])
 
 
-def _candidates(percent: int, keys: list[str]):
+def _candidates(percent: int, keys: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, keys):
             if rows.num_rows == 1:
@@ -130,7 +131,7 @@ def shared_members(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _verified(percent: int, keys: list[str]):
+def _verified(percent: int, keys: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, keys):
             if rows.num_rows > 1:
@@ -141,16 +142,40 @@ def _verified(percent: int, keys: list[str]):
     return run
 
 
-def _links(rows: DataFrame, keys: list[str], check) -> DataFrame:
-    """Ties between the rows of each of ``keys`` and pair of parts that ``check`` links."""
-    keys = [*keys, "a", "b"]
-    return pair_parts(rows).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(check, "src long, dst long")
-
-
 def _part(count: Column) -> Column:
     return F.pmod(F.xxhash64("doc"), count)
 
 
+def _connected(rows: DataFrame, keys: list[str], check: Callable) -> DataFrame:
+    """(node, component) of the documents that ``check`` links within the groups of ``rows`` with equal ``keys``.
+
+    ``rows`` is read more than once.
+    """
+    met = [*keys, "a", "b"]
+
+    def ties(dealt: DataFrame) -> DataFrame:
+        return pair_parts(dealt).repartition(*met).sortWithinPartitions(*met).mapInArrow(check(met), "src long, dst long")
+
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    first = materialize(ties(rows.join(parts, keys).withColumn("part", _part(F.col("parts"))).withColumn("meet_all", F.lit(1))),
+                        "ties")
+    found = connected_components(first)
+    # Of groups with several parts, documents outside the largest component meet all others.
+    large = (rows.select("doc", *keys).join(parts.filter("parts > 1").drop("parts"), keys)
+             .join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")))
+    main = (large.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys)
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")))
+    rest = (large.join(main.filter("most < all"), keys)
+            .withColumn("meet_all", F.ceil((F.col("all") - F.col("most")) / PART))
+            .withColumn("parts", F.col("meet_all") + F.ceil(F.col("most") / PART))
+            .withColumn("part", F.when(F.col("component") == F.col("main"), F.col("meet_all") + _part(F.col("parts") - F.col("meet_all")))
+                        .otherwise(_part(F.col("meet_all"))))
+            .select("doc", *keys, "part", "parts", "meet_all"))
+    if rest.isEmpty():
+        return found
+    return connected_components(first.union(ties(rows.join(rest, ["doc", *keys]))))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Per row: ``id_col``, n_shingles and component_id, the smallest id that similar documents lead to.
@@ -177,11 +202,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     equal = described.filter("n > 0").groupBy("n", "digest").agg(
         F.min("id").alias("doc"), F.min(F.struct("counts", "firsts")).alias("x"))
     posted = equal.select("doc", "n", "x.counts", F.posexplode("x.firsts").alias("tree", "first"))
-    trees = posted.groupBy("tree", "first").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    posted = posted.join(trees, ["tree", "first"]).withColumn("parts", F.ceil(F.col("_n") / PART)).drop("_n")
-    posted = posted.withColumn("part", _part(F.col("parts"))).withColumn("meet_all", F.col("parts"))
     keys = ["tree", "first"]
-    candidates = connected_components(_links(posted, keys, _candidates(percent, [*keys, "a", "b"])))
+    shared = posted.groupBy(*keys).count().filter("count > 1").drop("count")
+    candidates = _connected(materialize(posted.join(shared, keys), "trees"), keys, partial(_candidates, percent))
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(2), words)], pa.binary())
@@ -191,25 +214,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     members = candidates.select(F.col("node").alias("id"), F.col("component").alias("grp"))
     sets = materialize(map_batches(texts.join(members, "id").select("id", "grp", "text"), whole,
                                    "doc long, grp long, shingles binary"), "groups")
-    check = _verified(percent, ["grp", "a", "b"])
-    parts = sets.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
-    first = sets.join(parts, "grp").withColumn("part", _part(F.col("parts"))).withColumn("meet_all", F.lit(1))
-    ties = materialize(_links(first, ["grp"], check), "ties")
-    found = connected_components(ties)
-    # Of groups with several parts, documents outside the largest component meet all others.
-    large = sets.select("doc", "grp").join(parts.filter("parts > 1"), "grp").join(
-        found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    counts = large.groupBy("grp", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("grp").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                     F.sum("n").alias("all"), F.max("n").alias("most"))
-    rest = (large.join(main.filter("most < all"), "grp")
-            .withColumn("meet_all", F.ceil((F.col("all") - F.col("most")) / PART))
-            .withColumn("others", F.ceil(F.col("most") / PART)).withColumn("parts", F.col("meet_all") + F.col("others"))
-            .withColumn("part", F.when(F.col("component") == F.col("main"), F.col("meet_all") + _part(F.col("others")))
-                        .otherwise(_part(F.col("meet_all")))))
-    rest = rest.select("doc", "grp", "part", "parts", "meet_all")
-    if not rest.isEmpty():
-        found = connected_components(ties.union(_links(sets.join(rest, ["doc", "grp"]), ["grp"], check)))
+    found = _connected(sets, ["grp"], partial(_verified, percent))
     equal = equal.select("n", "digest", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left")
     return (described.select("id", "n", "digest").join(equal, ["n", "digest"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
