@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carflow.llm.tables import map_batches
+from carflow.llm.tables import map_batches, materialize
 from carflow.llm.words import sums
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -67,16 +67,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     n_rows = rows.count()
     if n_rows > training_docs:
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(training_docs / n_rows * (1 << 20)))
-    counts = (rows.mapInArrow(_counts, "lang string, size int, gram string, n long")
-              .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")))
-    kind = Window.partitionBy("lang", "size")
-    # At most ``known`` rows for each language and length come to the driver.
-    kept = (counts.withColumn("total", F.sum("n").over(kind)).filter("n > 1 or size > 0")
-            .withColumn("rank", F.row_number().over(kind.orderBy(F.desc("n"), "gram")))
+    counts = materialize(rows.mapInArrow(_counts, "lang string, size int, gram string, n long")
+                         .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")), "grams")
+    totals = {(x.lang, x.size): x.total for x in counts.groupBy("lang", "size").agg(F.sum("n").alias("total")).collect()}
+    # At most ``known`` rows for each language and length leave a task or come to the driver.
+    most = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram")
+    kept = (counts.filter("n > 1 or size > 0").withColumn("rank", F.row_number().over(most))
             .filter(F.col("rank") <= known).drop("rank").collect())
     languages = sorted({x.lang for x in kept})
     rows_of: tuple[dict[str, int], dict[str, int]] = {}, {}
-    totals = {(x.lang, x.size): x.total for x in kept}
     column = {x: k for k, x in enumerate(languages)}
     for x in kept:
         own = rows_of[x.size > 0]

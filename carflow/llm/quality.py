@@ -87,7 +87,7 @@ def _train(number: np.ndarray, value: np.ndarray, ends: np.ndarray, label: np.nd
     pick = np.random.default_rng(0)
     weights, factors = np.zeros(n_features), pick.normal(0, 0.05, (n_features, FACTORS))
     seen_w, seen_v, bias, seen_b = np.full(n_features, 1e-4), np.full(factors.shape, 1e-4), 0.0, 1e-4
-    for _ in range(EPOCHS):
+    for _ in range(EPOCHS if len(label) else 0):
         for group in np.array_split(pick.permutation(len(label)), max(1, len(label) // 64)):
             sizes = ends[group + 1] - ends[group]
             at = np.concatenate([np.arange(ends[k], ends[k + 1]) for k in group])
