@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carflow.sources.exports import read_avro_listings, scan_listings
 from carflow.sources.schema import FIELD_NAMES, FIELD_TYPES, MIN_MAX_COST, TOTAL_COST, YEAR_COST
-from carflow.sources.tables import read_table, stream_table
+from carflow.sources.tables import read_if_written, read_table, stream_table
 from carflow.session import new_work_dir
 from carflow.streaming import log_streams, merges, service
 from carflow.streaming.keyed import KeyedTable
@@ -32,6 +32,14 @@ def _listings(spark, tables_dir):
     return read_table(spark, tables_dir, LISTINGS)
 
 
+def _publish_new(spark, listings, work):
+    """Publish the listings that the work folder's log doesn't hold yet, told by their arrival position."""
+    log = f"{work}/logs/MAIN_TOPIC"
+    published = read_if_written(spark, log, service.LISTING_LOG_SCHEMA)
+    service.publish_listings(listings.join(published.select("seq"), on="seq", how="left_anti"), log)
+    return log
+
+
 def _publish(spark, tables_dir, work, limit=None):
     log = f"{work}/logs/MAIN_TOPIC"
     service.publish_listings(_listings(spark, tables_dir), log, limit=limit)
@@ -90,32 +98,33 @@ def listings_by_year_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The three continuous price queries.
 
-def _run_price_query(spark, tables_dir, start, restart: bool = True):
-    work = new_work_dir(spark, "price-query")
-    log = _publish(spark, tables_dir, work)
-    out, ckpt = f"{work}/out", f"{work}/checkpoint"
-    service.await_all([start(spark, log, out, ckpt, FILES_PER_TRIGGER)])
-    if restart:
-        # A second start on the same checkpoint finds nothing new and emits nothing.
-        service.await_all([start(spark, log, out, ckpt, FILES_PER_TRIGGER)])
+def _run_price_query(spark, tables_dir, start, work):
+    work = work or new_work_dir(spark, "price-query")
+    log = _publish_new(spark, _listings(spark, tables_dir), work)
+    out = f"{work}/out"
+    service.await_all([start(spark, log, out, f"{work}/checkpoint", FILES_PER_TRIGGER)])
     return out
 
 
-def year_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The year cost query run continuously on the listing log."""
-    out = _run_price_query(spark, tables_dir, service.start_year_cost)
+def year_cost_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The year cost query run continuously on the listing log.
+
+    Like the next two, it goes on where an earlier run with the same ``work``
+    folder stopped: only new listings are published and processed.
+    """
+    out = _run_price_query(spark, tables_dir, service.start_year_cost, work)
     return spark.read.parquet(out).select("seq", "key", "value")
 
 
-def total_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def total_cost_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The total cost query run continuously on the listing log; last value per key."""
-    out = _run_price_query(spark, tables_dir, service.start_total_cost)
+    out = _run_price_query(spark, tables_dir, service.start_total_cost, work)
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
-def min_max_cost_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def min_max_cost_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The min/max cost query run continuously on the listing log; last value per key."""
-    out = _run_price_query(spark, tables_dir, service.start_min_max_cost)
+    out = _run_price_query(spark, tables_dir, service.start_min_max_cost, work)
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
@@ -184,7 +193,14 @@ def full_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> D
     while minima and maxima stay, and each reader reads only what is new.
     """
     work = work or new_work_dir(spark, "full-run")
-    log = _publish(spark, tables_dir, work)
+    _publish(spark, tables_dir, work)
+    _serve(spark, work)
+    return _result_logs(spark, work)
+
+
+def _serve(spark, work):
+    """Run the three queries, then the four readers, on the work folder's listing log until nothing is left."""
+    log = f"{work}/logs/MAIN_TOPIC"
     outs = {t: f"{work}/logs/{t}" for t in (YEAR_COST, TOTAL_COST, MIN_MAX_COST)}
     ckpts = {t: f"{work}/checkpoints/{service.QUERY_NAMES[t]}" for t in outs}
     service.await_all([
@@ -208,12 +224,54 @@ def full_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> D
             spark.readStream.schema(changelog_schema).parquet(outs[MIN_MAX_COST]), service.COST_REPORT_PREFIX),
             f"{reports}/minMaxConsumer", f"{work}/checkpoints/minMaxConsumer"),
     ])
-    year = spark.read.parquet(outs[YEAR_COST]).select(F.lit(YEAR_COST).alias("topic"), "key", "value", "seq")
-    totals = latest_values(read_batches(spark, outs[TOTAL_COST])).select(
-        F.lit(TOTAL_COST).alias("topic"), "key", "value", F.lit(None).cast("bigint").alias("seq"))
-    minmax = latest_values(read_batches(spark, outs[MIN_MAX_COST])).select(
-        F.lit(MIN_MAX_COST).alias("topic"), "key", "value", F.lit(None).cast("bigint").alias("seq"))
-    return year.unionByName(totals).unionByName(minmax)
+
+
+def _changelog(spark, work, topic):
+    return read_batches(spark, f"{work}/logs/{topic}", "key string, value string")
+
+
+def _result_logs(spark, work, after: dict[str, int] | None = None) -> DataFrame:
+    """Year costs, and the last value of each changelog key over the micro-batches ``after`` the given ones."""
+    found = spark.read.parquet(f"{work}/logs/{YEAR_COST}").select(F.lit(YEAR_COST).alias("topic"), "key", "value", "seq")
+    for topic in (TOTAL_COST, MIN_MAX_COST):
+        updates = _changelog(spark, work, topic).filter(F.col("batch_id") > (after or {}).get(topic, -1))
+        found = found.unionByName(latest_values(updates).select(
+            F.lit(topic).alias("topic"), "key", "value", F.lit(None).cast("bigint").alias("seq")))
+    return found
+
+
+def run_service(spark: SparkSession, listings: DataFrame, work: str) -> DataFrame:
+    """One scheduled run on a work folder: ingest what is new, go on with every query and reader, stop.
+
+    Returns what this run added to the three result logs: a row per new
+    listing, and the last value of each key that new listings changed.
+    """
+    # A table keeps to the files that it had when it was read, so this stays the log before this run, as long
+    # as its plan isn't joined with another run's, which Spark takes for the same table: the result is written.
+    before = read_if_written(spark, f"{work}/logs/MAIN_TOPIC", service.LISTING_LOG_SCHEMA).select("seq")
+    last = {t: _changelog(spark, work, t).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+            for t in (TOTAL_COST, MIN_MAX_COST)}
+    _publish_new(spark, listings, work)
+    _serve(spark, work)
+    added = _result_logs(spark, work, last).join(before, on="seq", how="left_anti").select("topic", "key", "value", "seq")
+    path = new_work_dir(spark, "service-run")
+    added.write.parquet(path)
+    return spark.read.schema(added.schema).parquet(path)
+
+
+def scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three scheduled runs on one work folder: half of the export files, all of them, and nothing new."""
+    work = new_work_dir(spark, "scheduled-runs")
+    listings = _listings(spark, tables_dir)
+    order = Window.orderBy("first")
+    files = (listings.groupBy("source_file").agg(F.min("seq").alias("first"))
+             .select("source_file", F.row_number().over(order).alias("n"), F.count(F.lit(1)).over(Window.partitionBy()).alias("all")))
+    early = listings.join(files.filter("n <= ceil(all / 2)").select("source_file"), on="source_file", how="left_semi")
+    found = None
+    for run, arrived in enumerate((early, listings, listings), 1):
+        added = run_service(spark, arrived, work).select(F.lit(run).alias("run"), "topic", "key", "value", "seq")
+        found = added if found is None else found.unionByName(added)
+    return found
 
 
 # Readers of the logs.
