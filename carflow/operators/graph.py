@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carflow.operators.quality import brand_norms
-from carflow.session import ensure_checkpoint_dir
+from carflow.session import new_work_dir
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df``, computed once, from the shared work folder."""
+    path = new_work_dir(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,23 +28,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     than the node and then the smaller ones.  Both keep components whole, and
     the rounds needed grow with the logarithm of the longest path, not with
     its length.  A null end makes no edge.  The rounds end when no edge changes, with each node tied to
-    its component's smallest.  A checkpoint in the shared folder after each
-    round keeps lineage short.
+    its component's smallest.  Each round's edges are written to the shared
+    folder, which keeps lineage short.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.select("src", "dst").dropna().select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
-    pairs = pairs.filter("a != b").distinct().checkpoint()
+    pairs = pairs.filter("a != b").distinct()
+    pairs = _written(pairs)
     state = None
     while True:
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         larger = (both.join(least, "a").filter("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a")
-        pairs = (smaller.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(least.select("a", "m")).distinct().checkpoint())
+        pairs = _written(smaller.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                         .union(least.select("a", "m")).distinct())
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
