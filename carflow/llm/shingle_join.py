@@ -14,9 +14,9 @@ shingles are the same.  That is so with a chance equal to their similarity, so
 that a pair with a similarity of 0.85 misses all trees once in 10^10 cases.
 
 Surviving pairs are only connected at first.  Each connected group is then
-verified with whole shingle sets.  The documents of a large tree or group are
-split into parts: each part is compared within itself and with the first one,
-and after that only documents outside the largest component with all others.
+verified with whole shingle sets.  The documents of a large group are split
+into parts: each part is compared within itself and with the first one, and
+after that only documents outside the largest component with all others.
 """
 
 from __future__ import annotations
@@ -88,11 +88,12 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray
     return (allowed | allowed.T)[np.ix_(back, back)]
 
 
-def _ties(ids: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
-    """Rows (src, dst) that connect what ``links`` does."""
-    least = smallest_linked(links, ids)
-    some = least != ids
-    return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(least[some])], ["src", "dst"])
+def _ties(ids: np.ndarray, links: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    """Rows (src, dst) that connect what ``links`` does; between two parts only what connects their own components."""
+    own = ids if part.min() == part.max() else smallest_linked(links & (part[:, None] == part), ids)
+    ties = np.stack([own, smallest_linked(links, ids)])
+    ties = np.unique(ties[:, ties[0] != ties[1]], axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(ties[0]), pa.array(ties[1])], ["src", "dst"])
 
 
 def _candidates(percent: int, keys: list[str]) -> Callable:
@@ -109,7 +110,7 @@ def _candidates(percent: int, keys: list[str]) -> Callable:
                 at = np.flatnonzero((widths == width) | (widths == 2 * width))
                 points = np.stack([data[offsets[k]:offsets[k + 1]].reshape(-1, width).sum(0, dtype=np.uint16) for k in at])
                 links[np.ix_(at, at)] |= tree_join(points, sizes[at], percent)
-            yield _ties(ids, links)
+            yield _ties(ids, links, rows["part"].to_numpy())
 
     return run
 
@@ -137,7 +138,8 @@ def _verified(percent: int, keys: list[str]) -> Callable:
             if rows.num_rows > 1:
                 sets = [np.frombuffer(x, "<u8") for x in rows["shingles"].to_pylist()]
                 sizes = np.array([len(x) for x in sets])
-                yield _ties(rows["doc"].to_numpy(), _enough(shared_members(sets), sizes[:, None], sizes[None], percent))
+                links = _enough(shared_members(sets), sizes[:, None], sizes[None], percent)
+                yield _ties(rows["doc"].to_numpy(), links, rows["part"].to_numpy())
 
     return run
 
@@ -146,10 +148,11 @@ def _part(count: Column) -> Column:
     return F.pmod(F.xxhash64("doc"), count)
 
 
-def _connected(rows: DataFrame, keys: list[str], check: Callable) -> DataFrame:
+def _connected(rows: DataFrame, keys: list[str], check: Callable, at_once: bool = False) -> DataFrame:
     """(node, component) of the documents that ``check`` links within the groups of ``rows`` with equal ``keys``.
 
-    ``rows`` is read more than once.
+    ``rows`` is read more than once.  With ``at_once`` all parts of a large
+    group are compared at once, which suits a quick check.
     """
     met = [*keys, "a", "b"]
 
@@ -157,9 +160,11 @@ def _connected(rows: DataFrame, keys: list[str], check: Callable) -> DataFrame:
         return pair_parts(dealt).repartition(*met).sortWithinPartitions(*met).mapInArrow(check(met), "src long, dst long")
 
     parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
-    first = materialize(ties(rows.join(parts, keys).withColumn("part", _part(F.col("parts"))).withColumn("meet_all", F.lit(1))),
-                        "ties")
+    dealt = rows.join(parts, keys).withColumn("part", _part(F.col("parts")))
+    first = materialize(ties(dealt.withColumn("meet_all", F.col("parts") if at_once else F.lit(1))), "ties")
     found = connected_components(first)
+    if at_once:
+        return found
     # Of groups with several parts, documents outside the largest component meet all others.
     large = (rows.select("doc", *keys).join(parts.filter("parts > 1").drop("parts"), keys)
              .join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")))
@@ -204,7 +209,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     posted = equal.select("doc", "n", "x.counts", F.posexplode("x.firsts").alias("tree", "first"))
     keys = ["tree", "first"]
     shared = posted.groupBy(*keys).count().filter("count > 1").drop("count")
-    candidates = _connected(materialize(posted.join(shared, keys), "trees"), keys, partial(_candidates, percent))
+    candidates = _connected(materialize(posted.join(shared, keys), "trees"), keys, partial(_candidates, percent), at_once=True)
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(2), words)], pa.binary())
