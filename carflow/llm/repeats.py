@@ -3,8 +3,10 @@
 A gear hash rolls over each text's bytes.  Where it is low at the start of a
 word, a new chunk begins.  That depends on the last 16 bytes only, so after an
 insertion the same text soon falls into the same chunks again, wherever it
-stands.  A chunk whose digest occurs in several documents is repeated, and
-neighbouring repeated chunks form a passage.  Its first document, by id, keeps it.
+stands.  From each chunk on, as many chunks as it takes to have enough words form
+a window.  Windows whose digest occurs in several documents are repeated, and those
+that overlap, here and in the same way in the first document that has them, form a
+passage.  That document, the first by id, keeps it.
 """
 
 from __future__ import annotations
@@ -62,21 +64,26 @@ def chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return owner, at - offsets[owner], ends - at, words[ends] - words[at]
 
 
-def chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per chunk: doc, digest, start, length and words."""
+def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> DataFrame:
+    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, end, and the words of the text up to either."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, start, length, words = chunk(batch.column(1))
         data, offsets = text_buffer(batch.column(1))
-        raw, first = data.tobytes(), offsets[owner] + start
+        counted = np.concatenate([[0], np.cumsum(words)])
+        after = np.searchsorted(counted, counted[:-1] + max(1, least_words))  # number of the chunk after the window
+        begin = np.flatnonzero(after <= np.searchsorted(owner, owner, "right"))  # others would go on in the next text
+        after, earlier = after[begin], counted[np.searchsorted(owner, owner[begin])]  # the latter in other texts
+        owner, start, end = owner[begin], start[begin], start[after - 1] + length[after - 1]
+        raw, text = data.tobytes(), offsets[owner]
         digests = np.fromiter((xxh3_64_intdigest(raw[a:b]) for a, b in
-                               zip(first.tolist(), (first + length).tolist(), strict=True)), np.uint64, len(first))
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(owner)), pa.array(digests.view(np.int64)), pa.array(start, pa.int32()),
-             pa.array(length, pa.int32()), pa.array(words, pa.int32())], ["doc", "digest", "start", "length", "words"])
+                               zip((text + start).tolist(), (text + end).tolist(), strict=True)), np.uint64, len(begin))
+        numbers = [pa.array(x, pa.int32()) for x in (start, end, counted[begin] - earlier, counted[after] - earlier)]
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(digests.view(np.int64)), *numbers],
+                                          ["doc", "digest", "start", "end", "words_before", "words_to_end"])
 
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
-    return map_batches(rows, run, f"doc {docs.schema[id_col].dataType.simpleString()}, "
-                                  "digest long, start int, length int, words int")
+    return map_batches(rows, run, f"doc {docs.schema[id_col].dataType.simpleString()}, digest long, "
+                                  "start int, end int, words_before int, words_to_end int")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str = "doc_id",
@@ -84,41 +91,50 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str =
     """Per passage that other documents have too: ``id_col``, start, length, words, first_id and kept.
 
     ``start`` and ``length`` count bytes of the text in UTF-8.  ``first_id`` is
-    the smallest id with a part of the passage; in that document it is kept.
-    Passages with fewer than ``least_words`` in whole chunks are left alone,
-    and so is what repeats within one document only.  Rows without an id or a
-    text have no passages; rows with the same id count as one document.
+    the smallest id of the documents with the passage, and has all of it in one
+    piece; there it is kept.  Where parts of a passage have other first
+    documents, passages overlap.  Passages with fewer than ``least_words`` in
+    whole chunks are left alone, and so is what repeats within one document
+    only.  Rows without an id or a text have no passages; rows with the same id
+    count as one document.
     """
-    found = chunks(docs, id_col, text_col)
-    repeated = (found.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                .filter(F.col("first") != F.col("last")).drop("last"))
-    parts = found.join(repeated, "digest").dropDuplicates(["doc", "start"]).withColumn("kept", F.col("doc") == F.col("first"))
-    # A passage begins where the chunk before ends elsewhere or is kept when this one is not.
-    order = Window.partitionBy("doc").orderBy("start")
-    new = (F.lag(F.col("start") + F.col("length")).over(order) != F.col("start")) | (F.lag("kept").over(order) != F.col("kept"))
-    parts = parts.withColumn("new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("passage", F.sum("new").over(order))
-    return (parts.groupBy("doc", "passage", "kept").agg(
-                F.min("start").alias("start"), F.sum("length").alias("length"), F.sum("words").alias("words"),
-                F.min("first").alias("first_id"))
-            .filter(F.col("words") >= least_words)
-            .select(F.col("doc").alias(id_col), "start", "length", "words", "first_id", "kept"))
+    found = windows(docs, least_words, id_col, text_col)
+    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last"))
+                .filter(F.col("first.doc") != F.col("last"))
+                .select("digest", F.col("first.doc").alias("first_id"), F.col("first.start").alias("there")))
+    parts = (found.join(repeated, "digest").dropDuplicates(["doc", "start"])
+             .withColumn("shift", F.col("start") - F.col("there")))
+    # Windows with the same shift stand in the first document as they do here.
+    same = ["doc", "first_id", "shift"]
+    order = Window.partitionBy(*same).orderBy("start")
+    new = F.coalesce(F.lag("end").over(order) < F.col("start"), F.lit(True))
+    parts = parts.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order))
+    return (parts.groupBy(*same, "passage").agg(
+                F.min("start").alias("start"), F.max("end").alias("end"),
+                (F.max("words_to_end") - F.min("words_before")).alias("words"))
+            .select(F.col("doc").alias(id_col), "start", (F.col("end") - F.col("start")).alias("length"), "words", "first_id",
+                    (F.col("doc") == F.col("first_id")).alias("kept")))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all their columns, and their texts without the ``passages`` that aren't kept; other texts as they are."""
-    cuts = (passages.filter("not kept").groupBy(F.col(id_col).alias("_doc"))
-            .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_cuts")))
+    """``docs`` with all their columns, and their texts without the ``passages`` that aren't kept; other texts as they are.
+
+    Where a passage that is kept overlaps one that isn't, the text stays, so that each passage stays whole somewhere.
+    """
+    cuts = (passages.groupBy(F.col(id_col).alias("_doc"))
+            .agg(F.sort_array(F.collect_set(F.struct("kept", "start", "length"))).alias("_cuts"))
+            .filter("not _cuts[0].kept"))
     own, names = docs.columns, [*docs.columns, "_cuts"]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(text_col).to_pylist()
         for k, ranges in enumerate(batch.column("_cuts").to_pylist()):
             if ranges and texts[k]:
-                raw, kept, at = texts[k].encode(), [], 0
-                for cut in ranges:
-                    kept.append(raw[at:cut["start"]])
-                    at = cut["start"] + cut["length"]
-                texts[k] = b"".join([*kept, raw[at:]]).decode()
+                raw = np.frombuffer(texts[k].encode(), np.uint8)
+                stays = np.ones(len(raw), bool)
+                for cut in ranges:  # those that are kept come last
+                    stays[cut["start"]:cut["start"] + cut["length"]] = cut["kept"]
+                texts[k] = raw[stays].tobytes().decode()
         return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in own], own)
 
     joined = docs.join(cuts, F.col(id_col) == F.col("_doc"), "left").select(*names)

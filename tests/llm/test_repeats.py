@@ -44,6 +44,23 @@ def test_all_planted_passages_and_nothing_else(spark):
             assert x == text[k]
 
 
+def test_first_document_has_the_whole_passage(spark):
+    pick = random.Random(8)
+
+    def text(n):
+        return " ".join("".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(n))
+
+    phrases = [text(16) for _ in range(8)]  # too short for passages of their own
+    passage = " ".join(f"{text(20)} {phrase}" for phrase in phrases)
+    rows = [(k, f"{text(30)} {phrase} {text(30)}") for k, phrase in enumerate(phrases)]
+    rows += [(20, " ".join(phrases)), (31, f"{text(30)} {passage} {text(30)}"), (32, f"{text(40)} {passage} {text(9)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert {(x.doc_id, x.first_id, x.kept) for x in found.collect()} == {(31, 31, True), (32, 31, False)}
+    cleaned = {x.doc_id: x.text for x in without_passages(docs, found).collect()}
+    assert [k for k, x in rows if cleaned[k] != x] == [32]
+
+
 def test_chunks_are_whole_and_resist_shifts():
     clean, holders, _ = planted()
     texts = ["", "a", "x" * 5000, "語" * 5000, " " * 2000, *clean.values(), *(x for _, x in holders.values()), None]
