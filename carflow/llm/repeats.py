@@ -24,6 +24,10 @@ SPAN = 16  # bytes that the hash depends on
 SHORTEST, LONGEST = 16, 512  # bytes of a chunk; the last of a text may be shorter
 WORDS, CHARACTERS = 3, 16  # one in so many begins a chunk; the latter in scripts that may have no spaces
 PASSAGE = 18  # words; a passage of 50 words nearly always has more in whole chunks
+# Scripts without spaces between words, by the first two bytes of their characters, and how many characters count as a word.
+UNSPACED = [(0xE0B8, 0xE0BF, 4), (0xE180, 0xE182, 4), (0xE19E, 0xE19F, 4),  # Thai, Lao, Tibetan; Burmese; Khmer
+            (0xE2BA, 0xE9BF, 2), (0xF0A0, 0xF0B3, 2)]  # Chinese and Japanese
+QUARTERS = 4  # of a word, in which lengths are added up
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -36,8 +40,18 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return total
 
 
+def word_quarters(data: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """At the first byte of each ``word``, and of each character of scripts without spaces, the quarters of a word it counts."""
+    quarters = word.astype(np.uint8) * np.uint8(QUARTERS)
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    lead = data[at].astype(np.uint16) << np.uint16(8) | data[at + 1]
+    for first, last, characters in UNSPACED:
+        quarters[at[(lead >= first) & (lead <= last)]] = QUARTERS // characters
+    return quarters
+
+
 def chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of all ``texts`` in a row: number of the text, first byte there, length in bytes, words that begin in it."""
+    """Chunks of all ``texts`` in a row: number of the text, first byte there, length in bytes, quarters of words that begin in it."""
     data, offsets = text_buffer(texts)
     if not len(data):
         return (np.zeros(0, np.int64),) * 4
@@ -59,18 +73,18 @@ def chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         more += (data[np.minimum(more, len(data) - 1)] & 0xC0 == 0x80) & (more < len(data))
     at = np.unique(np.concatenate([at, more[more < len(data)]]))
     owner = np.searchsorted(offsets, at, "right") - 1
-    words = np.concatenate([[0], np.cumsum(word)])
+    words = np.concatenate([[0], np.cumsum(word_quarters(data, word), dtype=np.int64)])
     ends = np.append(at[1:], len(data))
     return owner, at - offsets[owner], ends - at, words[ends] - words[at]
 
 
 def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> DataFrame:
-    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, end, and the words of the text up to either."""
+    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, end, and the quarters of words up to either."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, start, length, words = chunk(batch.column(1))
         data, offsets = text_buffer(batch.column(1))
         counted = np.concatenate([[0], np.cumsum(words)])
-        after = np.searchsorted(counted, counted[:-1] + max(1, least_words))  # number of the chunk after the window
+        after = np.searchsorted(counted, counted[:-1] + max(1, QUARTERS * least_words))  # number of the chunk after the window
         begin = np.flatnonzero(after <= np.searchsorted(owner, owner, "right"))  # others would go on in the next text
         after, earlier = after[begin], counted[np.searchsorted(owner, owner[begin])]  # the latter in other texts
         owner, start, end = owner[begin], start[begin], start[after - 1] + length[after - 1]
@@ -79,11 +93,11 @@ def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> Da
                                zip((text + start).tolist(), (text + end).tolist(), strict=True)), np.uint64, len(begin))
         numbers = [pa.array(x, pa.int32()) for x in (start, end, counted[begin] - earlier, counted[after] - earlier)]
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(digests.view(np.int64)), *numbers],
-                                          ["doc", "digest", "start", "end", "words_before", "words_to_end"])
+                                          ["doc", "digest", "start", "end", "before", "to_end"])
 
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     return map_batches(rows, run, f"doc {docs.schema[id_col].dataType.simpleString()}, digest long, "
-                                  "start int, end int, words_before int, words_to_end int")
+                                  "start int, end int, before int, to_end int")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str = "doc_id",
@@ -96,7 +110,8 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str =
     documents, passages overlap.  Passages with fewer than ``least_words`` in
     whole chunks are left alone, and so is what repeats within one document
     only.  Rows without an id or a text have no passages; rows with the same id
-    count as one document.
+    count as one document.  In scripts without spaces 2 or 4 characters count as
+    a word.
     """
     found = windows(docs, least_words, id_col, text_col)
     repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last"))
@@ -111,7 +126,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str =
     parts = parts.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order))
     return (parts.groupBy(*same, "passage").agg(
                 F.min("start").alias("start"), F.max("end").alias("end"),
-                (F.max("words_to_end") - F.min("words_before")).alias("words"))
+                F.floor((F.max("to_end") - F.min("before")) / QUARTERS).cast("int").alias("words"))
             .select(F.col("doc").alias(id_col), "start", (F.col("end") - F.col("start")).alias("length"), "words", "first_id",
                     (F.col("doc") == F.col("first_id")).alias("kept")))
 

@@ -61,6 +61,22 @@ def test_first_document_has_the_whole_passage(spark):
     assert [k for k, x in rows if cleaned[k] != x] == [32]
 
 
+def test_passages_in_scripts_without_spaces(spark):
+    pick, rows = random.Random(3), []
+    for k, (first, last) in enumerate([(0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x1780, 0x17A2)]):
+        def text(n, first=first, last=last):
+            return "".join(chr(pick.randint(first, last)) for _ in range(n))
+
+        passage, phrase = text(300), text(30)
+        rows += [(10 * k + n, text(80) + passage + text(70 + n)) for n in range(2)]
+        rows += [(10 * k + n, text(80) + phrase + text(70)) for n in (2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert {(x.doc_id, x.first_id) for x in found.collect()} == {(10 * k + n, 10 * k) for k in range(4) for n in range(2)}
+    lengths = {x.doc_id: len(x.text) for x in without_passages(docs, found).collect()}
+    assert all(lengths[k] < len(x) - 150 if k % 10 == 1 else lengths[k] == len(x) for k, x in rows)
+
+
 def test_chunks_are_whole_and_resist_shifts():
     clean, holders, _ = planted()
     texts = ["", "a", "x" * 5000, "語" * 5000, " " * 2000, *clean.values(), *(x for _, x in holders.values()), None]
