@@ -1,11 +1,13 @@
-"""Near-duplicate vectors by spherical-cap filters.
+"""Near-duplicate vectors by the directions nearest to them.
 
-A filter is a direction; a vector belongs to it if their cosine exceeds a
-threshold.  Similar vectors share filters, unrelated ones seldom do.  The
-directions are a product code: each is put together from one codeword for
-either half of the dimensions, so that a vector finds all its filters among
-millions by sorting two short lists of scores.  Vectors are joined on filters,
-and each pair is verified by exact cosine in the first filter it shares.
+A filter is a direction; a vector belongs to those nearest to it.  Similar
+vectors share filters, unrelated ones seldom do.  The directions are product
+codes: each is put together from one codeword for either half of the
+dimensions, so that a vector finds its filters among millions by sorting two
+short lists of scores.  There are several codes, and each turns the vectors in
+its own way first, so that a pair that one misses is found by another, even if
+few dimensions hold most of the length.  Vectors are joined on filters, and each
+pair is verified by exact cosine in the first filter it shares.
 
 Equal vectors are compared once.  A filter with many vectors is split into
 parts, and each pair of parts is compared in a task of its own.
@@ -24,40 +26,53 @@ from carflow.llm.tables import groups, materialize, pair_parts, smallest_linked
 from carflow.llm.vectors import matrix, usable
 from carflow.operators.graph import connected_components
 
-FILTERS = 40  # that a vector belongs to on average
+CODES = 4
+NEAREST = 10  # filters of each code that a vector belongs to
 PART = 1000  # vectors of a filter that are compared at once, on average
 
 
 class ProductCode:
-    """Filter directions for vectors of ``size`` dimensions, and the threshold that gives FILTERS on average."""
+    """The square of ``words`` filter directions for vectors of ``size`` dimensions; each ``number`` gives other ones."""
 
-    def __init__(self, size: int, words: int):
-        pick = np.random.default_rng(size)
-        self.half = (size + 1) // 2
+    def __init__(self, size: int, words: int, number: int):
+        pick = np.random.default_rng([size, number])
+        self.words, self.first, self.half = words, number * words ** 2, (size + 1) // 2
+        self.turn = np.linalg.qr(pick.normal(size=(size, size)))[0]
         self.codes = [pick.normal(size=(words, n)) for n in (self.half, size - self.half)]
         for code in self.codes:
-            code /= np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-300) * np.sqrt(2)
-        # The share of the sphere within a cap, by adding up its slices.
-        cosine = np.linspace(1, -1, 20_001)
-        slices = np.maximum(1 - cosine ** 2, 0) ** ((size - 3) / 2) if size > 2 else np.ones_like(cosine)
-        share = np.cumsum(slices) / slices.sum()
-        self.threshold = cosine[np.searchsorted(share, min(1, FILTERS / words ** 2))]
-
-    def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The numbers of all filters of each vector, ascending; one that exceeds none gets the nearest."""
-        left, right = (x @ code.T for x, code in
-                       zip((vectors[:, :self.half], vectors[:, self.half:]), self.codes, strict=True))
-        by_left, by_right = np.argsort(-left, 1), np.argsort(-right, 1)
-        found = []
-        for a, b, i, j in zip(left, right, by_left, by_right, strict=True):
-            a, b = a[i], b[j]
-            a = a[:max(1, np.searchsorted(-a, b[0] - self.threshold, "right"))]  # others exceed with no partner
-            n = np.searchsorted(-b, a - self.threshold, "right")
-            n[0] = max(n[0], 1)
-            first = np.repeat(i[:len(a)], n)
-            second = j[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-            found.append(np.sort(first.astype(np.int64) * len(b) + second))
-        return found
+            code /= np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-300)
+        # Places in the two sorted lists whose sum can be among the largest.
+        self.pairs = np.array([(i, j) for i in range(NEAREST) for j in range(NEAREST) if (i + 1) * (j + 1) <= NEAREST]).T
+
+    def decode(self, vectors: np.ndarray) -> np.ndarray:
+        """The numbers of the NEAREST filters of each vector."""
+        turned, total, number = vectors @ self.turn, 0, self.first
+        for x, code, places, factor in zip((turned[:, :self.half], turned[:, self.half:]), self.codes, self.pairs,
+                                           (self.words, 1), strict=True):
+            scores = x @ code.T
+            best = np.argpartition(-scores, NEAREST - 1, 1)[:, :NEAREST]
+            scores = np.take_along_axis(scores, best, 1)
+            order = np.argsort(-scores, 1)[:, places]
+            total = total + np.take_along_axis(scores, order, 1)
+            number = number + factor * np.take_along_axis(best, order, 1)
+        return np.take_along_axis(number, np.argpartition(-total, NEAREST - 1, 1)[:, :NEAREST], 1)
+
+
+def most_words(size: int, cosine: float) -> int:
+    """Words of a code whose filters aren't closer together than vectors that link, as they would be in few dimensions."""
+    if size < 3:
+        return NEAREST
+    at = np.linspace(-1, 1, 20_001)
+    slices = np.maximum(1 - at ** 2, 0) ** ((size - 3) / 2)  # of the sphere
+    share = slices[at >= cosine].sum() / slices.sum()
+    return max(NEAREST, int(np.sqrt(1 / max(share, 1e-30))))
+
+
+def filters_of(vectors: np.ndarray, codes: list[ProductCode]) -> np.ndarray:
+    """The numbers of all filters of each vector."""
+    step = max(1, (1 << 21) // codes[0].words)  # vectors at once, so that their scores stay small
+    return np.concatenate([np.hstack([code.decode(vectors[k:k + step]) for code in codes])
+                           for k in range(0, len(vectors), step)])
 
 
 def linked(vectors: np.ndarray, filters: pa.ListArray, own: int, part: np.ndarray, cosine: float) -> np.ndarray:
@@ -91,18 +106,19 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98, id_col: str =
                                F.col(vector_col).cast("array<double>")).alias("v"))
     distinct = (rows.dropna(subset=["v"]).groupBy("label", "v")
                 .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    # The code has the square of its words as filters; with many times the vectors, most of them hold one at most.
-    words = max(64, int(np.sqrt(table.count() * 16)))
+    # A code has the square of its words as filters; with a few times the vectors, most of them hold one at most.
+    words = max(64, int(np.sqrt(table.count() * 16 / CODES)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: dict[int, ProductCode] = {}
+        codes: dict[int, list[ProductCode]] = {}
         for batch in batches:
             vectors, filters = batch.column("v"), [None] * batch.num_rows
             sizes = vectors.value_lengths().to_numpy()
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
-                code = codes.setdefault(size, ProductCode(size, words))
-                for k, own in zip(at, code.decode(matrix(vectors.take(pa.array(at)))), strict=True):
+                if size not in codes:
+                    codes[size] = [ProductCode(size, min(words, most_words(size, cosine)), number) for number in range(CODES)]
+                for k, own in zip(at, filters_of(matrix(vectors.take(pa.array(at))), codes[size]), strict=True):
                     filters[k] = own
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(filters, pa.list_(pa.int64()))],
                                              [*batch.schema.names, "filters"])

@@ -38,6 +38,19 @@ def test_links_and_components_equal_brute_force(spark):
         assert x.kept == (x.vec_id == x.component_id)
 
 
+def test_separate_pairs_just_within_the_cosine(spark):
+    pick, pairs, rows = np.random.default_rng(6), 1500, []
+    for label, weights in enumerate([np.ones(64), np.repeat([1, 1 / 3], 32)]):  # in the latter, half the dimensions hold most
+        a, b = pick.normal(size=(2, pairs, 64)) * weights
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b /= np.linalg.norm(b, axis=1, keepdims=True)
+        for k, pair in enumerate(zip(a, 0.981 * a + np.sqrt(1 - 0.981 ** 2) * b, strict=True)):
+            rows += [(10_000 * label + 2 * k + n, v.tolist(), label, "") for n, v in enumerate(pair)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).filter("n_links > 0 and not kept").groupBy("component_id").count()
+    assert found.count() >= 0.999 * 2 * pairs
+
+
 def test_nearest_equal_brute_force(spark):
     table, vectors = rows()
     data = spark.createDataFrame(table, SCHEMA)
