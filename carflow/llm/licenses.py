@@ -35,9 +35,42 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met"),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at https://www.eclipse.org/legal/epl-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
+GNU = [("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"), ("LGPL-2.1", "Lesser ", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser ", "3", "29 June 2007"), ("AGPL-3.0", "Affero ", "3", "19 November 2007")]
+for _name, _kind, _version, _date in GNU:
+    TEMPLATES += [
+        (_name, f"Licensed under the GNU {_kind}General Public License, version {_version}."),
+        (_name, f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {_kind}General "
+                f"Public License as published by the Free Software Foundation; either version {_version} of the License, or (at "
+                "your option) any later version."),
+        (_name, f"GNU {_kind}General Public License Version {_version}, {_date} Copyright (C) Free Software Foundation, Inc. Everyone is "
+                "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.")]
+TEMPLATES = list(dict.fromkeys(TEMPLATES))
+# What a notice must say, in small letters and with single spaces for all else, to be of a licence whose words others share.
+TELLING = {
+    "GPL-2.0": r"(?<!lesser |library |affero )general public license.*?\b(version |v)2\b(?! 1\b)",
+    "GPL-3.0": r"(?<!lesser |library |affero )general public license.*?\b(version |v)3\b",
+    "LGPL-2.1": r"lesser general public license.*?\b(version |v)2 1\b",
+    "LGPL-3.0": r"lesser general public license.*?\b(version |v)3\b",
+    "AGPL-3.0": r"affero general public license.*?\b(version |v)3\b",
+    "BSD-2-Clause": r"bsd 2 clause|^(?!.*(neither the name|endorse or promote|bsd 3 clause)).*redistribution and use",
+    "BSD-3-Clause": r"bsd 3 clause|redistribution and use.*(neither the name|endorse or promote)",
+}
 NOTICE = r"(?i)licen[cs]e|public domain|permission is hereby|redistribut"  # lines that a notice begins with
 LINES = 6  # of a notice
+CLAUSES = 30  # lines in which the telling clause follows
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 LEAST = 0.7  # cosine
 UNKNOWN = 1.0  # weight of a word that no template has
@@ -52,6 +85,12 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda x: x != "")
 
 
+def _ruled_out(text: Column) -> Column:
+    """The licences whose telling words ``text`` lacks."""
+    plain = F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")
+    return F.array_compact(F.array(*(F.when(~plain.rlike(words), F.lit(name)) for name, words in TELLING.items())))
+
+
 def _weights(texts: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, word, tf) of each text, tf growing with the logarithm of how often the word comes."""
     words = texts.select(*keys, F.explode(_words(F.col("text"))).alias("word"))
@@ -63,7 +102,10 @@ def _length(weights: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def notice_licenses(texts: DataFrame, templates: DataFrame, least: float = LEAST) -> DataFrame:
-    """(path, license, score) of the best template for each (path, unit, text), by the path's best unit."""
+    """(path, license, score) of the best template for each (path, unit, text, others), by the path's best unit.
+
+    ``others`` are licences that the unit can't have.
+    """
     known = _weights(templates.withColumn("template", F.xxhash64("license", "text")), ["license", "template"])
     n_templates = templates.count()
     idf = known.groupBy("word").agg(F.log(1 + n_templates / F.count(F.lit(1))).alias("idf"))
@@ -76,7 +118,8 @@ def notice_licenses(texts: DataFrame, templates: DataFrame, least: float = LEAST
         "w", F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN)))
     scores = (own.join(F.broadcast(known), "word").groupBy(*unit, "license", "template")
               .agg(F.sum(F.col("w") * F.col("known")).alias("dot")).join(_length(own, unit), unit)
-              .withColumn("score", F.col("dot") / F.col("length")).filter(F.col("score") >= least))
+              .withColumn("score", F.col("dot") / F.col("length")).filter(F.col("score") >= least)
+              .join(texts.select(*unit, "others"), unit).filter(~F.array_contains("others", F.col("license"))))
     best = F.max(F.struct("score", "license"))
     return scores.groupBy("path").agg(best.alias("best")).select("path", "best.license", "best.score")
 
@@ -94,11 +137,18 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least: f
     is_licence = F.col("path").rlike(LICENCE_FILE)
     lines = F.split("text", r"\r\n|[\r\n]")
     # A notice is a line, or that and the next ones; a licence file is one as a whole too.
-    notices = F.flatten(F.filter(F.transform(lines, lambda x, k: F.when(
-        x.rlike(NOTICE), F.array(x, F.array_join(F.slice(lines, k + 1, LINES), " ")))), lambda x: x.isNotNull()))
+    def following(k: Column, n: int) -> Column:
+        return F.array_join(F.slice(lines, k + 1, n), " ")
+
+    def unit(text: Column, clauses: Column) -> Column:
+        return F.struct(text.alias("text"), _ruled_out(clauses).alias("others"))
+
+    notices = F.flatten(F.filter(F.transform(lines, lambda x, k: F.when(x.rlike(NOTICE), F.array(
+        unit(x, following(k, CLAUSES)), unit(following(k, LINES), following(k, CLAUSES))))), lambda x: x.isNotNull()))
     some = files.filter(F.col("text").rlike(NOTICE) | is_licence)
-    units = some.select("path", F.explode(F.array_distinct(F.concat(notices, F.when(is_licence, F.array("text")).otherwise(
-        F.array().cast("array<string>"))))).alias("text")).withColumn("unit", F.xxhash64("text")).dropna()
+    whole = F.filter(F.array(unit(F.col("text"), F.col("text"))), lambda x: is_licence & x["text"].isNotNull())
+    units = (some.select("path", F.inline(F.array_distinct(F.concat(notices, whole)))).dropna(subset=["text"])
+             .withColumn("unit", F.xxhash64("text", "others")))
     found = notice_licenses(units.distinct(), templates, least)
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")

@@ -45,3 +45,17 @@ def test_licence_file_at_the_top_and_no_files(spark):
     files = spark.createDataFrame([("LICENSE", "Released under the MIT License."), ("x/y.py", CODE)], "path string, text string")
     assert {r.license for r in scan_licenses(files).collect()} == {"MIT"}
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_licences_that_share_their_words(spark):
+    gnu = ("This {0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1}General Public\n"
+           "License as published by the Free Software Foundation; either\nversion {2} of the License, or (at your option) any later version.\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions "
+           "and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of "
+           "conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n")
+    third = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products.\n"
+    texts = {"GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3), "LGPL-2.1": gnu.format("library", "Lesser ", 2.1),
+             "LGPL-3.0": gnu.format("library", "Lesser ", 3), "AGPL-3.0": gnu.format("program", "Affero ", 3), "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + third}
+    files = spark.createDataFrame([(f"{k}/{name}", x) for k, x in texts.items() for name in ("a.c", "LICENSE")], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{k}/{name}": k for k in texts for name in ("a.c", "LICENSE")}
