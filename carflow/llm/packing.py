@@ -45,7 +45,7 @@ def _best_fit(counts: np.ndarray, room: int) -> list[int]:
 
 
 def _undominated(counts: np.ndarray, room: int) -> list[list[int]]:
-    """Fillings of ``room``, the least waste first.
+    """Some fillings of ``room``, the least waste first: at most FILLINGS, one for each of the 64 longest first pieces.
 
     A piece that fills the room alone dominates all else.  A filling is
     dominated if another piece would still fit, or if one of its pieces could
