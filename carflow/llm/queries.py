@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from carflow.llm.bpe import encode_texts
 from carflow.llm.language import LanguageModel, fit_languages, identify_languages
+from carflow.llm.manifest import audit, row_digest
 from carflow.llm.near_vectors import near_duplicate_vectors
 from carflow.llm.neighbours import nearest
 from carflow.llm.packing import pack_documents
+from carflow.llm.page_text import main_text
 from carflow.llm.quality import QualityModel, fit_quality, sample_labels, score_quality
 from carflow.llm.repeats import repeated_passages
+from carflow.llm.search import rank_documents
 from carflow.llm.shingle_join import similar_documents
 from carflow.llm.tables import read
 from carflow.llm.warc import archive, read_pages
@@ -94,3 +97,28 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages, written to web archives, found again by the archives' index and read back."""
     pages = read(spark, tables_dir, "pages")
     return read_pages(pages, archive(pages))
+
+
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proofs that all documents belong to the corpus, put to the test with changed ones.
+
+    Where 7 divides the CRC-32 of a document's id, its number of characters is
+    changed by one before the check, which must then fail.
+    """
+    docs = read(spark, tables_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0,
+                     row_digest(["doc_id", "source", "lang", F.col("n_chars") + 1, "text"]))
+    rows = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("id"),
+                       row_digest(["doc_id", "source", "lang", "n_chars", "text"]).alias("leaf"), changed.alias("claim"))
+    return audit(rows).select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+                              F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    return main_text(read(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
