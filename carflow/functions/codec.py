@@ -65,12 +65,14 @@ def inspect_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     filters on ``reason`` then stay above it instead of being pushed down
     and re-evaluating the per-field checks inside the filter.
     """
-    # The parser stops at the end of the first value, so the value is put into an
-    # object whose last field is only reached if nothing else follows the value.
-    text = F.concat(F.lit('{"m":'), F.col(value_col).cast("string"), F.lit(',"end":0}'))
-    whole = F.when(F.expr(f"is_valid_utf8(CAST(`{value_col}` AS STRING))"), F.try_parse_json(text))
-    parsed = df.withColumn("_w", whole).withColumn("_v", F.when(
-        F.try_variant_get("_w", "$.end", "int") == 0, F.variant_get("_w", "$.m", "variant")))
+    # The parser stops at the end of the first value.  So the value is put into an object and into a list whose
+    # last items are only reached if nothing else follows it; no other text can go on like both.
+    text = F.col(value_col).cast("string")
+    whole = F.expr(f"is_valid_utf8(CAST(`{value_col}` AS STRING))")
+    parsed = df.withColumn("_w", F.when(whole, F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit(',"end":0}')))))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get("_w", "$.end", "int") == 0) & (F.try_variant_get(listed, "$[1]", "int") == 0)
+    parsed = parsed.withColumn("_v", F.when(alone, F.variant_get("_w", "$.m", "variant")))
     v = F.col("_v")
     # Each field's value and JSON type are computed once, in their own projections.
     items = parsed.select(*df.columns, F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

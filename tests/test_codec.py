@@ -53,3 +53,11 @@ def test_bad_records_get_the_first_reason(spark):
     assert out[10] == ("wrong_type", "id")
     assert out[11] == (None, None)
     assert out[12] == ("not_json", None)
+
+
+def test_text_after_the_object_is_no_listing(spark):
+    good = listings_frame(spark).limit(1).select(listing_json().alias("v")).first().v
+    tails = [', "x": 1', ',"end":0}junk', ",0]junk", "}", "]", ",{}", " x", "," + good]
+    found = _classify(spark, [good + " \n", *(good + tail for tail in tails)])
+    assert found.pop(0) == (None, None)
+    assert set(found.values()) == {("not_json", None)}
