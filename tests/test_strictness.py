@@ -85,7 +85,7 @@ def test_a_failed_read_never_empties_a_table(spark, tmp_path):
         return spark.createDataFrame([(k, 1)], "k string, n bigint")
 
     assert table.merge("one", row("a"), lambda a, b: a.union(b))
-    for file in (tmp_path / "t" / "ledger").glob("part-*"):
+    for file in (tmp_path / "t" / "merges").glob("*/part-*"):
         file.write_bytes(b"not parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.merge("two", row("b"), lambda a, b: a.union(b))
