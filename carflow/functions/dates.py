@@ -1,4 +1,4 @@
-"""Parsing the free-form posting date of a listing.
+"""Dates of messages, and parsing the free-form posting date of a listing.
 
 The service never parsed ``addDate``; exports hold three shapes.  After
 trimming blanks a text must match one shape exactly and name a valid calendar
@@ -18,6 +18,11 @@ DATE_SHAPES: list[tuple[str, str, str]] = [
 ]
 
 
+def utc_day(timestamp: Column | str = "timestamp") -> Column:
+    """The UTC date of a timestamp, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def trimmed(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, r"^\s+|\s+$", "")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carflow.functions.text import utf8
 from carflow.operators.prefix import Measure, running_aggregates
 from carflow.sources.logs import distinct_records
-from carflow.sources.schema import MIN_MAX_COST, TOTAL_COST
+from carflow.sources.schema import MIN_MAX_COST, TOTAL_COST, YEAR_COST
 
 CHANGELOG_TOPICS = [TOTAL_COST, MIN_MAX_COST]
 
@@ -32,7 +32,8 @@ def changelog_records(cost_records: DataFrame) -> DataFrame:
 
 LATEST_COST_SCHEMA = "topic string, partition int, key string, value string, offset bigint"
 POSITION_SCHEMA = ("group_id string, topic string, partition int, committed_offset bigint, "
-                   "committed_at timestamp, n_commits bigint, moved_back boolean")
+                   "committed_at timestamp, n_commits bigint, moved_back boolean, first_at timestamp, first_offset bigint")
+READER = ["group_id", "topic", "partition"]
 
 
 def latest_cost_records(records: DataFrame) -> DataFrame:
@@ -55,23 +56,17 @@ def latest_cost_records_typed(rows: DataFrame) -> DataFrame:
 
 
 def combine_positions(current: DataFrame, increment: DataFrame) -> DataFrame:
-    """Upsert positions: per reader partition the row of the newest commit wins."""
-    both = current.unionByName(increment)
-    key = ["group_id", "topic", "partition"]
-    cols = ["committed_offset", "committed_at", "n_commits", "moved_back"]
-    latest = both.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct("committed_at", "committed_offset"))
-                                    .alias("_r"))
-    return latest.select(*key, *[F.col("_r." + c).alias(c) for c in cols])
-
-
-def latest_cost_per_key(cost_records: DataFrame) -> DataFrame:
-    """Current value of every changelog key; a null current value deletes the key."""
-    rec = changelog_records(cost_records).select(
-        "topic", "partition", utf8("key").alias("key"), utf8("value").alias("value"), "offset")
-    latest = (rec.groupBy("topic", "partition", "key")
-              .agg(F.max_by(F.struct("value", "offset"), F.col("offset")).alias("_c")))
-    return (latest.select("topic", "partition", "key", "_c.value", "_c.offset")
-            .filter(F.col("value").isNotNull()))
+    """Positions of two pieces of the commit history, one of them later than the other, as of the whole."""
+    piece = F.struct("committed_at", "committed_offset", "first_at", "first_offset", "n_commits", "moved_back")
+    both = (current.unionByName(increment).groupBy(*READER).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+            .select(*READER, F.element_at("pieces", 1).alias("old"), F.element_at("pieces", -1).alias("new"),
+                    (F.size("pieces") > 1).alias("two")))
+    return both.select(
+        *READER, "new.committed_offset", "new.committed_at",
+        (F.col("new.n_commits") + F.when(F.col("two"), F.col("old.n_commits")).otherwise(0)).alias("n_commits"),
+        (F.col("new.moved_back") | F.col("old.moved_back")
+         | F.col("two") & (F.col("new.first_offset") < F.col("old.committed_offset"))).alias("moved_back"),
+        "old.first_at", "old.first_offset")
 
 
 def parsed_cost_values(cost_records: DataFrame) -> DataFrame:
@@ -151,24 +146,23 @@ def log_integrity_report(*logs: DataFrame, chunks: int | None = None) -> DataFra
 
 
 def reader_positions(commits: DataFrame, chunks: int | None = None) -> DataFrame:
-    """Each reader's current committed position per partition, from the commit history.
+    """Each reader's current committed position per partition, from the commit history, and its first commit.
 
     ``moved_back`` compares each commit with the one before it in
     (committed_at, committed_offset) order, using the chunked prefix scan so a
     long history of one reader partition is not one task.
     """
-    distinct = commits.select("group_id", "topic", "partition", "committed_offset", "committed_at").distinct()
-    key = ["group_id", "topic", "partition"]
+    distinct = commits.select(*READER, "committed_offset", "committed_at").distinct()
     timed = distinct.withColumn("_at", F.unix_micros("committed_at"))
-    prev = running_aggregates(timed, key, "_at", [Measure("_prev", "last", "committed_offset")],
+    prev = running_aggregates(timed, READER, "_at", [Measure("_prev", "last", "committed_offset")],
                               inclusive=False, chunks=chunks, tiebreak=("committed_offset",))
     moved = prev.withColumn("_back", F.col("committed_offset") < F.col("_prev"))
-    return (moved.groupBy(*key)
-            .agg(F.max_by(F.struct("committed_offset", "committed_at"),
-                          F.struct("committed_at", "committed_offset")).alias("_cur"),
-                 F.count(F.lit(1)).alias("n_commits"),
+    commit = F.struct("committed_at", "committed_offset")
+    return (moved.groupBy(*READER)
+            .agg(F.max(commit).alias("_cur"), F.min(commit).alias("_first"), F.count(F.lit(1)).alias("n_commits"),
                  F.coalesce(F.max("_back"), F.lit(False)).alias("moved_back"))
-            .select(*key, "_cur.committed_offset", "_cur.committed_at", "n_commits", "moved_back"))
+            .select(*READER, "_cur.committed_offset", "_cur.committed_at", "n_commits", "moved_back",
+                    F.col("_first.committed_at").alias("first_at"), F.col("_first.committed_offset").alias("first_offset")))
 
 
 def partition_ends(*logs: DataFrame) -> DataFrame:
@@ -233,3 +227,24 @@ def reader_catch_up_time(commits: DataFrame, *logs: DataFrame, chunks: int | Non
         F.count("_passed").alias("n_passed"), F.count_if(F.col("_passed").isNull()).alias("n_waiting"),
         (F.min(taken) / 1e6).alias("min_seconds"), (F.avg(taken) / 1e6).alias("avg_seconds"),
         (F.max(taken) / 1e6).alias("max_seconds"))
+
+
+def reconcile_results(published: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare published results with expected ones by topic and key, to find lost, doubled or outdated ones.
+
+    ``published`` (topic, partition, key, published) has a row for each log
+    partition that holds the key, ``expected`` (topic, key, expected) one per key.
+    """
+    status = (F.when(F.col("published").isNull(), "missing").when(F.col("expected").isNull(), "unexpected")
+              .when(F.col("published") == F.col("expected"), "equal").otherwise("differs"))
+    return (published.join(expected, ["topic", "key"], "full_outer")
+            .select("topic", "partition", "key", "expected", "published", status.alias("status")))
+
+
+def published_results(cost_records: DataFrame) -> DataFrame:
+    """What the result logs say now: the current value of each changelog key, and the number of year costs per year."""
+    current = latest_cost_records(changelog_records(cost_records)).filter("value is not null").select(
+        "topic", "partition", "key", F.col("value").alias("published"))
+    facts = distinct_records(cost_records.filter(F.col("topic") == YEAR_COST)).groupBy("topic", utf8("key").alias("key")).agg(
+        F.count(F.lit(1)).cast("string").alias("published"))
+    return current.unionByName(facts.withColumn("partition", F.lit(None).cast("int")))

@@ -313,7 +313,6 @@ def latest_cost_per_key(spark, tables_dir):
     work = new_work_dir(spark, "latest-cost")
     table = KeyedTable(spark, f"{work}/table", logs.LATEST_COST_SCHEMA, ["topic", "partition", "key"])
     table.merge("records", logs.latest_cost_records(records), logs.combine_latest_cost)
-    table.merge("records", logs.latest_cost_records(records), logs.combine_latest_cost)
     return table.read().filter("value IS NOT NULL").select("topic", "partition", "key", "value", "offset")
 
 
@@ -338,7 +337,7 @@ def reader_positions(spark, tables_dir):
     table = KeyedTable(spark, f"{work}/table", logs.POSITION_SCHEMA, ["group_id", "topic", "partition"])
     positions = logs.reader_positions(read_table(spark, tables_dir, COMMITS))
     table.merge("commits", positions, logs.combine_positions)
-    return table.read()
+    return table.read().drop("first_at", "first_offset")
 
 
 def reader_lag(spark, tables_dir):

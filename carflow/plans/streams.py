@@ -18,6 +18,7 @@ from carflow.sources.tables import read_if_written, read_table, stream_table
 from carflow.session import new_work_dir
 from carflow.streaming import log_streams, merges, service
 from carflow.streaming.keyed import KeyedTable
+from carflow.streaming.reading import GrowingLog, LogReader
 from carflow.streaming.sinks import latest_values, read_batches
 
 LISTINGS = "car_listings"
@@ -276,123 +277,106 @@ def scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Readers of the logs.
 
-def listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reader ``mainConsumer``: a report line per listing message, position kept in its checkpoint."""
-    work = new_work_dir(spark, "listing-report")
-    log = _publish(spark, tables_dir, work)
+def listing_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Reader ``mainConsumer``: a report line per listing message.
+
+    Like the other readers, it goes on where an earlier run with the same
+    ``work`` folder stopped, and prints only new records then.
+    """
+    work = work or new_work_dir(spark, "listing-report")
+    log = _publish_new(spark, _listings(spark, tables_dir), work)
     out, ckpt = f"{work}/reports/mainConsumer", f"{work}/checkpoints/mainConsumer"
     service.await_all([service.start_report(service.listing_report_lines(service.read_log(spark, log)), out, ckpt)])
-    # A second run reads nothing new.
-    service.await_all([service.start_report(service.listing_report_lines(service.read_log(spark, log)), out, ckpt)])
-    return read_batches(spark, f"{out}/rows").select("seq", "line")
+    return read_batches(spark, f"{out}/rows", "seq bigint, line string").select("seq", "line")
 
 
-def _cost_report(spark, tables_dir, topic: str, prefix: str) -> DataFrame:
+def _cost_report(spark, tables_dir, topic: str, prefix: str, work: str | None) -> DataFrame:
     reader = service.READERS[topic]
-    work = new_work_dir(spark, f"report-{reader}")
-    stream = (stream_table(spark, tables_dir, COST_LOG).filter(F.col("topic") == topic)
-              .dropDuplicates(["topic", "partition", "offset"]))
-    out, ckpt = f"{work}/reports/{reader}", f"{work}/checkpoints/{reader}"
-    service.await_all([service.start_report(service.cost_report_lines(stream, prefix), out, ckpt)])
-    return read_batches(spark, f"{out}/rows").select("partition", "offset", "line")
+    path = f"{work or new_work_dir(spark, f'report-{reader}')}/reports/{reader}"
+    records = stream_table(spark, tables_dir, COST_LOG).filter(F.col("topic") == topic)
+    report = LogReader(path, lambda new: service.cost_report_lines(new, prefix), text_column="line")
+    service.await_all([report.start(records)])
+    return read_batches(spark, f"{path}/rows", "partition int, offset bigint, line string").drop("batch_id")
 
 
-def year_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def year_cost_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Reader yearCostConsumer: a report line per year cost record."""
-    return _cost_report(spark, tables_dir, YEAR_COST, service.YEAR_COST_REPORT_PREFIX)
+    return _cost_report(spark, tables_dir, YEAR_COST, service.YEAR_COST_REPORT_PREFIX, work)
 
 
-def total_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def total_cost_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Reader brandTotalCostConsumer: a report line per total changelog record."""
-    return _cost_report(spark, tables_dir, TOTAL_COST, service.COST_REPORT_PREFIX)
+    return _cost_report(spark, tables_dir, TOTAL_COST, service.COST_REPORT_PREFIX, work)
 
 
-def min_max_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def min_max_cost_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Reader minMaxConsumer: a report line per min/max changelog record."""
-    return _cost_report(spark, tables_dir, MIN_MAX_COST, service.COST_REPORT_PREFIX)
+    return _cost_report(spark, tables_dir, MIN_MAX_COST, service.COST_REPORT_PREFIX, work)
 
 
 # Streams over the raw listing log.
 
-def _log_stream(spark, tables_dir):
-    return stream_table(spark, tables_dir, LISTING_LOG)
-
-
 def _validated(spark, tables_dir, work):
-    """Validate the raw listing log once; start the quarantine on the validated log."""
+    """Take what is new on the raw listing log into the work folder's validated log."""
     path = f"{work}/logs/VALIDATED"
-    service.await_all([log_streams.start_validation(_log_stream(spark, tables_dir), path,
-                                                    f"{work}/checkpoints/validation")])
-    return path
+    service.await_all([log_streams.validation(path).start(stream_table(spark, tables_dir, LISTING_LOG))])
+    return log_streams.read_validated(spark, path)
+
 
+def _with_quarantine(spark, tables_dir, work, start_main):
+    """Validate the log, then run the consumer and the quarantine on the validated log."""
+    validated = _validated(spark, tables_dir, work)
+    service.await_all([start_main(validated),
+                       log_streams.start_quarantine(validated, f"{work}/quarantine", f"{work}/checkpoints/quarantine")])
 
-def _with_quarantine(spark, tables_dir, work, start_main, runs: int = 2):
-    """Validate the log, then run the consumer and the quarantine on the validated log.
 
-    Every query is started ``runs`` times on the same checkpoints; a restart
-    resumes where the previous run stopped, so later runs find nothing new.
+def stream_year_cost_from_log(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The year cost query on the raw listing log, bad messages quarantined.
+
+    Like all queries on the raw log, it goes on where an earlier run with the
+    same ``work`` folder stopped.
     """
-    for run in range(runs):
-        validated = _validated(spark, tables_dir, work)
-        q_main = start_main(log_streams.read_validated(spark, validated))
-        q_bad = log_streams.start_quarantine(log_streams.read_validated(spark, validated), f"{work}/quarantine",
-                                             f"{work}/checkpoints/quarantine")
-        service.await_all([q_main, q_bad])
-        if run and any(p.get("numInputRows", 0) for q in (q_main, q_bad) for p in q.recentProgress):
-            raise RuntimeError("a resumed query read records it had already processed")
-
-
-def stream_year_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The year cost query on the raw listing log, bad messages quarantined."""
-    work = new_work_dir(spark, "year-cost-from-log")
+    work = work or new_work_dir(spark, "year-cost-from-log")
     out = f"{work}/logs/YEAR_COST"
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_year_cost_from_log(
         s, out, f"{work}/checkpoints/year-cost-stream"))
     return spark.read.parquet(out).select("partition", "offset", "key", "value")
 
 
-def stream_total_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_total_cost_from_log(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The total cost query on the raw listing log, bad messages quarantined."""
-    work = new_work_dir(spark, "total-cost-from-log")
+    work = work or new_work_dir(spark, "total-cost-from-log")
     out = f"{work}/logs/TOTAL_COST"
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_total_cost_from_log(
         s, out, f"{work}/checkpoints/brand-total-cost-stream"))
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
-def stream_min_max_cost_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_min_max_cost_from_log(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The min/max cost query on the raw listing log, bad messages quarantined."""
-    work = new_work_dir(spark, "min-max-from-log")
+    work = work or new_work_dir(spark, "min-max-from-log")
     out = f"{work}/logs/MIN_MAX_COST"
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_min_max_cost_from_log(
         s, out, f"{work}/checkpoints/min-max-total-stream"))
     return latest_values(read_batches(spark, out, "key string, value string"))
 
 
-def archive_listing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_listing_log(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Copy every distinct listing-log record once into a folder partitioned by UTC day."""
-    work = new_work_dir(spark, "archive")
-    out, ckpt = f"{work}/archive", f"{work}/checkpoints/archive"
-    service.await_all([log_streams.start_archive(_log_stream(spark, tables_dir), out, ckpt)])
-    # Restarting on the same checkpoint adds nothing.
-    service.await_all([log_streams.start_archive(_log_stream(spark, tables_dir), out, ckpt)])
-    return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "day")
+    path = f"{work or new_work_dir(spark, 'archive')}/archive"
+    service.await_all([log_streams.archive(path).start(stream_table(spark, tables_dir, LISTING_LOG))])
+    return spark.read.parquet(f"{path}/rows").select("partition", "offset", "key", "value", "timestamp", "day")
 
 
-def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_message_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Records, bad records and distinct keys per hour, from two continuous queries on the validated log."""
-    work = new_work_dir(spark, "hourly-counts")
+    work = work or new_work_dir(spark, "hourly-counts")
     counts, keys = f"{work}/counts", f"{work}/keys"
-    for _ in range(2):
-        # The second start resumes from the checkpoints and finds nothing new.
-        validated = _validated(spark, tables_dir, work)
-        service.await_all([
-            log_streams.start_changelog(log_streams.hourly_counts(log_streams.read_validated(spark, validated)),
-                                        counts, f"{work}/checkpoints/counts"),
-            log_streams.start_changelog(
-                log_streams.hourly_distinct_keys(log_streams.read_validated(spark, validated)),
-                keys, f"{work}/checkpoints/keys"),
-        ])
+    validated = _validated(spark, tables_dir, work)
+    service.await_all([
+        log_streams.start_changelog(log_streams.hourly_counts(validated), counts, f"{work}/checkpoints/counts"),
+        log_streams.start_changelog(log_streams.hourly_distinct_keys(validated), keys, f"{work}/checkpoints/keys"),
+    ])
     per_hour = _latest_rows(read_batches(spark, counts), ["window_start"])
     distinct = _latest_rows(read_batches(spark, keys, "window_start timestamp, n_distinct_keys bigint"),
                             ["window_start"])
@@ -401,25 +385,31 @@ def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_distinct_keys", F.lit(0)).cast("bigint").alias("n_distinct_keys")))
 
 
-def approx_hourly_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_hourly_distinct_keys(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Per hour of producer time: exact records and a HyperLogLog estimate of distinct keys, continuously."""
-    work = new_work_dir(spark, "approx-hourly")
-    out = f"{work}/out"
-    for _ in range(2):
-        # The second start resumes from the checkpoint and finds nothing new.
-        service.await_all([log_streams.start_changelog(
-            log_streams.approx_hourly_keys(_log_stream(spark, tables_dir)), out, f"{work}/checkpoint")])
-    return _latest_rows(read_batches(spark, out), ["window_start"])
+    work = work or new_work_dir(spark, "approx-hourly")
+    validated = _validated(spark, tables_dir, work)
+    service.await_all([log_streams.start_changelog(log_streams.approx_hourly_keys(validated), f"{work}/hours",
+                                                   f"{work}/checkpoints/hours")])
+    return _latest_rows(read_batches(spark, f"{work}/hours"), ["window_start"])
 
 
-def late_message_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-hour message counts under a watermark: state is bounded, records later than it are dropped."""
+def late_message_drop_counts(spark: SparkSession, tables_dir: str, deliveries: int = 4) -> DataFrame:
+    """Messages per hour under a watermark: state is bounded, and messages later than the watermark are dropped.
+
+    The log is taken in by ``deliveries`` runs as it grows, because a watermark
+    moves between micro-batches only.
+    """
     work = new_work_dir(spark, "watermarked-hourly")
-    out = f"{work}/out"
-    service.await_all([log_streams.start_changelog(
-        log_streams.watermarked_hourly_counts(_log_stream(spark, tables_dir)), out, f"{work}/checkpoint",
-        mode="append")])
-    return read_batches(spark, out, "window_start timestamp, window_end timestamp, n_records bigint").drop("batch_id")
+    log = GrowingLog(read_table(spark, tables_dir, LISTING_LOG), f"{work}/inbox")
+    validation = log_streams.validation(f"{work}/logs/VALIDATED")
+    for n in range(1, deliveries + 1):
+        log.deliver(n / deliveries)
+        service.await_all([validation.start(log.stream())])
+        counts = log_streams.watermarked_hourly_counts(log_streams.read_validated(spark, validation.path))
+        service.await_all([log_streams.start_changelog(counts, f"{work}/hours", f"{work}/checkpoints/hours")])
+    return _latest_rows(read_batches(spark, f"{work}/hours", "window_start timestamp, window_end timestamp, n_records bigint"),
+                        ["window_start"])
 
 
 def _latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -428,9 +418,9 @@ def _latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_r." + c).alias(c) for c in cols])
 
 
-def stream_current_listings_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_listings_from_log(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Upsert the good messages of the raw log into a table of the latest version per id."""
-    work = new_work_dir(spark, "current-from-log")
+    work = work or new_work_dir(spark, "current-from-log")
     table = KeyedTable(spark, f"{work}/current", log_streams.CURRENT_LISTING_SCHEMA, ["id"])
     _with_quarantine(spark, tables_dir, work, lambda s: log_streams.start_current_listings(
         s, table, f"{work}/checkpoints/current"))

@@ -8,10 +8,14 @@ one at a time; the ledger of merged file names makes a re-run a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carflow.sources.schema import FIELD_NAMES
+from carflow.functions.dates import utc_day
+from carflow.operators.prefix import Measure, running_aggregates
+from carflow.sources.schema import FIELD_NAMES, FIELD_TYPES
 from carflow.streaming.keyed import KeyedTable
 
 GROUP = ["brand", "model", "year"]
@@ -73,3 +77,70 @@ def combine_current(current: DataFrame, increment: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_r"),
                  F.sum("n_versions").cast("bigint").alias("n_versions"))
             .select("id", *[F.col("_r." + c).alias(c) for c in cols], "n_versions"))
+
+
+HISTORY_SCHEMA = ", ".join([f"`{n}` {FIELD_TYPES[n]}" for n in FIELD_NAMES]
+                           + ["version bigint", "from_seq bigint", "to_seq bigint", "n_rows bigint"])
+
+
+def combine_history(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add later arrivals to the versions of each listing; a new version closes the one before.
+
+    ``rows`` has the listing fields and seq, all above those merged before.  A
+    row with the same fields as the version that runs is a re-send and only
+    counts there.
+    """
+    fields = F.struct(*FIELD_NAMES)
+    # A running version is the first row of its listing here, and brings its number and rows along.
+    running = history.filter("to_seq is null").select("id", F.col("from_seq").alias("seq"), fields.alias("fields"), "version", "n_rows")
+    arrived = rows.select("id", "seq", fields.alias("fields"), F.lit(1).cast("bigint").alias("version"),
+                          F.lit(1).cast("bigint").alias("n_rows"))
+    text = F.sha2(F.to_json("fields", {"ignoreNullFields": "false"}), 256)
+    told = running_aggregates(running.union(arrived).withColumn("text", text), ["id"], "seq",
+                              [Measure("before", "last", "text")], inclusive=False)
+    begins = F.when(F.col("text") == F.col("before"), 0).otherwise(F.col("version"))
+    numbered = running_aggregates(told.withColumn("begins", begins).drop("version", "text", "before"), ["id"], "seq",
+                                  [Measure("version", "sum", "begins")])
+    versions = numbered.groupBy("id", "version").agg(
+        F.min_by("fields", "seq").alias("fields"), F.min("seq").alias("from_seq"), F.sum("n_rows").alias("n_rows"))
+    next_one = F.lead("from_seq").over(Window.partitionBy("id").orderBy("version"))
+    found = versions.withColumn("to_seq", next_one).select("fields.*", "version", "from_seq", "to_seq", "n_rows")
+    return history.filter("to_seq is not null").unionByName(found)
+
+
+HOUR_SCHEMA = "hour timestamp, n_records bigint, ids binary"
+SKETCH_BITS = 14  # 16 KB for an hour; the standard error of an estimate is 0.8 %
+
+
+def hour_summaries(records: DataFrame) -> DataFrame:
+    """Per UTC hour of keyed records: their number, and a HyperLogLog sketch of their keys."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return records.filter("key is not null").groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.hll_sketch_agg("key", SKETCH_BITS).alias("ids"))
+
+
+def combine_hours(current: DataFrame, increment: DataFrame) -> DataFrame:
+    return current.unionByName(increment).groupBy("hour").agg(
+        F.sum("n_records").alias("n_records"), F.hll_union_agg("ids").alias("ids"))
+
+
+def distinct_by_period(hours: DataFrame) -> DataFrame:
+    """Records and estimated distinct keys per UTC day, week (from Monday) and month, from the summaries of hours."""
+    starts = F.explode(F.array(*[F.struct(F.lit(period).alias("period"), F.trunc(utc_day("hour"), period).alias("period_start"))
+                                 if period != "day" else F.struct(F.lit("day").alias("period"), utc_day("hour").alias("period_start"))
+                                 for period in ("day", "week", "month")]))
+    return (hours.select(starts.alias("x"), "n_records", "ids").groupBy("x.period", "x.period_start")
+            .agg(F.sum("n_records").alias("n_records"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_ids")))
+
+
+class BatchMerge:
+    """``foreachBatch`` writer that merges a summary of each micro-batch into a keyed table."""
+
+    def __init__(self, table: KeyedTable, summary: Callable[[DataFrame], DataFrame],
+                 combine: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.table = table
+        self.summary = summary
+        self.combine = combine
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(f"batch-{batch_id}", self.summary(batch), self.combine)

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from carflow.plans import batch, result_sql, streams
+from carflow.__main__ import jobs
+from carflow.plans import result_sql
 from tests.support import diff, duckdb_rows, spark_rows
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "carflow", "plans", "sql")
@@ -13,14 +14,11 @@ SLOW = {"stream_restart_totals"}
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in SLOW)
 
 
-def job(name):
-    return getattr(batch, name, None) or getattr(streams, name)
-
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_result_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
-    got = spark_rows(job(name)(spark, tables))
+    got = spark_rows(jobs()[name](spark, tables))
     want = duckdb_rows(tables, result_sql(name))
     assert got == want, diff(got, want)
