@@ -9,6 +9,8 @@ checkpoint; each job returns a batch DataFrame over what it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ LISTINGS = "car_listings"
 LISTING_LOG = "listing_topic"
 COST_LOG = "cost_topic_records"
 
+UPDATES = "key string, value string"
+
 # Files per micro-batch when a stream replays a whole log.
 FILES_PER_TRIGGER = 4
 
@@ -34,16 +38,23 @@ def _listings(spark, tables_dir):
 
 
 def _publish_new(spark, listings, work):
-    """Publish the listings that the work folder's log doesn't hold yet, told by their arrival position."""
+    """Publish the export files that no earlier run on the work folder took in.
+
+    The list of files is written last.  A run that stops before that publishes
+    them again in the same place, before any query has read them.
+    """
     log = f"{work}/logs/MAIN_TOPIC"
-    published = read_if_written(spark, log, service.LISTING_LOG_SCHEMA)
-    service.publish_listings(listings.join(published.select("seq"), on="seq", how="left_anti"), log)
+    taken = read_if_written(spark, f"{work}/ingested", "source_file string, run int")
+    run = (taken.agg(F.max("run")).first()[0] or 0) + 1
+    new = listings.join(taken.select("source_file"), on="source_file", how="left_anti")
+    service.listing_messages(new).write.mode("overwrite").parquet(f"{log}/part=files-{run}")
+    new.select("source_file").distinct().write.mode("overwrite").parquet(f"{work}/ingested/run={run}")
     return log
 
 
 def _publish(spark, tables_dir, work, limit=None):
     log = f"{work}/logs/MAIN_TOPIC"
-    service.publish_listings(_listings(spark, tables_dir), log, limit=limit)
+    service.publish_listings(_listings(spark, tables_dir), f"{log}/part=export-{uuid.uuid4().hex[:12]}", limit=limit)
     return log
 
 
@@ -227,37 +238,38 @@ def _serve(spark, work):
     ])
 
 
-def _changelog(spark, work, topic):
-    return read_batches(spark, f"{work}/logs/{topic}", "key string, value string")
-
-
 def _result_logs(spark, work, after: dict[str, int] | None = None) -> DataFrame:
-    """Year costs, and the last value of each changelog key over the micro-batches ``after`` the given ones."""
-    found = spark.read.parquet(f"{work}/logs/{YEAR_COST}").select(F.lit(YEAR_COST).alias("topic"), "key", "value", "seq")
-    for topic in (TOTAL_COST, MIN_MAX_COST):
-        updates = _changelog(spark, work, topic).filter(F.col("batch_id") > (after or {}).get(topic, -1))
-        found = found.unionByName(latest_values(updates).select(
-            F.lit(topic).alias("topic"), "key", "value", F.lit(None).cast("bigint").alias("seq")))
+    """Year costs, and the last value of each changelog key, over the micro-batches ``after`` the given ones."""
+    found = None
+    for topic in (YEAR_COST, TOTAL_COST, MIN_MAX_COST):
+        rows = read_batches(spark, f"{work}/logs/{topic}", "seq bigint, key string, value string" if topic == YEAR_COST else UPDATES)
+        rows = rows.filter(F.col("batch_id") > (after or {}).get(topic, -1))
+        if topic != YEAR_COST:
+            rows = latest_values(rows).withColumn("seq", F.lit(None).cast("bigint"))
+        rows = rows.select(F.lit(topic).alias("topic"), "key", "value", "seq")
+        found = rows if found is None else found.union(rows)
     return found
 
 
 def run_service(spark: SparkSession, listings: DataFrame, work: str) -> DataFrame:
-    """One scheduled run on a work folder: ingest what is new, go on with every query and reader, stop.
+    """One scheduled run on a work folder: ingest new export files, go on with every query and reader, stop.
 
-    Returns what this run added to the three result logs: a row per new
-    listing, and the last value of each key that new listings changed.
+    Returns what the three result logs gained since the last run that got this
+    far: a row per new listing, and the last value of each changelog key that
+    new listings changed.  So a run after one that stopped half-way returns its
+    results, too.
     """
-    # A table keeps to the files that it had when it was read, so this stays the log before this run, as long
-    # as its plan isn't joined with another run's, which Spark takes for the same table: the result is written.
-    before = read_if_written(spark, f"{work}/logs/MAIN_TOPIC", service.LISTING_LOG_SCHEMA).select("seq")
-    last = {t: _changelog(spark, work, t).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-            for t in (TOTAL_COST, MIN_MAX_COST)}
+    told = read_if_written(spark, f"{work}/returned", "topic string, last int, run int")
+    before = {r.topic: r.last for r in told.groupBy("topic").agg(F.max("last").alias("last")).collect()}
     _publish_new(spark, listings, work)
     _serve(spark, work)
-    added = _result_logs(spark, work, last).join(before, on="seq", how="left_anti").select("topic", "key", "value", "seq")
     path = new_work_dir(spark, "service-run")
-    added.write.parquet(path)
-    return spark.read.schema(added.schema).parquet(path)
+    _result_logs(spark, work, before).write.parquet(path)
+    last = [(topic, read_batches(spark, f"{work}/logs/{topic}", UPDATES).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
+            for topic in (YEAR_COST, TOTAL_COST, MIN_MAX_COST)]
+    run = (told.agg(F.max("run")).first()[0] or 0) + 1
+    spark.createDataFrame(last, "topic string, last int").write.mode("overwrite").parquet(f"{work}/returned/run={run}")
+    return spark.read.parquet(path)
 
 
 def scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,13 +133,11 @@ def _trigger(writer, available_now: bool):
 def start_year_cost(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     stream = year_cost_updates(decoded(read_log(spark, log_path, max_files_per_trigger)))
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _trigger(writer, available_now).start()
+    return _start_changelog(stream, out_path, checkpoint, available_now, "append")
 
 
-def _start_changelog(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_path))
+def _start_changelog(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(BatchFolderSink(out_path))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 

@@ -1,8 +1,6 @@
 """Sinks for continuous queries.
 
-* Record streams (year cost, archives) use the Parquet file sink, which is
-  exactly-once through its own commit log in the checkpoint.
-* Changelogs (update mode) use ``foreachBatch``: each micro-batch is written
+* Results of the continuous queries use ``foreachBatch``: each micro-batch is written
   to ``batch_id=<n>`` with overwrite, so a micro-batch replayed after a crash
   replaces its own output instead of adding to it.  The current value of a
   key is the one in its highest batch.

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from carflow.plans import streams
 
 
@@ -23,3 +26,19 @@ def test_price_queries_go_on_where_they_stopped(spark, data_root, tmp_path):
     updates = spark.read.parquet(str(tmp_path / "out")).count()
     assert sorted(streams.total_cost_stream(spark, tables, str(tmp_path)).collect()) == first
     assert spark.read.parquet(str(tmp_path / "out")).count() == updates
+
+
+def test_a_run_after_a_crash_returns_what_was_published(spark, data_root, tmp_path, monkeypatch):
+    listings = spark.read.parquet(os.path.join(data_root, "sf0.001", "car_listings.parquet"))
+    half = listings.filter(F.crc32("source_file") % 2 == 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "_serve", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            streams.run_service(spark, half, str(tmp_path))
+    found = streams.run_service(spark, listings, str(tmp_path)).filter("topic = 'YEAR_COST'")
+    assert sorted(r.seq for r in found.collect()) == sorted(r.seq for r in listings.select("seq").collect())
+    assert streams.run_service(spark, listings, str(tmp_path)).count() == 0
