@@ -8,21 +8,24 @@ pairs of leaves, and then most pairs of points, are ruled out.  Longer documents
 have more groups, as the bound would else be loose.
 
 One tree over a whole corpus would be searched almost everywhere, as points of
-many dimensions have no near and far.  So there are many small trees: documents
-meet in one for each of TREES random orders of all shingles if their first
-shingles are the same.  That is so with a chance equal to their similarity, so
-that a pair with a similarity of 0.85 misses all trees once in 10^10 cases.
+many dimensions have no near and far.  So there are many small trees: each has
+two random orders of all shingles, and documents meet in it if their first
+shingles are the same in both.  That is so with a chance equal to the square of
+their similarity.  There are as many trees as it takes to miss a pair at the
+least similarity in all of them only once in 10^10 cases.
 
 Surviving pairs are only connected at first.  Each connected group is then
-verified with whole shingle sets.  The documents of a large group are split
-into parts: each part is compared within itself and with the first one, and
-after that only documents outside the largest component with all others.
+verified with whole shingle sets.  In both steps the documents of a large group
+are split into parts: each part is compared within itself and with the first
+one, and after that only documents outside the largest component with all
+others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +37,10 @@ from carflow.llm.tables import byte_buffer, groups, map_batches, materialize, pa
 from carflow.llm.words import word_hashes
 from carflow.operators.graph import connected_components
 
-TREES = 12
+MISSED = 1e-10  # share of the least similar pairs that meet in no tree
 LEAF = 16  # points
 FILLED = 8  # shingles of a group on average, or down to half as many
 PART = 500  # documents that are compared at once, on average
-ORDERS = np.random.default_rng(1).integers(1, 2**63, (2, TREES), np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -59,10 +61,24 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return found
 
 
+def random_orders(percent: int) -> np.ndarray:
+    """Numbers that put all shingles in random orders, two for each tree."""
+    trees = ceil(log(MISSED) / log(1 - (percent / 100) ** 2)) if percent < 100 else 1
+    return np.random.default_rng(1).integers(1, 2**63, (2, 2 * trees), np.uint64) | np.uint64(1)
+
+
+def tree_keys(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """For each tree: the first shingles in its two orders, as one number."""
+    first = np.full(orders.shape[1], np.iinfo(np.uint64).max)
+    for k in range(0, len(shingles), 4096):
+        first = np.minimum(first, ((shingles[k:k + 4096, None] ^ orders[0]) * orders[1]).min(0))
+    return ((first[::2] * np.uint64(0x9E3779B97F4A7C15)) ^ first[1::2]).view(np.int64)
+
+
 def group_counts(shingles: np.ndarray) -> np.ndarray:
     """How many shingles fall into each group, of which there are a power of two."""
     n_groups = 1 << max(4, int(len(shingles) // FILLED).bit_length())
-    return np.bincount((shingles & np.uint64(n_groups - 1)).astype(np.int64), minlength=n_groups).clip(max=255).astype(np.uint8)
+    return np.bincount((shingles & np.uint64(n_groups - 1)).astype(np.int64), minlength=n_groups).astype("<u2")
 
 
 def _enough(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -103,12 +119,13 @@ def _candidates(percent: int, keys: list[str]) -> Callable:
                 continue
             ids, sizes = rows["doc"].to_numpy(), rows["n"].to_numpy()
             data, offsets = byte_buffer(rows["counts"])
+            data, offsets = data.view("<u2"), offsets // 2
             widths = np.diff(offsets)
             links = np.zeros((len(ids),) * 2, bool)
             for width in np.unique(widths):
                 # Documents of similar size have as many groups or twice as many, which are then added in pairs.
                 at = np.flatnonzero((widths == width) | (widths == 2 * width))
-                points = np.stack([data[offsets[k]:offsets[k + 1]].reshape(-1, width).sum(0, dtype=np.uint16) for k in at])
+                points = np.stack([data[offsets[k]:offsets[k + 1]].reshape(-1, width).sum(0, dtype=np.uint32) for k in at])
                 links[np.ix_(at, at)] |= tree_join(points, sizes[at], percent)
             yield _ties(ids, links, rows["part"].to_numpy())
 
@@ -148,11 +165,10 @@ def _part(count: Column) -> Column:
     return F.pmod(F.xxhash64("doc"), count)
 
 
-def _connected(rows: DataFrame, keys: list[str], check: Callable, at_once: bool = False) -> DataFrame:
+def _connected(rows: DataFrame, keys: list[str], check: Callable) -> DataFrame:
     """(node, component) of the documents that ``check`` links within the groups of ``rows`` with equal ``keys``.
 
-    ``rows`` is read more than once.  With ``at_once`` all parts of a large
-    group are compared at once, which suits a quick check.
+    ``rows`` is read more than once.
     """
     met = [*keys, "a", "b"]
 
@@ -161,10 +177,8 @@ def _connected(rows: DataFrame, keys: list[str], check: Callable, at_once: bool
 
     parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     dealt = rows.join(parts, keys).withColumn("part", _part(F.col("parts")))
-    first = materialize(ties(dealt.withColumn("meet_all", F.col("parts") if at_once else F.lit(1))), "ties")
+    first = materialize(ties(dealt.withColumn("meet_all", F.lit(1))), "ties")
     found = connected_components(first)
-    if at_once:
-        return found
     # Of groups with several parts, documents outside the largest component meet all others.
     large = (rows.select("doc", *keys).join(parts.filter("parts > 1").drop("parts"), keys)
              .join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")))
@@ -190,10 +204,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     a-z, and words end at ASCII white space.  A text with fewer words is one
     shingle; a null or blank one has none and is linked with nothing.  Ids are
     whole numbers; repeated rows are each returned; other columns are left out.
+    ``percent`` is from 50 to 100: less similar documents have too little in
+    common for these trees.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
+    orders = random_orders(percent)
+
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column(1), words)
-        firsts = [((x[:, None] ^ ORDERS[0]) * ORDERS[1]).min(0).view(np.int64) if len(x) else None for x in sets]
+        firsts = [tree_keys(x, orders) if len(x) else None for x in sets]
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
              pa.array([xxh3_64_intdigest(x.tobytes()) for x in sets], pa.uint64()).view(pa.int64()),
@@ -209,7 +229,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     posted = equal.select("doc", "n", "x.counts", F.posexplode("x.firsts").alias("tree", "first"))
     keys = ["tree", "first"]
     shared = posted.groupBy(*keys).count().filter("count > 1").drop("count")
-    candidates = _connected(materialize(posted.join(shared, keys), "trees"), keys, partial(_candidates, percent), at_once=True)
+    candidates = _connected(materialize(posted.join(shared, keys), "trees"), keys, partial(_candidates, percent))
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(2), words)], pa.binary())

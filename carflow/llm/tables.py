@@ -77,14 +77,16 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Re
 
 
 def pair_parts(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of large groups so that each pair of their parts meets, in its own ``a`` and ``b``.
+    """Deal out the rows of large groups so that pairs of their parts meet, each in its own ``a`` and ``b``.
 
     A row is in ``part`` of its group's ``parts``.  Each part meets itself, and
-    the first ``meet_all`` parts meet all others too.
+    the first ``meet_all`` parts, at least one, meet all others too.
     """
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))
-    met = rows.withColumn("other", other).withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other"))
-    return met.filter("a = b or a < meet_all").drop("other")
+    part, parts, meet_all = (F.col(c).cast("long") for c in ("part", "parts", "meet_all"))
+    zero = F.lit(0).cast("long")
+    others = F.when(part < meet_all, F.sequence(zero, parts - 1)).otherwise(F.concat(F.sequence(zero, meet_all - 1), F.array(part)))
+    return (rows.withColumn("other", F.explode(others)).withColumn("a", F.least("part", "other"))
+            .withColumn("b", F.greatest("part", "other")).drop("other"))
 
 
 def smallest_linked(links: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -62,3 +62,5 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, None), (None, "a b c")], "doc_id long, text string")
     assert sorted(similar_documents(docs).collect(), key=str) == [(1, 1, 1), (1, 1, 1), (2, 0, 2), (None, 1, 1)]
     assert similar_documents(docs.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="percent"):
+        similar_documents(docs, percent=40)
