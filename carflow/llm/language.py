@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carflow.llm.tables import map_batches, materialize
 from carflow.llm.words import sums
 
-LETTERS = re.compile(r"[^\W\d_]+")
+ALPHANUMERIC = re.compile(r"[^\W\d_]+")
 LONGEST = 5  # characters of an n-gram
 TRAINING_DOCS = 30_000  # about as many labelled documents teach the model, whatever their number
 KNOWN = 20_000  # words, and n-grams of each length, that the model keeps of a language
@@ -36,6 +37,14 @@ class LanguageModel(NamedTuple):
     scores: np.ndarray  # log frequency by language
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters in ``text``; numerals such as ½ or Ⅷ are none."""
+    runs = ALPHANUMERIC.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(x if x.isalpha() else " " for x in " ".join(runs)).split()
+
+
 def grams(word: str, size: int) -> list[str]:
     """The n-grams of ``word``, whose ends are marked; a single letter has no mark."""
     marked = f" {word} " if size > 1 else word
@@ -48,7 +57,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         words: Counter = Counter()
         for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            words.update((lang, x) for x in LETTERS.findall(text.lower()))
+            words.update((lang, x) for x in letter_runs(text.lower()))
         for (lang, word), n in words.items():
             found[lang, 0, word] += n
             for size in range(1, LONGEST + 1):
@@ -73,21 +82,18 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     # At most ``known`` rows for each language and length leave a task or come to the driver.
     most = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram")
     kept = (counts.filter("n > 1 or size > 0").withColumn("rank", F.row_number().over(most))
-            .filter(F.col("rank") <= known).drop("rank").collect())
-    languages = sorted({x.lang for x in kept})
-    rows_of: tuple[dict[str, int], dict[str, int]] = {}, {}
-    column = {x: k for k, x in enumerate(languages)}
-    for x in kept:
-        own = rows_of[x.size > 0]
-        own.setdefault(x.gram, len(rows_of[0]) + len(rows_of[1]))
-    n_known, sizes = np.zeros((len(rows_of[0]) + len(rows_of[1]), len(languages))), {}
-    for x in kept:
-        row = rows_of[x.size > 0][x.gram]
-        n_known[row, column[x.lang]] = x.n
-        sizes[row] = x.size
-    total = np.array([[totals.get((lang, size), 1) for lang in languages] for size in range(LONGEST + 1)], float)
-    scores = np.log((n_known + 0.5) / (total[[sizes[k] for k in range(len(n_known))]] + 1)) if kept else n_known
-    return LanguageModel(languages, *rows_of, scores)
+            .filter(F.col("rank") <= known).drop("rank").toArrow().combine_chunks())
+    languages = sorted(kept["lang"].unique().to_pylist())
+    words, grams_ = (kept.filter(where)["gram"].unique() for where in (pc.equal(kept["size"], 0), pc.greater(kept["size"], 0)))
+    row = pc.if_else(pc.equal(kept["size"], 0), pc.index_in(kept["gram"], words),
+                     pc.add(pc.index_in(kept["gram"], grams_), len(words))).to_numpy()
+    n_known, size = np.zeros((len(words) + len(grams_), len(languages))), np.zeros(len(words) + len(grams_), np.int64)
+    n_known[row, pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()] = kept["n"].to_numpy()
+    size[row] = kept["size"].to_numpy()
+    total = np.array([[totals.get((lang, k), 1) for lang in languages] for k in range(LONGEST + 1)], float)
+    scores = np.log((n_known + 0.5) / (total[size] + 1))
+    return LanguageModel(languages, {x: k for k, x in enumerate(words.to_pylist())},
+                         {x: k for k, x in enumerate(grams_.to_pylist(), len(words))}, scores)
 
 
 def _score(word: str, model: LanguageModel) -> np.ndarray:
@@ -109,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         model = shared.value
-        words = [LETTERS.findall(x.lower()) if x else [] for x in batch.column(text_col).to_pylist()]
+        words = [letter_runs(x.lower()) if x else [] for x in batch.column(text_col).to_pylist()]
         offsets = np.concatenate([[0], np.cumsum(list(map(len, words)), dtype=np.int64)])
         index: dict[str, int] = {}
         which = np.fromiter((index.setdefault(x, len(index)) for x in chain.from_iterable(words)), np.int64, offsets[-1])

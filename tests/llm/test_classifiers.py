@@ -9,7 +9,8 @@ from carflow.llm.language import fit_languages, identify_languages
 from carflow.llm.quality import QualityModel, features, fit_quality, predict, score_quality
 
 SYLLABLES = {"aa": ["ka", "ti", "lo", "mun", "ra"], "bb": ["ß", "sch", "ung", "ver", "ö"], "cc": ["ñe", "cion", "el", "que", "do"]}
-ODD = [(1000, None, None), (1001, "", "aa"), (1002, "12 34 _ !", "bb"), (1003, "語", None), (1004, "kati " * 40_000, "aa")]
+ODD = [(1000, None, None), (1001, "", "aa"), (1002, "12 34 _ !", "bb"), (1003, "語", None), (1004, "kati " * 40_000, "aa"),
+       (1005, "½ ² Ⅷ", "bb")]
 SCHEMA = "doc_id long, text string, lang string, score string, predicted string"
 
 
@@ -31,7 +32,7 @@ def test_languages_of_unseen_texts(spark):
     held_out = [r for r in found if r.doc_id < 1000 and r.doc_id % 5 == 0]
     assert sum(r.lang == r.lang_pred for r in held_out) >= 0.97 * len(held_out)
     odd = {r.doc_id: (r.lang_pred, r.score) for r in found if r.doc_id >= 1000}
-    assert odd[1000] == odd[1001] == odd[1002] == ("und", 0.0) and odd[1004][0] == "aa"
+    assert odd[1000] == odd[1001] == odd[1002] == odd[1005] == ("und", 0.0) and odd[1004][0] == "aa"
     assert all(0 <= r.score <= 1 for r in found)
     nothing = identify_languages(docs, fit_languages(docs.limit(0)))
     assert {r.lang_pred for r in nothing.collect()} == {"und"} and identify_languages(docs.limit(0), model).count() == 0
