@@ -24,7 +24,6 @@ others.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from math import ceil, log
 
 import numpy as np
@@ -40,6 +39,7 @@ from carflow.operators.graph import connected_components
 MISSED = 1e-10  # share of the least similar pairs that meet in no tree
 LEAF = 16  # points
 FILLED = 8  # shingles of a group on average, or down to half as many
+MET = ["grp", "a", "b"]  # a group, and the parts of it that meet in a task
 PART = 500  # documents that are compared at once, on average
 
 
@@ -104,17 +104,24 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray
     return (allowed | allowed.T)[np.ix_(back, back)]
 
 
-def _ties(ids: np.ndarray, links: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
-    """Rows (src, dst) that connect what ``links`` does; between two parts only what connects their own components."""
-    own = ids if part.min() == part.max() else smallest_linked(links & (part[:, None] == part), ids)
-    ties = np.stack([own, smallest_linked(links, ids)])
-    ties = np.unique(ties[:, ties[0] != ties[1]], axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(ties[0]), pa.array(ties[1])], ["src", "dst"])
+def _ties(rows: pa.RecordBatch, links: np.ndarray) -> pa.RecordBatch:
+    """Rows (src, dst) that connect what ``links`` does; between two parts only what connects their own components.
+
+    If the first part of a large group, alone or with another, isn't connected
+    then, a last row has the group as ``open``.
+    """
+    ids, part = rows["doc"].to_numpy(), rows["part"].to_numpy()
+    own, least = ids if part.min() == part.max() else smallest_linked(links & (part[:, None] == part), ids), smallest_linked(links, ids)
+    ties = np.stack([own, least])
+    ties = np.unique(ties[:, own != least], axis=1)
+    left = [rows["grp"][0].as_py()] if rows["parts"][0].as_py() > 1 and part.min() == 0 and (least != least[0]).any() else []
+    columns = [[*x.tolist(), *[None] * len(left)] for x in ties] + [[None] * ties.shape[1] + left]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["src", "dst", "open"])
 
 
-def _candidates(percent: int, keys: list[str]) -> Callable:
+def _candidates(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches, keys):
+        for rows in groups(batches, MET):
             if rows.num_rows == 1:
                 continue
             ids, sizes = rows["doc"].to_numpy(), rows["n"].to_numpy()
@@ -127,7 +134,7 @@ def _candidates(percent: int, keys: list[str]) -> Callable:
                 at = np.flatnonzero((widths == width) | (widths == 2 * width))
                 points = np.stack([data[offsets[k]:offsets[k + 1]].reshape(-1, width).sum(0, dtype=np.uint32) for k in at])
                 links[np.ix_(at, at)] |= tree_join(points, sizes[at], percent)
-            yield _ties(ids, links, rows["part"].to_numpy())
+            yield _ties(rows, links)
 
     return run
 
@@ -149,14 +156,14 @@ def shared_members(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _verified(percent: int, keys: list[str]) -> Callable:
+def _verified(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches, keys):
+        for rows in groups(batches, MET):
             if rows.num_rows > 1:
                 sets = [np.frombuffer(x, "<u8") for x in rows["shingles"].to_pylist()]
                 sizes = np.array([len(x) for x in sets])
                 links = _enough(shared_members(sets), sizes[:, None], sizes[None], percent)
-                yield _ties(rows["doc"].to_numpy(), links, rows["part"].to_numpy())
+                yield _ties(rows, links)
 
     return run
 
@@ -165,34 +172,35 @@ def _part(count: Column) -> Column:
     return F.pmod(F.xxhash64("doc"), count)
 
 
-def _connected(rows: DataFrame, keys: list[str], check: Callable) -> DataFrame:
-    """(node, component) of the documents that ``check`` links within the groups of ``rows`` with equal ``keys``.
+def _connected(rows: DataFrame, check: Callable) -> DataFrame:
+    """(node, component) of the documents that ``check`` links within the groups ``grp`` of ``rows``.
 
     ``rows`` is read more than once.
     """
-    met = [*keys, "a", "b"]
-
     def ties(dealt: DataFrame) -> DataFrame:
-        return pair_parts(dealt).repartition(*met).sortWithinPartitions(*met).mapInArrow(check(met), "src long, dst long")
+        return pair_parts(dealt).repartition(*MET).sortWithinPartitions(*MET).mapInArrow(check, "src long, dst long, open long")
 
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
-    dealt = rows.join(parts, keys).withColumn("part", _part(F.col("parts")))
+    parts = rows.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    dealt = rows.join(parts, "grp").withColumn("part", _part(F.col("parts")))
     first = materialize(ties(dealt.withColumn("meet_all", F.lit(1))), "ties")
     found = connected_components(first)
-    # Of groups with several parts, documents outside the largest component meet all others.
-    large = (rows.select("doc", *keys).join(parts.filter("parts > 1").drop("parts"), keys)
+    left = first.filter("open is not null").select(F.col("open").alias("grp")).distinct()
+    if left.isEmpty():
+        return found
+    # In groups that aren't connected yet, documents outside the largest component meet all others.
+    large = (rows.select("doc", "grp").join(left, "grp")
              .join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")))
-    main = (large.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys)
+    main = (large.groupBy("grp", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("grp")
             .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")))
-    rest = (large.join(main.filter("most < all"), keys)
+    rest = (large.join(main.filter("most < all"), "grp")
             .withColumn("meet_all", F.ceil((F.col("all") - F.col("most")) / PART))
             .withColumn("parts", F.col("meet_all") + F.ceil(F.col("most") / PART))
             .withColumn("part", F.when(F.col("component") == F.col("main"), F.col("meet_all") + _part(F.col("parts") - F.col("meet_all")))
                         .otherwise(_part(F.col("meet_all"))))
-            .select("doc", *keys, "part", "parts", "meet_all"))
+            .select("doc", "grp", "part", "parts", "meet_all"))
     if rest.isEmpty():
         return found
-    return connected_components(first.union(ties(rows.join(rest, ["doc", *keys]))))
+    return connected_components(first.union(ties(rows.join(rest, ["doc", "grp"]))))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id",
@@ -224,12 +232,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     described = materialize(map_batches(texts, describe, "id long, n long, digest long, counts binary, firsts array<long>"),
                             "sets")
     # Documents with equal sets go on as one.
-    equal = described.filter("n > 0").groupBy("n", "digest").agg(
-        F.min("id").alias("doc"), F.min(F.struct("counts", "firsts")).alias("x"))
-    posted = equal.select("doc", "n", "x.counts", F.posexplode("x.firsts").alias("tree", "first"))
-    keys = ["tree", "first"]
-    shared = posted.groupBy(*keys).count().filter("count > 1").drop("count")
-    candidates = _connected(materialize(posted.join(shared, keys), "trees"), keys, partial(_candidates, percent))
+    equal = materialize(described.filter("n > 0").groupBy("n", "digest").agg(
+        F.min("id").alias("doc"), F.min(F.struct("counts", "firsts")).alias("x")).select("n", "digest", "doc", "x.*"), "equal")
+    posted = equal.select("doc", F.posexplode("firsts").alias("tree", "first")).select("doc", F.xxhash64("tree", "first").alias("grp"))
+    shared = posted.groupBy("grp").count().filter("count > 1").drop("count")
+    points = posted.join(shared, "grp").join(equal.select("doc", "n", "counts"), "doc")
+    candidates = _connected(materialize(points, "trees"), _candidates(percent))
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(2), words)], pa.binary())
@@ -239,7 +247,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     members = candidates.select(F.col("node").alias("id"), F.col("component").alias("grp"))
     sets = materialize(map_batches(texts.join(members, "id").select("id", "grp", "text"), whole,
                                    "doc long, grp long, shingles binary"), "groups")
-    found = _connected(sets, ["grp"], partial(_verified, percent))
+    found = _connected(sets, _verified(percent))
     equal = equal.select("n", "digest", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left")
     return (described.select("id", "n", "digest").join(equal, ["n", "digest"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
