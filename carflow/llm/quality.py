@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,11 +133,10 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     rows = labelled.filter(F.col(label_col).isin(0, 1)).select(text_col, label_col, *names)
     found = map_batches(rows, run, "label double, number array<int>, value array<float>").toArrow().combine_chunks()
     found = found.sort_by("label")  # the same order for any partitioning, but for equal labels
-    label = found["label"].to_numpy()
-    sizes = [len(x) for x in found["number"]]
-    flat = [np.concatenate([x.values.to_numpy() for x in found[c]]) if sizes else np.zeros(0) for c in ("number", "value")]
-    return _train(flat[0].astype(np.int64), flat[1].astype(float), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]),
-                  label, BUCKETS + STEPS * (N_STATISTICS + len(names)))
+    label, sizes = found["label"].to_numpy(), pc.list_value_length(found["number"]).to_numpy()
+    number, value = (pc.list_flatten(found[c]).to_numpy() for c in ("number", "value"))
+    return _train(number, value, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), label,
+                  BUCKETS + STEPS * (N_STATISTICS + len(names)))
 
 
 def sample_labels(labels: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "doc_id") -> DataFrame:
