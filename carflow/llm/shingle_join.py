@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from carflow.llm.tables import byte_buffer, groups, map_batches, materialize, pair_parts, smallest_linked
+from carflow.llm.tables import byte_buffer, groups, map_batches, materialize, only_likely, pair_parts, smallest_linked
 from carflow.llm.words import word_hashes
 from carflow.operators.graph import connected_components
 
@@ -107,16 +107,17 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray
 def _ties(rows: pa.RecordBatch, links: np.ndarray) -> pa.RecordBatch:
     """Rows (src, dst) that connect what ``links`` does; between two parts only what connects their own components.
 
-    If the first part of a large group, alone or with another, isn't connected
-    then, a last row has the group as ``open``.
+    Where the first part of a large group takes part, further rows have the
+    group as ``member_of``, and as src one document of each component here.
     """
     ids, part = rows["doc"].to_numpy(), rows["part"].to_numpy()
     own, least = ids if part.min() == part.max() else smallest_linked(links & (part[:, None] == part), ids), smallest_linked(links, ids)
     ties = np.stack([own, least])
     ties = np.unique(ties[:, own != least], axis=1)
-    left = [rows["grp"][0].as_py()] if rows["parts"][0].as_py() > 1 and part.min() == 0 and (least != least[0]).any() else []
-    columns = [[*x.tolist(), *[None] * len(left)] for x in ties] + [[None] * ties.shape[1] + left]
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["src", "dst", "open"])
+    heads = np.unique(least) if rows["parts"][0].as_py() > 1 and part.min() == 0 else ids[:0]
+    n_ties, group = ties.shape[1], rows["grp"][0].as_py()
+    columns = [np.concatenate([ties[0], heads]).tolist(), ties[1].tolist() + [None] * len(heads), [None] * n_ties + [group] * len(heads)]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["src", "dst", "member_of"])
 
 
 def _candidates(percent: int) -> Callable:
@@ -178,13 +179,17 @@ def _connected(rows: DataFrame, check: Callable) -> DataFrame:
     ``rows`` is read more than once.
     """
     def ties(dealt: DataFrame) -> DataFrame:
-        return pair_parts(dealt).repartition(*MET).sortWithinPartitions(*MET).mapInArrow(check, "src long, dst long, open long")
+        return pair_parts(dealt).repartition(*MET).sortWithinPartitions(*MET).mapInArrow(check, "src long, dst long, member_of long")
 
     parts = rows.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     dealt = rows.join(parts, "grp").withColumn("part", _part(F.col("parts")))
     first = materialize(ties(dealt.withColumn("meet_all", F.lit(1))), "ties")
     found = connected_components(first)
-    left = first.filter("open is not null").select(F.col("open").alias("grp")).distinct()
+    # Other groups may have connected what a task couldn't.
+    left = (first.filter("member_of is not null").select(F.col("member_of").alias("grp"), F.col("src").alias("node")).distinct()
+            .join(found, "node", "left").groupBy("grp").agg(F.count_distinct(F.coalesce("component", "node")).alias("n"))
+            .filter("n > 1").select("grp"))
+    left = materialize(left, "left")
     if left.isEmpty():
         return found
     # In groups that aren't connected yet, documents outside the largest component meet all others.
@@ -244,8 +249,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
         return pa.RecordBatch.from_arrays([*batch.columns[:2], sets], ["doc", "grp", "shingles"])
 
     # An id may come again with another text, of which only one is in the group.
-    members = candidates.select(F.col("node").alias("id"), F.col("component").alias("grp"))
-    sets = materialize(map_batches(texts.join(members, "id").select("id", "grp", "text"), whole,
+    members = materialize(candidates.select(F.col("node").alias("id"), F.col("component").alias("grp")), "members")
+    sets = materialize(map_batches(only_likely(texts, members).join(members, "id").select("id", "grp", "text"), whole,
                                    "doc long, grp long, shingles binary"), "groups")
     found = _connected(sets, _verified(percent))
     equal = equal.select("n", "digest", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left")

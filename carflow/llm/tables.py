@@ -89,6 +89,19 @@ def pair_parts(rows: DataFrame) -> DataFrame:
             .withColumn("b", F.greatest("part", "other")).drop("other"))
 
 
+def only_likely(rows: DataFrame, ids: DataFrame, words: int = 1 << 17) -> DataFrame:
+    """``rows`` whose ``id`` is among ``ids``, and a few others: a cheap filter before a join that moves long texts.
+
+    A bit for each hashed id goes to all tasks, 1 MB however many there are.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(64 * words))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    bits = (ids.select(word.alias("word"), bit.alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+            .union(rows.sparkSession.range(words).select("id", F.lit(0).cast("long"))).groupBy("word").agg(F.bit_or("bits").alias("bits")))
+    one = bits.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("bits"))
+    return rows.filter(F.get(one.scalar(), word.cast("int")).bitwiseAND(bit) != 0)
+
+
 def smallest_linked(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches by ``links``."""
     least = ids.copy()

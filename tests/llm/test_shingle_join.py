@@ -7,6 +7,7 @@ import pytest
 
 from carflow.llm import shingle_join
 from carflow.llm.shingle_join import similar_documents
+from carflow.llm.tables import only_likely
 
 
 def texts():
@@ -58,6 +59,14 @@ def test_components_equal_brute_force(spark, monkeypatch, percent, words, part):
     assert found == expected(rows, percent, words)
 
 
+def test_likely_rows_are_all_members_and_few_others(spark):
+    rows = spark.range(-500, 20_000).union(spark.range(1).selectExpr("cast(null as long)"))
+    members = spark.range(-500, 20_000, 7)
+    found = {r.id for r in only_likely(rows, members).collect()}
+    assert found >= {r.id for r in members.collect()} and len(found) < 3_000 and None not in found
+    assert only_likely(rows, members.limit(0)).count() == 0
+
+
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, None), (None, "a b c")], "doc_id long, text string")
     assert sorted(similar_documents(docs).collect(), key=str) == [(1, 1, 1), (1, 1, 1), (2, 0, 2), (None, 1, 1)]
