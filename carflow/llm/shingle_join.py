@@ -240,8 +240,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     equal = materialize(described.filter("n > 0").groupBy("n", "digest").agg(
         F.min("id").alias("doc"), F.min(F.struct("counts", "firsts")).alias("x")).select("n", "digest", "doc", "x.*"), "equal")
     posted = equal.select("doc", F.posexplode("firsts").alias("tree", "first")).select("doc", F.xxhash64("tree", "first").alias("grp"))
-    shared = posted.groupBy("grp").count().filter("count > 1").drop("count")
-    points = posted.join(shared, "grp").join(equal.select("doc", "n", "counts"), "doc")
+    # Trees of the same near copies have mostly the same documents.  Those with the same first one in a random order
+    # become one group, at most as many as there are trees, so that two documents are seldom compared again in each.
+    shared = (posted.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.min(F.xxhash64("doc")).alias("first"))
+              .filter("n > 1").select("grp", "first"))
+    met = posted.join(shared, "grp").select("doc", F.col("first").alias("grp")).distinct()
+    points = met.join(equal.select("doc", "n", "counts"), "doc")
     candidates = _connected(materialize(points, "trees"), _candidates(percent))
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
