@@ -5,7 +5,8 @@ inverted file of the vectors that list it, with its place in their lists.  A
 query reads the files of its own nearest pivots only; they add up to the
 footrule distance between the two lists, where a pivot missing from a list
 counts as just after its end.  The best by that distance are ranked again by
-exact cosine.
+exact cosine.  Equal vectors of a segment are indexed as one, with their smallest
+ids, so that copies never crowd out others or each other.
 
 The index comes in segments of bounded size, and so do the queries; each
 segment gives its own best candidates, so that as large a part of all vectors
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carflow.llm.tables import slices
 from carflow.llm.vectors import matrix, usable_rows
 
 PIVOTS = 512
 LISTED = 128  # nearest pivots that represent a vector
-RERANKED = 1000  # vectors of a segment whose cosine with a query is worked out
+RERANKED = 1000  # different vectors of a segment whose cosine with a query is worked out
 SEGMENT = 20_000  # vectors indexed together, on average
 QUERIES = 5_000  # queries answered together, on average
 
@@ -59,6 +61,15 @@ class PivotIndex:
         return np.argpartition(-common, count - 1)[:count] if count < len(common) else np.arange(len(common))
 
 
+def distinct_vectors(vectors: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``vectors``, and the smallest ids of each, at most ``most``, with the row of their vector."""
+    vectors, row = np.unique(vectors, axis=0, return_inverse=True)
+    order = np.lexsort((ids, row))
+    row = row[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < most
+    return vectors, ids[order][kept], row[kept]
+
+
 def nearest(table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
             vector_col: str = "embedding", reranked: int = RERANKED) -> DataFrame:
     """The ``k`` rows of ``table`` nearest to each row of ``queries`` by cosine: query_id, rank, ``id_col``, score.
@@ -91,14 +102,19 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     def search(own: pa.Table, wanted: pa.Table) -> pa.Table:
         rows: list[tuple[np.ndarray, ...]] = []
         if own.num_rows and wanted.num_rows:
-            ids, query_ids = own["id"].to_numpy(), wanted["id"].to_numpy()
-            index, asked = PivotIndex(matrix(own["v"])), matrix(wanted["v"])
+            # One more than wanted, as the query's own id may be among them.
+            vectors, ids, row = distinct_vectors(matrix(own["v"]), own["id"].to_numpy(), k + 1)
+            first, index = np.searchsorted(row, np.arange(len(vectors) + 1)), PivotIndex(vectors)
+            query_ids, asked = wanted["id"].to_numpy(), matrix(wanted["v"])
             for query, vector, listed in zip(query_ids, asked, nearest_pivots(asked, index.directions), strict=True):
                 found = index.candidates(listed, reranked)
-                found = found[ids[found] != query]
-                score = index.vectors[found] @ vector
-                best = np.lexsort((ids[found], -score))[:k]
-                rows.append((np.full(len(best), query), ids[found][best], score[best]))
+                score = (vectors[found] * vector).sum(1)  # the same for equal vectors in all segments
+                best = np.lexsort((ids[first[found]], -score))[:k + 1]
+                at = slices(first[found[best]], first[found[best] + 1] - first[found[best]])
+                score = np.repeat(score[best], first[found[best] + 1] - first[found[best]])
+                at, score = at[ids[at] != query], score[ids[at] != query]
+                best = np.lexsort((ids[at], -score))[:k]
+                rows.append((np.full(len(best), query), ids[at][best], score[best]))
         columns = [np.concatenate(x) for x in zip(*rows, strict=True)] or [np.zeros(0)] * 3
         return pa.table([pa.array(x).cast(t) for x, t in zip(columns, (own["id"].type, own["id"].type, pa.float64()), strict=True)],
                         ["query_id", "id", "score"])

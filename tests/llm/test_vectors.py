@@ -67,6 +67,16 @@ def test_nearest_equal_brute_force(spark):
     assert {x.query_id for x in result} - {1005} == set(wanted)
 
 
+def test_many_equal_vectors_give_their_smallest_ids(spark):
+    pick = np.random.default_rng(8)
+    same = pick.normal(size=16)
+    rows = [(k, (same if k % 3 else pick.normal(size=16)).tolist(), 0, "") for k in range(1500)]
+    data = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    result = nearest(data, data.filter("vec_id in (1, 700)"), k=4, reranked=50).collect()
+    found = {q: [x.vec_id for x in sorted(result, key=lambda x: x.rank) if x.query_id == q] for q in (1, 700)}
+    assert found == {1: [2, 4, 5, 7], 700: [1, 2, 4, 5]}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == 0 and nearest(none, none).count() == 0
