@@ -21,7 +21,7 @@ import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, takewhile
+from itertools import chain, islice, takewhile
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carflow.llm.tables import map_batches, materialize
-from carflow.session import new_work_dir
+from carflow.session import new_work_dir, shuffle_partitions
 
 BLOCK = 1000  # captures
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -140,7 +140,7 @@ def write_index(captures: DataFrame, folder: str) -> Index:
     """Sort captures into blocks with a directory per part; a frequent key may go on in further parts."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, at, directory, block = None, 0, [], []
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             block += zip(*(x.to_pylist() for x in batch.columns), strict=True) if batch else []
             while len(block) >= BLOCK or block and batch is None:
                 if out is None:
@@ -216,8 +216,8 @@ def read_pages(wanted: DataFrame, index: Index) -> DataFrame:
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
     pages = wanted.select(F.col("page_id").cast("long"), "url").distinct()
     routed = map_batches(pages, route, "part int, key string, page_id long")
-    # In the index's order, each block is read once.
-    ordered = routed.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    # In the index's order, each block is read once.  The number of tasks is set, as rows this small would else share one.
+    ordered = routed.repartitionByRange(shuffle_partitions(wanted.sparkSession), "key", "page_id").sortWithinPartitions("key", "page_id")
     return map_batches(ordered, fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
