@@ -79,7 +79,10 @@ def chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> DataFrame:
-    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, end, and the quarters of words up to either."""
+    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, end, and the quarters of words up to either.
+
+    ``version`` tells the texts of a repeated id apart.
+    """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, start, length, words = chunk(batch.column(1))
         data, offsets = text_buffer(batch.column(1))
@@ -92,19 +95,20 @@ def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> Da
         digests = np.fromiter((xxh3_64_intdigest(raw[a:b]) for a, b in
                                zip((text + start).tolist(), (text + end).tolist(), strict=True)), np.uint64, len(begin))
         numbers = [pa.array(x, pa.int32()) for x in (start, end, counted[begin] - earlier, counted[after] - earlier)]
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(digests.view(np.int64)), *numbers],
-                                          ["doc", "digest", "start", "end", "before", "to_end"])
+        return pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(owner)) for k in (0, 2)), pa.array(digests.view(np.int64)), *numbers],
+                                          ["doc", "version", "digest", "start", "end", "before", "to_end"])
 
-    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
-    return map_batches(rows, run, f"doc {docs.schema[id_col].dataType.simpleString()}, digest long, "
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")).dropna()
+    return map_batches(rows, run, f"doc {docs.schema[id_col].dataType.simpleString()}, version long, digest long, "
                                   "start int, end int, before int, to_end int")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """Per passage that other documents have too: ``id_col``, start, length, words, first_id and kept.
+    """Per passage that other documents have too: ``id_col``, version, start, length, words, first_id and kept.
 
-    ``start`` and ``length`` count bytes of the text in UTF-8.  ``first_id`` is
+    ``start`` and ``length`` count bytes of the text in UTF-8, and ``version`` is
+    the text's xxhash64, as an id may come again with another text.  ``first_id`` is
     the smallest id of the documents with the passage, and has all of it in one
     piece; there it is kept.  Where parts of a passage have other first
     documents, passages overlap.  Passages with fewer than ``least_words`` in
@@ -114,20 +118,20 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str =
     a word.
     """
     found = windows(docs, least_words, id_col, text_col)
-    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last"))
+    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", "version", "start")).alias("first"), F.max("doc").alias("last"))
                 .filter(F.col("first.doc") != F.col("last"))
-                .select("digest", F.col("first.doc").alias("first_id"), F.col("first.start").alias("there")))
-    parts = (found.join(repeated, "digest").dropDuplicates(["doc", "start"])
+                .select("digest", F.col("first.doc").alias("first_id"), F.col("first.version").alias("first_version"), F.col("first.start").alias("there")))
+    parts = (found.join(repeated, "digest").dropDuplicates(["doc", "version", "start"])
              .withColumn("shift", F.col("start") - F.col("there")))
     # Windows with the same shift stand in the first document as they do here.
-    same = ["doc", "first_id", "shift"]
+    same = ["doc", "version", "first_id", "first_version", "shift"]
     order = Window.partitionBy(*same).orderBy("start")
     new = F.coalesce(F.lag("end").over(order) < F.col("start"), F.lit(True))
     parts = parts.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order))
     return (parts.groupBy(*same, "passage").agg(
                 F.min("start").alias("start"), F.max("end").alias("end"),
                 F.floor((F.max("to_end") - F.min("before")) / QUARTERS).cast("int").alias("words"))
-            .select(F.col("doc").alias(id_col), "start", (F.col("end") - F.col("start")).alias("length"), "words", "first_id",
+            .select(F.col("doc").alias(id_col), "version", "start", (F.col("end") - F.col("start")).alias("length"), "words", "first_id",
                     (F.col("doc") == F.col("first_id")).alias("kept")))
 
 
@@ -136,7 +140,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
 
     Where a passage that is kept overlaps one that isn't, the text stays, so that each passage stays whole somewhere.
     """
-    cuts = (passages.groupBy(F.col(id_col).alias("_doc"))
+    cuts = (passages.groupBy(F.col(id_col).alias("_doc"), F.col("version").alias("_version"))
             .agg(F.sort_array(F.collect_set(F.struct("kept", "start", "length"))).alias("_cuts"))
             .filter("not _cuts[0].kept"))
     own, names = docs.columns, [*docs.columns, "_cuts"]
@@ -152,6 +156,6 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
                 texts[k] = raw[stays].tobytes().decode()
         return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in own], own)
 
-    joined = docs.join(cuts, F.col(id_col) == F.col("_doc"), "left").select(*names)
+    joined = docs.join(cuts, (F.col(id_col) == F.col("_doc")) & (F.xxhash64(text_col) == F.col("_version")), "left").select(*names)
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in own)
     return map_batches(joined, run, schema)

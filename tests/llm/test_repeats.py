@@ -98,3 +98,14 @@ def test_chunks_are_whole_and_resist_shifts():
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(docs).count() == 0 and without_passages(docs, repeated_passages(docs)).count() == 0
+
+
+def test_an_id_that_comes_again_with_another_text(spark):
+    pick = random.Random(9)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(400)]
+    passage, own = " ".join(words[:80]), [" ".join(words[100 + 50 * k:150 + 50 * k]) for k in range(4)]
+    rows = [(1, own[0] + " " + passage), (2, "é" * 90 + " " + own[1] + " " + passage + " " + own[2]), (2, "語é" * 200), (2, own[3]), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = [x.text for x in without_passages(docs, repeated_passages(docs)).collect()]
+    assert {rows[0][1], *(x for _, x in rows[2:])} <= set(cleaned) and len(cleaned) == 5
+    assert rows[1][1] not in cleaned
