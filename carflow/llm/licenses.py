@@ -2,6 +2,7 @@
 
 Notices and licence files are compared with templates as sparse vectors of
 words, weighted by how often a word stands there and how few templates have it.
+A line that names its licence by an SPDX expression is taken at its word.
 A file without a notice of its own takes the licence of the nearest directory,
 its own or one above, that has a licence file.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carflow.llm.tables import materialize
+
 # Usual notices: one line, and the words that files carry at their head or that licence files begin with.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -70,7 +73,10 @@ TELLING = {
 }
 NOTICE = r"(?i)licen[cs]e|public domain|permission is hereby|redistribut"  # lines that a notice begins with
 LINES = 6  # of a notice
-CLAUSES = 30  # lines in which the telling clause follows
+CLAUSES = 30  # lines in which a version follows; other telling clauses may stand anywhere up to the next notice of the kind
+SHARED_START = r"(?i)(?=redistribution\s+(?:\S{1,3}\s+)?and\s+(?:\S{1,3}\s+)?use\s)"  # of notices that only a later clause tells apart
+_TERM = r"(?:\( *)*[\w.+:-]+(?: *\))*"
+DECLARED = rf"(?i)SPDX-License-Identifier:[ \t]*({_TERM}(?: +(?:OR|AND|WITH) +{_TERM})*)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 LEAST = 0.7  # cosine
 UNKNOWN = 1.0  # weight of a word that no template has
@@ -127,29 +133,38 @@ def notice_licenses(texts: DataFrame, templates: DataFrame, least: float = LEAST
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least: float = LEAST) -> DataFrame:
     """Per different path of (path, text): license, score and found_in, the path of the notice that it comes from.
 
-    Whole texts are searched for notices.  Of several notices the most similar
+    Whole texts are searched for notices.  The first SPDX line counts before any
+    other notice: its expression is the license, as it stands there, and the score 1.  Of several notices the most similar
     one counts, then the last by name.  Without any, the three columns are
     null.  A null or empty text has no notice; rows without a path are left
     out.  ``templates`` (license, text) is a short list.
     """
     templates = template_table(files.sparkSession) if templates is None else templates
+    declared = F.regexp_replace(F.regexp_extract("text", DECLARED, 1), r"^\(([^()]*)\)$", "$1")
     files = files.select("path", "text").dropna(subset=["path"])
     is_licence = F.col("path").rlike(LICENCE_FILE)
-    lines = F.split("text", r"\r\n|[\r\n]")
     # A notice is a line, or that and the next ones; a licence file is one as a whole too.
-    def following(k: Column, n: int) -> Column:
+    def following(lines: Column, k: Column, n: int) -> Column:
         return F.array_join(F.slice(lines, k + 1, n), " ")
 
     def unit(text: Column, clauses: Column) -> Column:
         return F.struct(text.alias("text"), _ruled_out(clauses).alias("others"))
 
-    notices = F.flatten(F.filter(F.transform(lines, lambda x, k: F.when(x.rlike(NOTICE), F.array(
-        unit(x, following(k, CLAUSES)), unit(following(k, LINES), following(k, CLAUSES))))), lambda x: x.isNotNull()))
-    some = files.filter(F.col("text").rlike(NOTICE) | is_licence)
+    def notices(lines: Column) -> Column:
+        def at(x: Column, k: Column) -> Column:
+            clauses = F.when(k == 0, F.array_join(lines, " ")).otherwise(following(lines, k, CLAUSES))
+            return F.when(x.rlike(NOTICE), F.array(unit(x, clauses), unit(following(lines, k, LINES), clauses)))
+
+        return F.flatten(F.filter(F.transform(lines, at), lambda x: x.isNotNull()))
+
+    sections = F.transform(F.split("text", SHARED_START), lambda x: F.split(x, r"\r\n|[\r\n]"))
+    some = files.filter((declared == "") & (F.col("text").rlike(NOTICE) | is_licence))
     whole = F.filter(F.array(unit(F.col("text"), F.col("text"))), lambda x: is_licence & x["text"].isNotNull())
-    units = (some.select("path", F.inline(F.array_distinct(F.concat(notices, whole)))).dropna(subset=["text"])
+    units = (some.select("path", F.inline(F.array_distinct(F.concat(F.flatten(F.transform(sections, notices)), whole)))).dropna(subset=["text"])
              .withColumn("unit", F.xxhash64("text", "others")))
-    found = notice_licenses(units.distinct(), templates, least)
+    found = notice_licenses(materialize(units.distinct(), "notices"), templates, least).select("path", F.struct(F.lit(False), "score", "license").alias("x"))
+    named = files.filter(declared != "").select("path", F.struct(F.lit(True), F.lit(1.0).alias("score"), declared.alias("license")).alias("x"))
+    found = materialize(found.union(named).groupBy("path").agg(F.max("x").alias("x")).select("path", "x.license", "x.score"), "found")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     paths = files.select("path").distinct().withColumn("folder", folder)

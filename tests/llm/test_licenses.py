@@ -59,3 +59,16 @@ def test_licences_that_share_their_words(spark):
              "LGPL-3.0": gnu.format("library", "Lesser ", 3), "AGPL-3.0": gnu.format("program", "Affero ", 3), "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + third}
     files = spark.createDataFrame([(f"{k}/{name}", x) for k, x in texts.items() for name in ("a.c", "LICENSE")], "path string, text string")
     assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{k}/{name}": k for k in texts for name in ("a.c", "LICENSE")}
+
+
+def test_declared_licences_and_far_clauses(spark):
+    start = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+    far = start + "\n".join(f" * condition {k}\n" for k in range(60)) + "\nNeither the name of the holder may be used to endorse or promote products.\n"
+    files = {"a.c": ("// SPDX-License-Identifier: GPL-3.0-or-later\n" + CODE, "GPL-3.0-or-later"),
+             "b.c": ("/* SPDX-License-Identifier: LGPL-2.1-or-later */\nReleased under the MIT License.", "LGPL-2.1-or-later"),
+             "c.py": ("# spdx-license-identifier: (MIT OR Apache-2.0)\n", "MIT OR Apache-2.0"),
+             "d.py": ("# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0\n",
+                      "(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0"),
+             "far.c": (far, "BSD-3-Clause"), "near.c": (start + CODE, "BSD-2-Clause"), "LICENSE": ("Released under the MIT License.", "MIT")}
+    found = scan_licenses(spark.createDataFrame([(k, x) for k, (x, _) in files.items()], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {k: name for k, (_, name) in files.items()}
