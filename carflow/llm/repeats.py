@@ -79,7 +79,7 @@ def chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> DataFrame:
-    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, end, and the quarters of words up to either.
+    """The fewest whole chunks with ``least_words`` from each chunk on: doc, digest, start, length, quarters of words before and in it.
 
     ``version`` tells the texts of a repeated id apart.
     """
@@ -94,13 +94,13 @@ def windows(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> Da
         raw, text = data.tobytes(), offsets[owner]
         digests = np.fromiter((xxh3_64_intdigest(raw[a:b]) for a, b in
                                zip((text + start).tolist(), (text + end).tolist(), strict=True)), np.uint64, len(begin))
-        numbers = [pa.array(x, pa.int32()) for x in (start, end, counted[begin] - earlier, counted[after] - earlier)]
+        numbers = [pa.array(x, pa.int32()) for x in (start, end - start, counted[begin] - earlier, counted[after] - counted[begin])]
         return pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(owner)) for k in (0, 2)), pa.array(digests.view(np.int64)), *numbers],
-                                          ["doc", "version", "digest", "start", "end", "before", "to_end"])
+                                          ["doc", "version", "digest", "start", "length", "before", "quarters"])
 
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")).dropna()
     return map_batches(rows, run, f"doc {docs.schema[id_col].dataType.simpleString()}, version long, digest long, "
-                                  "start int, end int, before int, to_end int")
+                                  "start int, length int, before int, quarters int")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str = "doc_id",
@@ -118,19 +118,22 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE, id_col: str =
     a word.
     """
     found = windows(docs, least_words, id_col, text_col)
-    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", "version", "start")).alias("first"), F.max("doc").alias("last"))
+    # One number for a text and a place in it, as most of what is shuffled are windows that don't repeat.
+    place = (F.shiftright("version", 2) + F.col("start")).alias("place")
+    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", place)).alias("first"), F.max("doc").alias("last"))
                 .filter(F.col("first.doc") != F.col("last"))
-                .select("digest", F.col("first.doc").alias("first_id"), F.col("first.version").alias("first_version"), F.col("first.start").alias("there")))
+                .select("digest", F.col("first.doc").alias("first_id"), F.col("first.place").alias("there")))
     parts = (found.join(repeated, "digest").dropDuplicates(["doc", "version", "start"])
              .withColumn("shift", F.col("start") - F.col("there")))
     # Windows with the same shift stand in the first document as they do here.
-    same = ["doc", "version", "first_id", "first_version", "shift"]
+    same = ["doc", "version", "first_id", "shift"]
     order = Window.partitionBy(*same).orderBy("start")
-    new = F.coalesce(F.lag("end").over(order) < F.col("start"), F.lit(True))
+    end = F.col("start") + F.col("length")
+    new = F.coalesce(F.lag(end).over(order) < F.col("start"), F.lit(True))
     parts = parts.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order))
     return (parts.groupBy(*same, "passage").agg(
-                F.min("start").alias("start"), F.max("end").alias("end"),
-                F.floor((F.max("to_end") - F.min("before")) / QUARTERS).cast("int").alias("words"))
+                F.min("start").alias("start"), F.max(end).alias("end"),
+                F.floor((F.max(F.col("before") + F.col("quarters")) - F.min("before")) / QUARTERS).cast("int").alias("words"))
             .select(F.col("doc").alias(id_col), "version", "start", (F.col("end") - F.col("start")).alias("length"), "words", "first_id",
                     (F.col("doc") == F.col("first_id")).alias("kept")))
 
