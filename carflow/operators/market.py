@@ -6,6 +6,8 @@ by their logarithm, so that a tenth less counts the same for cheap and dear cars
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ GROUP = ["brand", "model", "year"]
 LEAST_PRICE, NO_PRICE = 100, 2147483647  # below, and from the second on, a price is a placeholder
 
 YEARS_APART, MILEAGE_APART = 1, 20  # of comparable offers; mileage in thousands of km
+MILEAGE_BAND = 100  # mileages whose offers one task compares
 
 
 def real_price() -> Column:
@@ -91,39 +94,48 @@ def comparable_offers(listings: DataFrame) -> DataFrame:
 
     Comparable are offers of the same brand and model, at most a year and
     20,000 km apart.  Offers aren't paired, as a common model would give the
-    square of its number.  All offers of one year and mileage have the same
-    neighbourhood, whose prices are counted once: equal offers are first
-    summed up, and each sum then goes to the neighbourhoods that it is part of.
+    square of its number.  Equal offers are summed up first.  The sums of a
+    model are then dealt out by bands of mileage, each with the margin that its
+    offers are compared with, so a sum goes to two bands at most.
     """
-    offers = current_offers(listings, *GROUP, "raceInt").filter("raceInt is not null")
+    offers = current_offers(listings, *GROUP, "raceInt").dropna(subset=[*GROUP, "raceInt"])
     # 64 bits, as neighbours of the largest numbers would else overflow.
     offers = offers.withColumns({c: F.col(c).cast("bigint") for c in ("year", "raceInt")})
-    place = [*GROUP, "raceInt"]
-    sums = offers.groupBy(*place, "priceUsd").agg(F.count(F.lit(1)).alias("n"))
-    years = F.explode(F.sequence(F.col("year") - YEARS_APART, F.col("year") + YEARS_APART)).alias("year")
-    miles = F.explode(F.sequence(F.col("raceInt") - MILEAGE_APART, F.col("raceInt") + MILEAGE_APART)).alias("raceInt")
-    near = (sums.select("brand", "model", years, "raceInt", "priceUsd", "n").select("brand", "model", "year", miles, "priceUsd", "n")
-            .join(offers.select(*place).distinct(), place, "left_semi").groupBy(*place, "priceUsd").agg(F.sum("n").alias("n")))
-    around = Window.partitionBy(*place)
-    ranked = (near.withColumn("upto", F.sum("n").over(around.orderBy("priceUsd"))).withColumn("all", F.sum("n").over(around))
-              .withColumn("below", F.col("upto") - F.col("n")))
-
-    def price_at(rank: Column) -> Column:
-        """The price with this rank, from 1, in the neighbourhood."""
-        return F.max(F.when((F.col("below") < rank) & (rank <= F.col("upto")), F.col("priceUsd")))
-
-    # Without the offer itself, the middle prices have these ranks or the next ones.
-    low, high = F.floor(F.col("all") / 2), F.floor((F.col("all") + 1) / 2)
-    middle = ranked.groupBy(*place).agg(
-        F.max("all").alias("all"), price_at(low).alias("low"), price_at(low + 1).alias("after_low"),
-        price_at(high).alias("high"), price_at(high + 1).alias("after_high"))
-    # A price counts from its rank on: those at or above the offer's own move up by one when it is taken out.
-    found = (offers.join(ranked.select(*place, "priceUsd", "below"), [*place, "priceUsd"]).join(middle, place))
-    own = F.col("below") + 1
-
-    def other(rank: Column, at: str, after: str) -> Column:
-        return F.when(rank < own, F.col(at)).otherwise(F.col(after)).cast("double")
-
-    median = (other(low, "low", "after_low") + other(high, "high", "after_high")) / 2
-    return found.select("id", "priceUsd", (F.col("all") - 1).alias("n_comparable"),
-                        F.when(F.col("all") > 1, median).alias("median_price"), F.col("below").alias("n_cheaper"))
+    car = [*GROUP, "raceInt", "priceUsd"]
+    first, last = (F.floor((F.col("raceInt") + apart) / MILEAGE_BAND) for apart in (-MILEAGE_APART, MILEAGE_APART))
+    sums = offers.groupBy(*car).agg(F.count(F.lit(1)).alias("n")).withColumn("band", F.explode(F.sequence(first, last)))
+    found = sums.groupBy("brand", "model", "band").applyInArrow(_compared_in_band, (
+        "brand string, model string, year bigint, raceInt bigint, priceUsd int, "
+        "n_comparable bigint, median_price double, n_cheaper bigint"))
+    return offers.join(found, car).select("id", "priceUsd", "n_comparable", "median_price", "n_cheaper")
+
+
+def _compared_in_band(sums: pa.Table) -> pa.Table:
+    """Compares the cars of a band of mileage with those around them; the margins of the band are only compared with."""
+    sums = sums.sort_by([("raceInt", "ascending")])
+    year, miles, n = (sums[c].to_numpy() for c in ("year", "raceInt", "n"))
+    prices, price = np.unique(sums["priceUsd"].to_numpy(), return_inverse=True)
+    own = miles // MILEAGE_BAND == sums["band"][0].as_py()
+    rows, results = [np.zeros(0, np.int64)], [np.zeros((4, 0), np.int64)]
+    for y in np.unique(year[own]):
+        near = np.flatnonzero(abs(year - y) <= YEARS_APART)
+        mine = np.flatnonzero(own & (year == y))
+        at, begins = np.unique(miles[mine], return_index=True)
+        lows, highs = np.searchsorted(miles[near], at - MILEAGE_APART), np.searchsorted(miles[near], at + MILEAGE_APART, "right")
+        # The offers at each price within reach, which moves on with the mileage.
+        offered, low, high = np.zeros(len(prices), np.int64), 0, 0
+        for cars, new_low, new_high in zip(np.split(mine, begins[1:]), lows, highs, strict=True):
+            np.add.at(offered, price[near[high:new_high]], n[near[high:new_high]])
+            np.subtract.at(offered, price[near[low:new_low]], n[near[low:new_low]])
+            low, high = new_low, new_high
+            upto = np.cumsum(offered)
+            below = upto[price[cars]] - offered[price[cars]]
+            # Without the offer itself, the middle prices have these ranks; those from its own rank on move up by one.
+            middle = [prices[np.searchsorted(upto, np.minimum(rank + (rank > below), upto[-1]))] for rank in (upto[-1] // 2, (upto[-1] + 1) // 2)]
+            rows.append(cars)
+            results.append(np.stack([np.full(len(cars), upto[-1] - 1), *middle, below]))
+    others, a, b, below = np.concatenate(results, axis=1)
+    return (sums.select(["brand", "model", "year", "raceInt", "priceUsd"]).take(np.concatenate(rows))
+            .append_column("n_comparable", pa.array(others))
+            .append_column("median_price", pa.array((a + b) / 2, mask=others == 0))
+            .append_column("n_cheaper", pa.array(below)))
