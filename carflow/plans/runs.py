@@ -128,10 +128,10 @@ def reconcile_result_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_history(spark: SparkSession, tables_dir: str, parts: int = 3) -> DataFrame:
     """Every version of each listing with the span of arrivals in which it was valid, merged in ``parts`` arrivals."""
     listings = read_table(spark, tables_dir, "car_listings")
-    table = KeyedTable(spark, f"{new_work_dir(spark, 'history')}/versions", merges.HISTORY_SCHEMA, ["id"])
+    table = KeyedTable(spark, f"{new_work_dir(spark, 'history')}/versions", merges.HISTORY_SCHEMA, ["id"], buckets=64)
     for bounds in seq_ranges(listings, parts):
         table.merge(f"seq-{bounds[0]}-{bounds[1]}", listings.filter(F.col("seq").between(*bounds)).select("seq", *FIELD_NAMES),
-                    merges.combine_history)
+                    merges.combine_history, copy=False)
     return table.read()
 
 

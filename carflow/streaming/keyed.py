@@ -53,29 +53,35 @@ class KeyedTable:
         return self._rows(self._newest()[1]).drop("bucket", "slot")
 
     def merge(self, name: str | list[str], increment: DataFrame,
-              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+              combine: Callable[[DataFrame, DataFrame], DataFrame], copy: bool = True) -> bool:
         """Merge ``increment`` under ``name``.
 
         ``name`` may list several names (for example the files an increment
         holds); all are recorded.  ``combine(current, increment)`` gets the
         rows of all buckets that the increment has keys of, and returns what
-        they hold from now on.  Returns False and changes nothing when any of
-        the names was merged before.
+        they hold from now on.  Both frames have each row's ``bucket``; a result
+        that keeps it is written as it is dealt out, others are dealt by bucket.
+        The increment is read twice, so it is written first, unless ``copy`` is
+        false: then it must give the same rows again, as stored tables do.
+        Returns False and changes nothing when any of the names was merged before.
         """
         names = [name] if isinstance(name, str) else list(name)
         if not self.merged_names().filter(F.col("name").isin(names)).isEmpty():
             return False
         last, slots = self._newest()
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(slots))).cast("int")
-        arrived = f"{self.path}/arrived/merge={last + 1}"
-        increment.write.mode("overwrite").parquet(arrived)
-        increment = self.spark.read.schema(increment.schema).parquet(arrived)
+        if copy:
+            arrived = f"{self.path}/arrived/merge={last + 1}"
+            increment.write.mode("overwrite").parquet(arrived)
+            increment = self.spark.read.schema(increment.schema).parquet(arrived)
         changed = {row[0]: slots[row[0]] for row in increment.select(bucket).distinct().collect()}
-        merged = combine(self._rows(changed).drop("bucket", "slot"), increment).withColumn("bucket", bucket)
+        merged = combine(self._rows(changed).drop("slot"), increment.withColumn("bucket", bucket))
+        if "bucket" not in merged.columns:
+            merged = merged.withColumn("bucket", bucket).repartition("bucket")
         to = F.lit(0)
         if ones := [b for b, slot in changed.items() if slot == 0]:
             to = F.when(F.col("bucket").isin(ones), 1).otherwise(0)
-        (merged.withColumn("slot", to).repartition("bucket").write.mode("overwrite")
+        (merged.withColumn("slot", to).write.mode("overwrite").option("compression", "zstd")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(f"{self.path}/table"))
         slots = slots | {b: 1 if slot == 0 else 0 for b, slot in changed.items()}
         (self.spark.createDataFrame([(names, slots)], "names array<string>, slots map<int,int>").coalesce(1)

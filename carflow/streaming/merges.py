@@ -9,12 +9,12 @@ one at a time; the ledger of merged file names makes a re-run a no-op.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carflow.functions.dates import utc_day
-from carflow.operators.prefix import Measure, running_aggregates
 from carflow.sources.schema import FIELD_NAMES, FIELD_TYPES
 from carflow.streaming.keyed import KeyedTable
 
@@ -63,20 +63,17 @@ def stats_view(table: KeyedTable) -> DataFrame:
 
 
 def latest_increment(rows: DataFrame) -> DataFrame:
-    """Per id: the row with the largest seq and the number of rows."""
-    cols = [c for c in FIELD_NAMES if c != "id"] + ["seq"]
-    return (rows.groupBy("id")
-            .agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_r"), F.count(F.lit(1)).alias("n_versions"))
-            .select("id", *[F.col("_r." + c).alias(c) for c in cols], "n_versions"))
+    """Each row as a version of its id; ``combine_current`` keeps the latest."""
+    return rows.select(*FIELD_NAMES, "seq", F.lit(1).cast("bigint").alias("n_versions"))
 
 
 def combine_current(current: DataFrame, increment: DataFrame) -> DataFrame:
+    """Per id: the row with the largest seq and the number of rows.  Rows move once, to their bucket."""
     cols = [c for c in FIELD_NAMES if c != "id"] + ["seq"]
-    both = current.unionByName(increment)
-    return (both.groupBy("id")
+    return (current.unionByName(increment).repartition("bucket").groupBy("bucket", "id")
             .agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_r"),
                  F.sum("n_versions").cast("bigint").alias("n_versions"))
-            .select("id", *[F.col("_r." + c).alias(c) for c in cols], "n_versions"))
+            .select("id", *[F.col("_r." + c).alias(c) for c in cols], "n_versions", "bucket"))
 
 
 HISTORY_SCHEMA = ", ".join([f"`{n}` {FIELD_TYPES[n]}" for n in FIELD_NAMES]
@@ -90,22 +87,19 @@ def combine_history(history: DataFrame, rows: DataFrame) -> DataFrame:
     row with the same fields as the version that runs is a re-send and only
     counts there.
     """
-    fields = F.struct(*FIELD_NAMES)
-    # A running version is the first row of its listing here, and brings its number and rows along.
-    running = history.filter("to_seq is null").select("id", F.col("from_seq").alias("seq"), fields.alias("fields"), "version", "n_rows")
-    arrived = rows.select("id", "seq", fields.alias("fields"), F.lit(1).cast("bigint").alias("version"),
-                          F.lit(1).cast("bigint").alias("n_rows"))
-    text = F.sha2(F.to_json("fields", {"ignoreNullFields": "false"}), 256)
-    told = running_aggregates(running.union(arrived).withColumn("text", text), ["id"], "seq",
-                              [Measure("before", "last", "text")], inclusive=False)
-    begins = F.when(F.col("text") == F.col("before"), 0).otherwise(F.col("version"))
-    numbered = running_aggregates(told.withColumn("begins", begins).drop("version", "text", "before"), ["id"], "seq",
-                                  [Measure("version", "sum", "begins")])
-    versions = numbered.groupBy("id", "version").agg(
-        F.min_by("fields", "seq").alias("fields"), F.min("seq").alias("from_seq"), F.sum("n_rows").alias("n_rows"))
-    next_one = F.lead("from_seq").over(Window.partitionBy("id").orderBy("version"))
-    found = versions.withColumn("to_seq", next_one).select("fields.*", "version", "from_seq", "to_seq", "n_rows")
-    return history.filter("to_seq is not null").unionByName(found)
+    arrived = rows.select(*FIELD_NAMES, F.col("seq").alias("from_seq"), F.lit(1).cast("bigint").alias("n_rows"), "bucket")
+    both = history.select(arrived.columns).union(arrived).repartition("bucket")
+    # All steps use one order within buckets, so rows move once, to their bucket.
+    listing = Window.partitionBy("bucket", "id")
+    order = listing.orderBy("from_seq")
+    resent = reduce(Column.__and__, [F.col(name).eqNullSafe(F.lag(name).over(order)) for name in FIELD_NAMES])
+    told = both.select("*", (F.lag("from_seq").over(order).isNotNull() & resent).alias("resent"),
+                       F.sum("n_rows").over(order).alias("upto"), F.sum("n_rows").over(listing).alias("all"))
+    before = F.col("upto") - F.col("n_rows")
+    return told.filter("not resent").select(
+        *FIELD_NAMES, F.row_number().over(order).cast("bigint").alias("version"), "from_seq",
+        F.lead("from_seq").over(order).alias("to_seq"),
+        (F.coalesce(F.lead(before).over(order), F.col("all")) - before).alias("n_rows"), "bucket")
 
 
 HOUR_SCHEMA = "hour timestamp, n_records bigint, ids binary"

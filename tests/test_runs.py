@@ -84,6 +84,16 @@ def test_history_is_the_same_for_any_batches(spark, tmp_path):
         [(own, 1, 5, 0, 2, 2), (own, 2, 7, 2, 4, 2), (own, 3, 5, 4, 7, 2), (own, 4, 9, 7, None, 1), ("other", 1, 7, 2, None, 2)])
 
 
+@pytest.mark.parametrize("combine, more", [
+    (merges.combine_history, {"version": "bigint", "from_seq": "bigint", "to_seq": "bigint", "n_rows": "bigint"}),
+    (merges.combine_current, {"seq": "bigint", "n_versions": "bigint"})])
+def test_a_merge_moves_listings_once(spark, capsys, combine, more):
+    stored = listings_frame(spark).select(*FIELD_NAMES, *[F.lit(1).cast(kind).alias(name) for name, kind in more.items()],
+                                          F.lit(0).alias("bucket"))
+    combine(stored, stored.withColumn("seq", F.lit(2).cast("bigint"))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_a_merge_rewrites_only_touched_buckets(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k string, n bigint", ["k"], buckets=8)
     rows = spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit(1).cast("bigint").alias("n"))
