@@ -25,6 +25,13 @@ def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
     assert latest_values(updates).collect()[0].value == "2:3.0"
 
 
+def test_reports_are_stored_small(spark, tmp_path):
+    lines = spark.range(2000).selectExpr("concat('Received: ', id, ' => ', repeat('listing ', 20)) as line")
+    BatchFolderSink(str(tmp_path / "rows"), "line", str(tmp_path / "lines"))(lines, 0)
+    assert sorted(spark.read.text(str(tmp_path / "lines")).select("value").collect()) == sorted(lines.collect())
+    assert sum(f.stat().st_size for f in tmp_path.glob("lines/*/part-*")) * 5 < lines.selectExpr("sum(length(line))").first()[0]
+
+
 def test_final_totals_do_not_depend_on_batching(spark, tmp_path):
     for files_per_trigger in (1, 3, 12):
         work = tmp_path / f"split{files_per_trigger}"
