@@ -54,6 +54,14 @@ def test_a_reader_begins_at_its_committed_position(spark, tmp_path):
         (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (1, 3)]
 
 
+def test_a_growing_log_is_stored_small(spark, tmp_path):
+    log = log_of(spark, range(12))
+    GrowingLog(log, str(tmp_path)).deliver()
+    assert spark.read.parquet(str(tmp_path)).count() == log.count()
+    files = list(tmp_path.glob("part-*"))
+    assert files and all(".zstd." in f.name for f in files)
+
+
 def test_late_records_are_dropped_and_state_shrinks(spark, tmp_path):
     # The last record of each partition belongs to the first hour.
     log = GrowingLog(log_of(spark, range(12), hour=lambda k: 0 if k == 11 else k), str(tmp_path / "inbox"))
