@@ -39,7 +39,7 @@ class ArrivingFiles:
         # Folders by micro-batch: one that is repeated after a crash replaces what it had written.
         if good:
             listings = read_avro_listings(self.spark, good).withColumn("seq", F.lit(None).cast("bigint"))
-            service.listing_messages(listings).write.mode("overwrite").parquet(f"{self.log}/batch_id={batch_id}")
+            service.listing_messages(listings).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.log}/batch_id={batch_id}")
         if bad:
             (self.spark.createDataFrame(bad, "path string, problems string")
              .write.mode("overwrite").parquet(f"{self.work}/set_aside/batch_id={batch_id}"))

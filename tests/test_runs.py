@@ -122,6 +122,7 @@ def test_arriving_avro_files_are_published_once(spark, tmp_path):
     first = run()
     write_avro_listings(listings.filter("seq >= 5"), f"{folder}/b")
     listings.drop("raceInt").coalesce(1).write.format("org.apache.spark.sql.avro.AvroFileFormat").save(f"{folder}/drifted")
+    assert all(".zstd." in f.name for f in tmp_path.glob("log/*/part-*"))
     assert first == listings.filter("seq < 5").count() and run() == listings.filter("seq >= 5").count() and run() == 0
     aside = ArrivingFiles(spark, folder, str(tmp_path / "log"), str(tmp_path / "work")).set_aside().collect()
     assert [("drifted" in r.path, r.problems) for r in aside] == [(True, "raceInt (missing)")]
