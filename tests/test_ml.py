@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from carflow.operators.ml import anomaly_scores
 from carflow.plans import streams
 from tests.quality_checks import price_model_errors
 
@@ -29,3 +32,21 @@ def test_model_beats_baseline_on_later_listings(spark, data_root):
     row = streams.price_model_holdout(spark, os.path.join(data_root, "sf0.01")).first()
     assert row.n_train > 0 and row.n_test > 0
     assert row.model_median_abs_log_error < row.baseline_median_abs_log_error
+
+
+def test_each_listing_is_predicted_once(spark):
+    predicted = spark.sparkContext.accumulator(0)
+
+    def log_price(seq):
+        predicted.add(1)
+        return 9.0
+
+    class Model:
+        def predict(self, rows, trained_on):
+            return rows.withColumn("log_pred", F.udf(log_price, "double")("seq")).withColumn("predicted_price", F.exp("log_pred"))
+
+    listings = spark.range(60).selectExpr(
+        "id AS seq", "concat('b', id % 3) AS brand", "'m' AS model", "2010 AS year", "int(5000 + id) AS priceUsd", "1 AS raceInt",
+        "1 AS fuelId", "1 AS gearBoxId", "1 AS driveId")
+    assert len(anomaly_scores(listings, Model()).collect()) == 60
+    assert predicted.value == 60
