@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carflow.functions.codec import decode_trusted, inspect_messages, listing_json
 from carflow.sources.schema import FIELD_NAMES
+from carflow.streaming.service import decoded, listing_messages
 from tests.golden import listings_frame
 
 # Made-up descriptions with characters that JSON must escape.
@@ -22,6 +23,13 @@ def test_round_trip_keeps_every_field(spark):
     assert sorted(back.collect()) == sorted(both.collect())
 
 
+def test_decoding_parses_each_message_once(spark):
+    listings = listings_frame(spark)
+    found = decoded(listing_messages(listings).localCheckpoint())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert sorted(found.collect()) == sorted(listings.select("seq", *FIELD_NAMES).collect())
+
+
 def _classify(spark, values):
     rows = [(i, None if v is None else v.encode("utf-8") if isinstance(v, str) else v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "offset long, value binary")
