@@ -1,18 +1,23 @@
 """The main text of web pages, without the furniture of their sites.
 
-Markup tells most of it: an article has an element of its own, and menus,
-footers, adverts or comments have elements or names of theirs.  Pages without
-an article leave much of their text open.  There, what other pages of the same
-host have too is furniture.  It is found with suffix arrays: the words outside
-articles of a host's pages are put in a row, and all places in it are sorted by
-the words that follow.  Neighbours that go on alike for RUN words but stand on
-different pages are repeated text; the words that no such run covers are kept.
+Markup tells much of it: an article has an element of its own, and menus,
+footers, adverts or comments have elements or names of theirs.  What markup
+leaves open, the other pages of the same host tell.  Their texts are compared
+with suffix arrays: the words of a host's pages are put in a row, and all places
+in it are sorted by the words that follow.  Neighbours that go on alike for RUN
+words but stand on different pages are repeated text.
+
+On a page without an article, the words that no repeated run covers are kept.
+Passages that only articles repeat stay, as quotes and reprints belong to the
+text.  A block of an article goes if runs cover all of it that most articles of
+the host have, COMMON at least, and several pages have outside of articles too:
+a notice of the site without markup of its own.  An article's first block,
+mostly its title, stays.
 
 A host is cut into parts of about PART words, each with a suffix array of its
-own.  The parts then compare their runs, so that text shared by two of them is
-found as well.  Copies of a page count as one page, as all of it would else be
-repeated.  Repeated passages within articles stay: quotes and reprints belong
-to the text.
+own.  The parts first compare the runs outside of articles, so that text shared
+by two of them is found as well.  Whether most articles have a run shows in each
+part.  Copies of a page count as one page, as all of it would else be repeated.
 """
 
 from __future__ import annotations
@@ -21,7 +26,6 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import chain
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from carflow.llm.tables import groups, map_batches, materialize
+from carflow.llm.tables import groups, map_batches
 
 RUN = 8  # words that repeated text has at least
+COMMON = 10  # articles
 PART = 1 << 18  # words
+WORD = 8  # characters of a word with its share of markup
 
 # Elements without main text, and words in class, id or role that tell the same.
-FURNITURE = set("""aside button dialog footer form iframe math nav noscript object script select style svg template textarea
-    title""".split())
+FURNITURE = set("aside button dialog footer form math nav select textarea".split())
+# Elements that pages don't show as text.
+HIDDEN = set("iframe noscript object script style svg template title".split())
 FURNITURE_NAMES = set("""ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies respond share
     sharing sidebar social sponsor sponsored subscribe""".split())
@@ -61,7 +68,7 @@ def _named(attrs: list[tuple[str, str | None]]) -> set[str]:
 
 
 class _Blocks(HTMLParser):
-    """Collects (place, text) of each block; the place is article, main, open or furniture."""
+    """Collects (place, text) of each block; the place is article, main, open, furniture or hidden."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -91,7 +98,9 @@ class _Blocks(HTMLParser):
         around = self.within[-1][1]
         names = _named(attrs) if attrs and (tag not in ("html", "body", "article", "main") or around == "article") else set()
         place = tag if tag in ("article", "main") and around != "article" else around
-        if around == "furniture" or tag in FURNITURE or names & FURNITURE_NAMES or around != "article" and (
+        if around == "hidden" or tag in HIDDEN:
+            place = "hidden"
+        elif around == "furniture" or tag in FURNITURE or names & FURNITURE_NAMES or around != "article" and (
                 tag in PAGE_FURNITURE or names & PAGE_FURNITURE_NAMES):
             place = "furniture"
         if place != around:
@@ -124,32 +133,24 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return parser.blocks
 
 
-def _host(url: str | None) -> str | None:
-    try:
-        return urlsplit(url or "").hostname
-    except ValueError:
-        return None
-
-
-PARSED = "page_id long, url string, host string, page long, text string, places array<string>, blocks array<string>"
+KEY = ["host", "part"]
+PARSED = ("host string, part long, parts long, page_id long, url string, page long, article array<string>, places array<string>, "
+          "blocks array<string>")
 
 
 def _parsed(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The text of articles; of pages without one, and outside articles, the blocks."""
-    texts, places, blocks, pages = [], [], [], []
+    """The blocks of each page's articles, and those outside with their places."""
+    articles, places, blocks, pages = [], [], [], []
     for html in batch["html"].to_pylist():
-        found = text_blocks(html or "")
-        article = [text for place, text in found if place == "article"]
-        rest = [x for x in found if x[0] != "article"]
-        texts.append(" ".join(article) if article or not any(place != "furniture" for place, _ in rest) else None)
-        places.append([place for place, _ in rest])
-        blocks.append([text for _, text in rest])
+        found = [x for x in text_blocks(html or "") if x[0] != "hidden"]
+        articles.append([text for place, text in found if place == "article"])
+        places.append([place for place, _ in found if place != "article"])
+        blocks.append([text for place, text in found if place != "article"])
         longest = max((text for place, text in found if place != "furniture"), key=len, default="")
         pages.append(xxh3_64_intdigest(longest))  # copies of a page share it
-    return pa.RecordBatch.from_arrays(
-        [batch["page_id"], batch["url"], pa.array(map(_host, batch["url"].to_pylist()), pa.string()),
-         pa.array(pages, pa.uint64()).view(pa.int64()), pa.array(texts, pa.string()), pa.array(places, pa.list_(pa.string())),
-         pa.array(blocks, pa.list_(pa.string()))], [x.split()[0] for x in PARSED.split(", ")])
+    lists = [pa.array(x, pa.list_(pa.string())) for x in (articles, places, blocks)]
+    return pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(pages, pa.uint64()).view(pa.int64()), *lists],
+                                      [x.split()[0] for x in PARSED.split(", ")])
 
 
 class SuffixArray:
@@ -159,93 +160,116 @@ class SuffixArray:
         """``page`` and ``row`` tell where each word stands; a run doesn't go on into another row."""
         at = np.arange(max(len(words) - RUN + 1, 0))
         at = at[row[at] == row[at + RUN - 1]]
-        heads = np.stack([words[at + k] for k in range(RUN)])
-        order = np.lexsort((page[at], *heads[::-1]))
-        self.at, heads = at[order], heads[:, order]
-        new = np.ones(len(at), bool)
-        new[1:] = (heads[:, 1:] != heads[:, :-1]).any(0)
-        self.first = np.flatnonzero(new)
+        rank, length = np.unique(words, return_inverse=True)[1], 1
+        while length < RUN:  # ranks of so many words, from those of their halves or of parts that overlap
+            step = min(length, RUN - length)
+            rank = np.unique(rank[:-step] * len(words) + rank[step:], return_inverse=True)[1]
+            length += step
+        numbers, number = np.unique(page, return_inverse=True)
+        order = np.argsort(rank[at] * len(numbers) + number[at])
+        self.at, run = at[order], rank[at][order]
+        self.page = page[self.at]
+        self.first = np.flatnonzero(np.diff(run, prepend=-1))
         self.length = np.diff(np.append(self.first, len(at)))
-        self.pages = np.stack([page[self.at[self.first]], page[self.at[self.first + self.length - 1]]])
         self.digest = np.zeros(len(self.first), np.uint64)
-        for head in heads[:, self.first]:
-            self.digest = (self.digest ^ head) * np.uint64(0x9E3779B97F4A7C15)
+        for k in range(RUN):
+            self.digest = (self.digest ^ words[self.at[self.first] + k]) * np.uint64(0x9E3779B97F4A7C15)
             self.digest ^= self.digest >> np.uint64(32)
 
-    def covered(self, shared: np.ndarray, n_words: int) -> np.ndarray:
-        """Which words lie in a run that several pages have; ``shared`` are digests of those that other parts have."""
-        repeated = (self.pages[0] != self.pages[1]) | np.isin(self.digest, shared)
-        starts = self.at[np.repeat(repeated, self.length)]
+    def pages(self, chosen: np.ndarray) -> np.ndarray:
+        """How many pages have each run at ``chosen`` words."""
+        chosen = chosen[self.at]
+        run, page = np.repeat(np.arange(len(self.first)), self.length)[chosen], self.page[chosen]
+        new = np.ones(len(run), bool)
+        new[1:] = (run[1:] != run[:-1]) | (page[1:] != page[:-1])
+        return np.bincount(run[new], minlength=len(self.first))
+
+    def covered(self, runs: np.ndarray, n_words: int) -> np.ndarray:
+        """Which words lie in one of the chosen ``runs``."""
+        starts = self.at[np.repeat(runs, self.length)]
         edges = np.bincount(starts, minlength=n_words + 1) - np.bincount(starts + RUN, minlength=n_words + 1)[:n_words + 1]
         return np.cumsum(edges)[:n_words] > 0
 
 
-def _array_of(rows: pa.RecordBatch) -> tuple[SuffixArray, list[list[list[str]]], int]:
-    """The suffix array over all blocks of ``rows``, the blocks as words, and the number of words."""
-    words = [[text.split(" ") for text in blocks or []] for blocks in rows["blocks"].to_pylist()]
-    flat = np.fromiter((xxh3_64_intdigest(x) for row in words for block in row for x in block), np.uint64)
-    row = np.repeat(np.arange(len(words)), [sum(map(len, blocks)) for blocks in words])
-    return SuffixArray(flat, rows["page"].fill_null(0).to_numpy()[row], row), words, len(flat)
+def _array_of(page: np.ndarray, *columns: pa.Array) -> tuple[SuffixArray, np.ndarray]:
+    """The suffix array over the blocks in all ``columns``, one after the other, and how many words each row of them has."""
+    words = [" ".join(blocks).split(" ") if blocks else [] for column in columns for blocks in column.to_pylist()]
+    sizes = np.array(list(map(len, words)), np.int64)
+    flat = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
+    return SuffixArray(flat, np.repeat(np.tile(page, len(columns)), sizes), np.repeat(np.arange(len(words)), sizes)), sizes
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All runs of each part, with two pages that have them if there are two."""
-    for rows in groups(batches, ["host", "part"]):
-        found, _, _ = _array_of(rows)
-        size = len(found.digest)
+    for rows in groups(batches, KEY):
+        found, _ = _array_of(rows["page"].to_numpy(), rows["blocks"])
+        size, ends = len(found.digest), (found.first, found.first + found.length - 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array([rows["host"][0].as_py()] * size, pa.string()), pa.array(np.full(size, rows["part"][0].as_py())),
-             pa.array(found.digest.view(np.int64)), *map(pa.array, found.pages)], ["host", "part", "run", "a", "b"])
+             pa.array(found.digest.view(np.int64)), *(pa.array(found.page[x]) for x in ends)], [*KEY, "run", "a", "b"])
+
+
+def _uncovered(blocks: list[str], covered: np.ndarray) -> Iterator[list[str]]:
+    """The words of each block that aren't ``covered``."""
+    at = 0
+    for block in blocks:
+        words = block.split(" ")
+        yield [x for x, gone in zip(words, covered[at:at + len(words)], strict=True) if not gone]
+        at += len(words)
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in groups(batches, ["host", "part"]):
-        found, words, size = _array_of(rows)
+    """The text of each page, without what its host repeats."""
+    for rows in groups(batches, KEY):
         shared = np.array(list(chain.from_iterable(x or [] for x in rows["shared"].to_pylist())), np.int64).view(np.uint64)
-        covered, at, texts = found.covered(shared, size), 0, []
-        for places, blocks in zip(rows["places"].to_pylist(), words, strict=True):
-            kept = {"main": [], "open": [], "furniture": []}
-            for place, block in zip(places or [], blocks, strict=True):
-                kept[place] += [x for x, gone in zip(block, covered[at:at + len(block)], strict=True) if not gone]
-                at += len(block)
-            texts.append(" ".join(kept["main"] if "main" in (places or []) else kept["open"]))
-        out = pa.RecordBatch.from_arrays([rows["page_id"], rows["url"], pa.array(texts, pa.string()), rows["undecided"]],
-                                         ["page_id", "url", "text", "undecided"])
-        yield out.filter(out["undecided"]).select(["page_id", "url", "text"])
+        rows = rows.filter(rows["page"].is_valid())
+        found, sizes = _array_of(rows["page"].to_numpy(), rows["blocks"], rows["article"])
+        ends, outside = np.cumsum(sizes), np.arange(sizes.sum()) < sizes[:rows.num_rows].sum()
+        repeated = (found.pages(outside) > 1) | np.isin(found.digest, shared, assume_unique=True)
+        articles = len(np.unique(rows["page"].to_numpy()[sizes[rows.num_rows:] > 0]))
+        notices = repeated & (found.pages(~outside) >= max(COMMON, articles / 2))
+        covered = np.where(outside, found.covered(repeated, len(outside)), found.covered(notices, len(outside)))
+        covered, texts = np.split(covered, ends[:-1]), []
+        for k, (article, places, blocks) in enumerate(zip(*(rows[x].to_pylist() for x in ("article", "places", "blocks")), strict=True)):
+            if article:
+                gone = covered[rows.num_rows + k]
+                if gone.any():
+                    left = _uncovered(article, gone)
+                    article = [block for n, (block, own) in enumerate(zip(article, left, strict=True)) if own or not n]
+                texts.append(" ".join(article))
+            else:
+                place = "main" if "main" in places else "open"
+                left = zip(places, _uncovered(blocks, covered[k]), strict=True)
+                texts.append(" ".join(chain.from_iterable(own for there, own in left if there == place)))
+        yield pa.RecordBatch.from_arrays([rows["page_id"], rows["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+
+def _dealt(pages: DataFrame) -> DataFrame:
+    """The blocks of all pages, each page in a part of its host."""
+    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^/?#]*\]|[^:/?#]*)", 1)
+    alone = F.concat(F.lit("?"), F.xxhash64("page_id", "url", "html"))
+    pages = pages.select(F.when(host != "", host).otherwise(alone).alias("host"), F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    # Few hosts have several parts, which each take megabytes of pages.
+    large = pages.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / (PART * WORD)).alias("parts")).filter("parts > 1")
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    return map_batches(pages.join(F.broadcast(large), "host", "left").select(
+        "host", F.pmod(F.xxhash64("page_id", "url"), parts).alias("part"), parts.alias("parts"), "page_id", "url", "html"), _parsed, PARSED)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for each row of ``pages``, which has page_id, url and html.
 
     The text is that of the page's articles; without any, of its main element or
-    else of all its blocks, less what other pages of the host repeat.  Blocks are
-    joined by a space, and white space within them is one space.  It is empty if
-    nothing is left or html is null.  Pages without a host have nothing to
-    compare; repeated rows are each returned.
+    else of all its blocks.  What the host's pages repeat is left out as told
+    above.  Blocks are joined by a space, and white space within them is one
+    space.  It is empty if nothing is left or html is null.  Pages without a host
+    have nothing to compare; repeated rows are each returned.
     """
-    parsed = materialize(map_batches(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html"), _parsed, PARSED),
-                         "pages")
-    decided = parsed.filter("text is not null").select("page_id", "url", "text")
-    rest = parsed.filter("text is null")
-    if not rest.isEmpty():
-        decided = decided.union(_compared(parsed.withColumn("host", F.coalesce("host", F.concat(F.lit("?"), F.expr("uuid()"))))))
-    return decided.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _compared(parsed: DataFrame) -> DataFrame:
-    """(page_id, url, text) of pages without an article, which the other pages of their hosts help to read."""
-    n_words = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, x: n + F.size(F.split(x, " ")))
-    hosts = (parsed.groupBy("host").agg(F.ceil(F.sum(n_words) / PART).alias("parts"), F.bool_or(F.col("text").isNull()).alias("some"))
-             .filter("some").drop("some"))
-    dealt = materialize(parsed.join(hosts, "host").select(
-        "host", F.pmod(F.xxhash64("page_id", "url"), F.greatest("parts", F.lit(1))).alias("part"), "parts", "page_id", "url", "page",
-        F.col("text").isNull().alias("undecided"), "places", "blocks"), "hosts")
-    key = ["host", "part"]
-    runs = materialize(dealt.filter("parts > 1").select(*key, "page", "blocks").repartition(*key).sortWithinPartitions(*key)
-                       .mapInArrow(_runs, "host string, part long, run long, a long, b long"), "runs")
-    common = runs.groupBy("host", "run").agg(F.min(F.least("a", "b")).alias("a"), F.max(F.greatest("a", "b")).alias("b")).filter("a != b")
-    shared = runs.select(*key, "run").join(common.select("host", "run"), ["host", "run"]).groupBy(*key).agg(
-        F.collect_list("run").alias("shared"))
-    rows = dealt.drop("parts").withColumn("shared", F.lit(None).cast("array<long>")).unionByName(
-        shared.withColumn("undecided", F.lit(False)), allowMissingColumns=True)
-    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(_without_repeats, "page_id long, url string, text string")
+    dealt = _dealt(pages)  # parsed twice, as stored blocks would take about as much room as the pages
+    runs = (dealt.filter("parts > 1").select(*KEY, "page", "blocks").repartition(*KEY).sortWithinPartitions(*KEY)
+            .mapInArrow(_runs, "host string, part long, run long, a long, b long"))
+    shared = (runs.groupBy("host", "run").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.collect_list("part").alias("part"))
+              .filter("a != b").select("host", F.explode("part").alias("part"), "run").groupBy(*KEY).agg(F.collect_list("run").alias("shared")))
+    rows = dealt.drop("parts").unionByName(shared, allowMissingColumns=True)
+    return (rows.repartition(*KEY).sortWithinPartitions(*KEY).mapInArrow(_without_repeats, "page_id long, url string, text string")
+            .withColumn("n_chars", F.length("text").cast("long")))

@@ -53,6 +53,19 @@ def test_text_that_a_host_repeats_goes(spark, monkeypatch, part):
     assert found == dict(enumerate(own)) | {20: own[0], 21: menu, 22: quote, 23: quote}
 
 
+def test_notices_that_articles_and_menus_repeat_go(spark):
+    pick = random.Random(3)
+
+    def words(n):
+        return " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+
+    notice, quote, title = words(12), words(12), words(10)
+    own = [words(30) for _ in range(12)]
+    rows = [(k, f"http://a.example/{k}", f"<article><h1>{title}</h1><p>{x}</p><p>{quote}</p><p>{notice}</p></article>"
+             f"<footer><p>{notice}</p><p>{title}</p></footer>", 0) for k, x in enumerate(own)]
+    assert texts(spark, rows) == {k: f"{title} {x} {quote}" for k, x in enumerate(own)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 0), (2, "", "", 0), (3, "http://[bad", "<p>x", 0), (3, "http://[bad", "<p>x", 0), (None, None, "<nav>y", 0),
             (5, "http://c.example", "<p>" + "long " * 200_000, 0)]
